@@ -57,13 +57,13 @@ def scaled_feature(feature: str) -> Column:
 def parse_month_year(text: str | Column) -> Column:
     """'MM/YYYY' to the first day of that month; any other text gives NULL."""
     text = col_of(text)
-    return F.when(text.rlike(MONTH_YEAR), F.try_to_date(text, F.lit("MM/yyyy")))
+    return F.when(text.rlike(MONTH_YEAR), F.try_to_date(text, "MM/yyyy"))
 
 
 def parse_month_day_year(text: str | Column) -> Column:
     """'MM/DD/YYYY' (a real calendar date) to a date; any other text gives NULL."""
     text = col_of(text)
-    return F.when(text.rlike(MONTH_DAY_YEAR), F.try_to_date(text, F.lit("MM/dd/yyyy")))
+    return F.when(text.rlike(MONTH_DAY_YEAR), F.try_to_date(text, "MM/dd/yyyy"))
 
 
 def month_start_in_zone(month: str | Column, zone: str) -> Column:
