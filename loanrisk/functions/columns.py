@@ -99,7 +99,8 @@ def probability(z: Column) -> Column:
 
 
 def clipped(p: str | Column, eps: float = 1e-7) -> Column:
-    return F.least(F.greatest(col_of(p), F.lit(eps)), F.lit(1.0 - eps))
+    p = col_of(p)
+    return F.when(p.isNotNull(), F.least(F.greatest(p, F.lit(eps)), F.lit(1.0 - eps)))
 
 
 def cross_entropy(label: str | Column, p: str | Column, eps: float = 1e-7) -> Column:
