@@ -209,6 +209,11 @@ def _epoch_function(template: Network, state: tuple, epoch: int, seed: int, batc
         x = data[features].to_numpy(dtype=float)
         y = data["label"].to_numpy(dtype=float)
         net = template.with_flat(np.asarray(params))
+        # Score the incoming (averaged) weights first: that is the previous
+        # epoch's result, so no separate evaluation job is needed.
+        p = np.clip(net.forward(x), 1e-7, 1 - 1e-7)
+        loss_sum = float(-(y * np.log(p) + (1 - y) * np.log(1 - p)).sum())
+        correct = int(((p > 0.5) == (y > 0.5)).sum())
         new_params, new_m, new_v, new_t = local_epoch(
             net, np.asarray(m), np.asarray(v), int(t), x, y, batch_size, adam, rng
         )
@@ -219,6 +224,8 @@ def _epoch_function(template: Network, state: tuple, epoch: int, seed: int, batc
                 "v": [new_v.tolist()],
                 "t": [new_t],
                 "n": [len(y)],
+                "loss_sum": [loss_sum],
+                "correct": [correct],
             }
         )
 
@@ -266,12 +273,19 @@ def fit_network(
         for epoch in range(1, epochs + 1):
             fn = _epoch_function(net, state, epoch, seed, batch_size, adam)
             results = train.mapInPandas(
-                fn, "params array<double>, m array<double>, v array<double>, t long, n long"
+                fn,
+                "params array<double>, m array<double>, v array<double>, t long, n long, "
+                "loss_sum double, correct long",
             ).collect()
+            if epoch > 1:
+                total = sum(r["n"] for r in results)
+                history.append(
+                    (epoch - 1, sum(r["loss_sum"] for r in results) / total, sum(r["correct"] for r in results) / total)
+                )
             state = _average(results)
             net = net.with_flat(state[0])
-            loss, acc = evaluate(train, net)
-            history.append((epoch, loss, acc))
+        loss, acc = evaluate(train, net)
+        history.append((epochs, loss, acc))
     finally:
         train.unpersist()
     return TrainingResult(net, history)
