@@ -2,9 +2,9 @@
 
 Weights live in a table with one row per (layer, unit, input_index), input
 index -1 being the bias. The table's size is fixed by the layer sizes, not by
-the data; it is read once (with a size check) and the forward pass is built
-from Spark column expressions, so scoring runs inside whole-stage code
-generation with no Python workers at all.
+the data; it is read once (with a size check) and the forward pass runs as
+an Arrow-batched pandas UDF: one NumPy matrix product per layer and batch,
+with the weights shipped inside the function.
 
 Training uses local updates with model averaging: the rows are hash
 partitioned by loan id into partitions of bounded size; each round broadcasts
@@ -16,16 +16,23 @@ the driver averages them by row count. Only weights cross the network.
 from __future__ import annotations
 
 import math
+import sys
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk.operators.features import NETWORK_FEATURES, refuse_outcomes
 
 MAX_PARAMETERS = 1_000_000
+
+# Functions shipped to executors (training epochs) are pickled by value, so
+# executors need NumPy and pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 WEIGHT_SCHEMA = "layer int, unit int, input_index int, weight double"
 
 
@@ -103,32 +110,27 @@ def score(df: DataFrame, net: Network, inputs: list | None = None, output: str =
     """Append the network's probability as column `output`.
 
     `inputs` are the input columns (names or expressions) in model order,
-    defaulting to the network's feature names. Each layer is one projection,
-    so every unit is computed once even though the next layer reads it many
-    times.
+    defaulting to the network's feature names. The forward pass is a NumPy
+    matrix product per Arrow batch; the weights (fixed size) travel with the
+    function. A row with a missing input gets a NULL score.
     """
     inputs = [F.col(c) if isinstance(c, str) else c for c in (inputs or net.features)]
-    base = df.columns
-    prev = [f"_a0_{i}" for i in range(len(inputs))]
-    out = df.select(*base, *[c.cast("double").alias(n) for c, n in zip(inputs, prev)])
-    last = len(net.weights) - 1
-    for li, (w, b) in enumerate(zip(net.weights, net.biases)):
-        names = []
-        exprs = []
-        for u in range(w.shape[0]):
-            z = F.lit(float(b[u]))
-            for i in range(w.shape[1]):
-                z = z + F.col(prev[i]) * F.lit(float(w[u, i]))
-            if li < last:
-                act = F.when(z.isNotNull(), F.greatest(z, F.lit(0.0)))
-            else:
-                act = F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
-            name = f"_a{li + 1}_{u}"
-            names.append(name)
-            exprs.append(act.alias(name))
-        out = out.select(*base, *exprs)
-        prev = names
-    return out.select(*base, F.col(prev[0]).alias(output))
+    weights = [w.tolist() for w in net.weights]
+    biases = [b.tolist() for b in net.biases]
+
+    @F.pandas_udf("double")
+    def forward(*columns: pd.Series) -> pd.Series:
+        a = np.column_stack([c.to_numpy(dtype="float64", na_value=np.nan) for c in columns])
+        last = len(weights) - 1
+        for i, (w, b) in enumerate(zip(weights, biases)):
+            z = a @ np.asarray(w).T + np.asarray(b)
+            a = np.maximum(z, 0.0) if i < last else 1.0 / (1.0 + np.exp(-z))
+        return pd.Series(a[:, 0])
+
+    present = F.lit(True)
+    for c in inputs:
+        present = present & c.isNotNull()
+    return df.withColumn(output, F.when(present, forward(*[c.cast("double") for c in inputs])))
 
 
 # --- training -----------------------------------------------------------------
