@@ -9,8 +9,9 @@ with the weights shipped inside the function.
 Training uses local updates with model averaging: the rows are hash
 partitioned by loan id into partitions of bounded size; each round broadcasts
 the weights, every partition runs one shuffled epoch of mini-batch Adam in
-NumPy (`mapInPandas`) and returns its weights, Adam moments and row count, and
-the driver averages them by row count. Only weights cross the network.
+NumPy (`mapInPandas`) and returns its weights and Adam moments multiplied by
+its row count; Spark sums those vectors and the driver divides by the total.
+Only fixed-size weight vectors cross the network, never rows.
 """
 
 from __future__ import annotations
@@ -219,17 +220,11 @@ def _epoch_function(template: Network, state: tuple, epoch: int, seed: int, batc
         new_params, new_m, new_v, new_t = local_epoch(
             net, np.asarray(m), np.asarray(v), int(t), x, y, batch_size, adam, rng
         )
-        yield pd.DataFrame(
-            {
-                "params": [new_params.tolist()],
-                "m": [new_m.tolist()],
-                "v": [new_v.tolist()],
-                "t": [new_t],
-                "n": [len(y)],
-                "loss_sum": [loss_sum],
-                "correct": [correct],
-            }
-        )
+        # One summable vector per partition: state weighted by row count, then
+        # the step count (weighted), the row count, the loss sum and the hits.
+        n = len(y)
+        summed = np.concatenate([new_params * n, new_m * n, new_v * n, [new_t * n, n, loss_sum, correct]])
+        yield pd.DataFrame({"s": [summed.tolist()]})
 
     return run
 
@@ -274,17 +269,16 @@ def fit_network(
         history = []
         for epoch in range(1, epochs + 1):
             fn = _epoch_function(net, state, epoch, seed, batch_size, adam)
-            results = train.mapInPandas(
-                fn,
-                "params array<double>, m array<double>, v array<double>, t long, n long, "
-                "loss_sum double, correct long",
-            ).collect()
+            sums = _sum_vectors(train.mapInPandas(fn, "s array<double>"), 3 * size + 4)
+            steps_n, total, loss_sum, correct = sums[3 * size :]
             if epoch > 1:
-                total = sum(r["n"] for r in results)
-                history.append(
-                    (epoch - 1, sum(r["loss_sum"] for r in results) / total, sum(r["correct"] for r in results) / total)
-                )
-            state = _average(results)
+                history.append((epoch - 1, loss_sum / total, correct / total))
+            state = (
+                sums[:size] / total,
+                sums[size : 2 * size] / total,
+                sums[2 * size : 3 * size] / total,
+                int(round(steps_n / total)),
+            )
             net = net.with_flat(state[0])
         loss, acc = evaluate(train, net)
         history.append((epochs, loss, acc))
@@ -293,15 +287,14 @@ def fit_network(
     return TrainingResult(net, history)
 
 
-def _average(results) -> tuple:
-    """Row-count weighted mean of the partitions' weights and Adam state."""
-    total = sum(r["n"] for r in results)
-
-    def mean(name):
-        return sum(np.asarray(r[name]) * r["n"] for r in results) / total
-
-    steps = int(round(sum(r["t"] * r["n"] for r in results) / total))
-    return mean("params"), mean("m"), mean("v"), steps
+def _sum_vectors(vectors: DataFrame, length: int) -> np.ndarray:
+    """Element-wise sum of the per-partition vectors, computed by Spark, so the
+    driver receives one fixed-size vector however many partitions there are."""
+    cells = vectors.select(F.posexplode("s").alias("pos", "x")).groupBy("pos").agg(F.sum("x").alias("x"))
+    out = np.zeros(length)
+    for row in cells.collect():
+        out[row["pos"]] = row["x"]
+    return out
 
 
 def evaluate(rows: DataFrame, net: Network) -> tuple[float, float]:
