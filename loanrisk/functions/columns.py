@@ -89,6 +89,16 @@ def is_delinquent(status: str | Column) -> Column:
     return F.coalesce(status.rlike(r"^[0-9]+$") & status.rlike(r"[1-9]"), F.lit(False))
 
 
+def string_position(needle: str | Column, text: str | Column) -> Column:
+    """1-based position of `needle` in `text`, 0 when absent, NULL when either is NULL."""
+    return F.position(col_of(needle) if isinstance(needle, Column) else F.lit(needle), col_of(text))
+
+
+def composite_key(*parts: str | Column) -> Column:
+    """Parts joined without separator; NULL when any part is NULL (unlike concat_ws)."""
+    return F.concat(*[col_of(p) for p in parts])
+
+
 def last_char(text: str | Column) -> Column:
     return F.right(col_of(text), F.lit(1))
 

@@ -132,16 +132,20 @@ def delinquency_transitions(perf: DataFrame) -> DataFrame:
     pairs; the join key (loan, month) spreads even a heavily reported loan
     over many tasks.
     """
-    date = reporting_date(perf)
+    dated = perf.where(F.col("loan_identifier").isNotNull()).select(
+        "loan_identifier", reporting_date(perf).alias("d"), F.col("current_loan_delinquency_status").alias("s")
+    )
+    months = dated.where(F.col("d").isNotNull()).select("loan_identifier", month_index(F.col("d")).alias("m"), "s")
+    # Both join sides read the same aggregate (its next month is a column of
+    # it), so the planner computes and shuffles the counts once.
     cells = (
-        perf.where(F.col("loan_identifier").isNotNull())
-        .select("loan_identifier", month_index(date).alias("m"), F.col("current_loan_delinquency_status").alias("s"))
-        .where(F.col("m").isNotNull())
-        .groupBy("loan_identifier", "m", "s")
+        months.select("loan_identifier", "m", (F.col("m") + 1).alias("m_next"), "s")
+        .where(F.col("m").isNotNull() & F.col("m_next").isNotNull())
+        .groupBy("loan_identifier", "m", "m_next", "s")
         .agg(F.count(F.lit(1)).alias("c"))
     )
     before = cells.select(
-        "loan_identifier", (F.col("m") + 1).alias("m"), F.col("s").alias("from_status"), F.col("c").alias("c_from")
+        "loan_identifier", F.col("m_next").alias("m"), F.col("s").alias("from_status"), F.col("c").alias("c_from")
     )
     after = cells.select("loan_identifier", "m", F.col("s").alias("to_status"), F.col("c").alias("c_to"))
     return (

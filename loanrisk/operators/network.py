@@ -272,7 +272,7 @@ def fit_network(
             sums = _sum_vectors(train.mapInPandas(fn, "s array<double>"), 3 * size + 4)
             steps_n, total, loss_sum, correct = sums[3 * size :]
             if epoch > 1:
-                history.append((epoch - 1, loss_sum / total, correct / total))
+                history.append((epoch - 1, float(loss_sum / total), float(correct / total)))
             state = (
                 sums[:size] / total,
                 sums[size : 2 * size] / total,

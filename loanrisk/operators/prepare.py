@@ -93,10 +93,15 @@ def labelled_loans(acq: DataFrame, perf: DataFrame, divisor: float = COST_DIVISO
         & F.col("number_of_borrowers").isNotNull()
         & F.col("borrower_credit_score_at_origination").isNotNull()
     )
-    norm = normalize_acquisition(complete)
-    costs = loan_cost_totals(perf)
-    joined = norm.join(costs, "loan_identifier", "inner")
-    return joined.select(
+    return label_normalised(normalize_acquisition(complete), loan_cost_totals(perf), divisor)
+
+
+def label_normalised(norm: DataFrame, costs: DataFrame, divisor: float = COST_DIVISOR) -> DataFrame:
+    """The labelled table from already normalised rows and per-loan cost totals."""
+    complete = norm.where(
+        F.col("loan2val").isNotNull() & F.col("numborrowers").isNotNull() & F.col("creditscore").isNotNull()
+    )
+    return complete.join(costs, "loan_identifier", "inner").select(
         (F.col("fcl_cost_total") > 0).cast("int").alias("label"),
         *[c for c in LABELLED_COLUMNS if c not in ("label", "fcl_costs")],
         scaled("fcl_cost_total", divisor).alias("fcl_costs"),

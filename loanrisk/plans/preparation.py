@@ -137,14 +137,14 @@ def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def labelled_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the normalised acquisition, per-loan cost and labelled tables.
 
-    The labelled table is built from the two written tables, so the work is
-    done once and each stage can be inspected.
+    The labelled table is built from the two written tables, so the cost
+    totals are aggregated once and each stage can be inspected.
     """
     acq = tables.acquisition(spark, data_dir)
     perf = tables.performance(spark, data_dir)
-    replace_table(prepare.normalize_acquisition(acq), "normalised_acquisition")
-    replace_table(prepare.loan_cost_totals(perf), "loan_cost_totals")
-    return replace_table(prepare.labelled_loans(acq, perf), "labelled_loans")
+    norm = replace_table(prepare.normalize_acquisition(acq), "normalised_acquisition")
+    costs = replace_table(prepare.loan_cost_totals(perf), "loan_cost_totals")
+    return replace_table(prepare.label_normalised(norm, costs), "labelled_loans")
 
 
 def normalize_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,16 +266,7 @@ def rebuild_derived_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     written: dict[str, DataFrame] = {}
     written["normalised_acquisition"] = replace_table(prepare.normalize_acquisition(acq), "normalised_acquisition")
     written["loan_cost_totals"] = replace_table(prepare.loan_cost_totals(perf), "loan_cost_totals")
-    norm = written["normalised_acquisition"]
-    costs = written["loan_cost_totals"]
-    complete = norm.where(
-        F.col("loan2val").isNotNull() & F.col("numborrowers").isNotNull() & F.col("creditscore").isNotNull()
-    )
-    labelled = complete.join(costs, "loan_identifier", "inner").select(
-        (F.col("fcl_cost_total") > 0).cast("int").alias("label"),
-        *[c for c in LABELLED_COLUMNS if c not in ("label", "fcl_costs")],
-        (F.col("fcl_cost_total").cast("double") / F.lit(prepare.COST_DIVISOR)).alias("fcl_costs"),
-    )
+    labelled = prepare.label_normalised(written["normalised_acquisition"], written["loan_cost_totals"])
     written["labelled_loans"] = replace_table(labelled, "labelled_loans")
     train, test = prepare.split_by_last_digit(written["labelled_loans"])
     written["train_loans"] = replace_table(train, "train_loans")

@@ -47,3 +47,11 @@ def applications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_network(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "saved_network")
+
+
+def query_view(df: DataFrame, name: str, sql: str, cache: bool = False) -> DataFrame:
+    """Name `df` as a temporary view (optionally cached) and run `sql` over it."""
+    if cache:
+        df = df.cache()
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.sql(sql)

@@ -114,3 +114,11 @@ def test_network_learns_xor_that_a_linear_score_cannot(spark):
 def test_outcome_columns_refused(spark, small_dir, name):
     with pytest.raises(ValueError):
         nn.fit_network(models.train_rows(spark, small_dir), ["fcl_costs", name])
+
+
+def test_network_with_costs_report(spark, small_dir):
+    rows = {r.part: r for r in models.train_network_with_costs(spark, small_dir).collect()}
+    assert set(rows) == {"fit", "holdout"}
+    for r in rows.values():
+        assert r.cutoff == 0.65 and r.tn + r.fp + r.fn + r.tp == r.rows
+        assert 0 <= r.accuracy <= 1 and r.loss >= 0

@@ -93,3 +93,9 @@ def test_latest_record_uses_parsed_dates(spark):
     assert rows["L1"].min_adjusted_months_to_maturity == 200
     assert rows["L2"].reporting_month is None and rows["L2"].loan_age == 1
     assert rows["L3"].current_loan_delinquency_status == "2"
+
+
+def test_loss_severity_matches_reference_sql(spark, medium_dir):
+    from loanrisk.plans import losses
+
+    assert_matches_sql(losses.loss_severity_by_vintage(spark, medium_dir), losses.LOSS_SEVERITY_BY_VINTAGE_SQL, medium_dir, rel=1e-9)
