@@ -23,19 +23,6 @@ def one_row(*parts: DataFrame) -> DataFrame:
     return stacked.agg(*[F.max(c).alias(c) for c in columns])
 
 
-def long_format(df: DataFrame, columns: list[str], name_col: str, value_col: str) -> DataFrame:
-    """Turn one row with the given columns into one row per column."""
-    pairs = [F.struct(F.lit(c).alias(name_col), F.col(c).alias(value_col)) for c in columns]
-    return df.select(F.inline(F.array(*pairs)))
-
-
-def keep_columns(df: DataFrame, keep: list[str] | None = None, drop: list[str] | None = None) -> DataFrame:
-    """Project by name: keep the listed columns, or drop the listed ones."""
-    if keep is not None:
-        return df.select(*keep)
-    return df.drop(*(drop or []))
-
-
 def below(df: DataFrame, column: str, limit: float) -> DataFrame:
     """Rows whose value is strictly below `limit`; NULL fails the test."""
     return df.where(F.col(column) < F.lit(limit))

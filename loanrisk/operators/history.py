@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanrisk.functions.columns import digits_status, parse_month_day_year
+from loanrisk.functions.columns import composite_key, digits_status, parse_month_day_year
 
 # Columns reported from a loan's latest record, in the order used to break ties
 # between records of the same month (ascending, NULLs last).
@@ -93,7 +93,7 @@ def row_keys(perf: DataFrame) -> DataFrame:
     """Loan-plus-period text key and parsed reporting date of every row."""
     return perf.select(
         "loan_identifier",
-        F.concat("loan_identifier", "monthly_reporting_period").alias("row_key"),
+        composite_key("loan_identifier", "monthly_reporting_period").alias("row_key"),
         reporting_date(perf).alias("reporting_date"),
     )
 

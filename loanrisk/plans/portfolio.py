@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk.functions.columns import (
+    composite_key,
     is_delinquent,
     month_start_in_zone,
     parse_month_day_year,
@@ -291,7 +292,7 @@ def parse_loan_dates(spark: SparkSession, data_dir: str) -> DataFrame:
         "loan_identifier",
         parse_month_year("origination_date").alias("origination_month"),
         parse_month_year("first_payment_date").alias("first_payment_month"),
-        F.concat("loan_identifier", "first_payment_date", F.lit("X")).alias("first_key"),
+        composite_key("loan_identifier", "first_payment_date", F.lit("X")).alias("first_key"),
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loanrisk.functions.columns import encode_channel as channel_code
 from loanrisk.operators import prepare
-from loanrisk.schemas import LABELLED_COLUMNS
+from loanrisk.operators.common import below as below_value
 from loanrisk.sources import tables
 from loanrisk.sources.sinks import replace_table
 
@@ -187,13 +187,13 @@ def loan_cost_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trim_cost_outliers(spark: SparkSession, data_dir: str, below: float = 0.9) -> DataFrame:
     """Exploration extract of labelled loans with scaled cost below `below`."""
-    return labelled_rows(spark, data_dir).where(F.col("fcl_costs") < F.lit(below))
+    return below_value(labelled_rows(spark, data_dir), "fcl_costs", below)
 
 
 def float_feature_extract(spark: SparkSession, data_dir: str, below: float = 0.8) -> DataFrame:
     """Single-precision pair-plot input: seller and seven numeric columns."""
     numeric = ["channel", "intrate", "loanamt", "loan2val", "numborrowers", "creditscore", "fcl_costs"]
-    rows = labelled_rows(spark, data_dir).where(F.col("fcl_costs") < F.lit(below))
+    rows = below_value(labelled_rows(spark, data_dir), "fcl_costs", below)
     return rows.select("seller_name", *[F.col(c).cast("float").alias(c) for c in numeric])
 
 

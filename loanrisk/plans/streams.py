@@ -52,7 +52,7 @@ def performance_delivery_stream(
     """Servicing delivery lines applied to the performance table as they arrive."""
     source = tables.table_path(data_dir, "performance_delivery")
     lines = stream_table(spark, source, max_files_per_trigger)
-    starting = tables.performance(spark, data_dir)
+    starting = tables.table_path(data_dir, "loan_perf")
     return servicing.apply_deliveries(spark, lines, starting, "loan_perf_live", source)
 
 

@@ -11,8 +11,6 @@ projection of built-in expressions, so parsing scales with the lines.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,7 +110,3 @@ def register_external_text_table(
         f"OPTIONS (sep '|', quote '', nullValue '', header 'false') LOCATION '{path}'"
     )
     return table
-
-
-def raw_text_folder(root: str, name: str) -> str:
-    return os.path.join(root, "deliveries", name)

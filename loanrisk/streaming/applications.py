@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from loanrisk.operators import applications as apps
 from loanrisk.operators import network as nn
-from loanrisk.streaming.tables import run_to_end, stream_root
+from loanrisk.streaming.tables import run_to_end, stream_root, write_batch
 
 DECISION_COLUMNS = ["request_id", "received_at", "p", "at_risk", "reason"]
 
@@ -42,7 +42,7 @@ def score_stream(spark: SparkSession, requests: DataFrame, net: nn.Network, name
             earlier = spark.read.parquet(folder).where(F.col("batch_id") < batch_id).select("request_id")
             first = first.join(earlier, "request_id", "left_anti")
         decided = apps.decide(first, net).select(*DECISION_COLUMNS)
-        decided.write.mode("overwrite").parquet(os.path.join(folder, f"batch_id={batch_id}"))
+        write_batch(decided, folder, batch_id)
 
     run_to_end(requests.writeStream.foreachBatch(apply), os.path.join(root, "checkpoint"))
     return read_decisions(spark, folder)

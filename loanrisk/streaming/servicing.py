@@ -3,9 +3,9 @@ each loan's latest status, and servicing deliveries applied as they arrive.
 
 The aggregations are Structured Streaming stateful aggregations in update
 mode with no watermark: late rows are never dropped, and each micro-batch
-emits the new value of every key it touched, which is upserted into the
-published table. State and progress live in the checkpoint, so a restart
-neither loses nor double-counts rows.
+emits the new value of every key it touched, which is written to the batch's
+change folder; a catalog view shows the current table. State and progress
+live in the checkpoint, so a restart neither loses nor double-counts rows.
 """
 
 from __future__ import annotations
@@ -20,7 +20,14 @@ from loanrisk.functions.columns import parse_month_day_year
 from loanrisk.operators import history, merge
 from loanrisk.schemas import PERFORMANCE_COLUMNS, struct_type
 from loanrisk.sources import delivery
-from loanrisk.streaming.tables import VersionedTable, key_match, run_to_end, stream_root
+from loanrisk.streaming.tables import (
+    latest_by_batch_sql,
+    publish_view,
+    run_to_end,
+    stream_root,
+    upserted_sql,
+    write_batch,
+)
 
 
 def cost_totals(rows: DataFrame) -> DataFrame:
@@ -64,54 +71,49 @@ def latest_status(rows: DataFrame) -> DataFrame:
 def publish_aggregate(
     spark: SparkSession, aggregated: DataFrame, key: list[str], name: str, source: str
 ) -> DataFrame:
-    """Run a streaming aggregation to the end of its input, upserting each
-    batch's updated keys into the published table `name`."""
+    """Run a streaming aggregation to the end of its input. Each batch writes
+    the new values of the keys it touched; view `name` shows each key's latest."""
     root = stream_root(spark, name, source)
-    schema = aggregated.schema
-    table = VersionedTable(spark, name, root, lambda: spark.createDataFrame([], schema))
+    changes = os.path.join(root, "changes")
+    values = [c for c in aggregated.columns if c not in key]
+    # An empty seed folder lets the view resolve before the first batch lands.
+    write_batch(spark.createDataFrame([], aggregated.schema), changes, -1)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, key, batch_id)
+        write_batch(batch, changes, batch_id)
 
     run_to_end(aggregated.writeStream.outputMode("update").foreachBatch(apply), os.path.join(root, "checkpoint"))
-    return table.current()
+    return publish_view(spark, name, latest_by_batch_sql(changes, key, values))
 
 
-def apply_deliveries(
-    spark: SparkSession, lines: DataFrame, starting: DataFrame, name: str, source: str
-) -> DataFrame:
-    """Apply streamed servicing delivery lines to the performance table.
+def apply_deliveries(spark: SparkSession, lines: DataFrame, starting: str, name: str, source: str) -> DataFrame:
+    """Apply streamed servicing delivery lines to the performance table at
+    `starting` (a Parquet path).
 
-    Per batch: damaged lines go to the quarantine (one folder per batch);
-    valid lines update the set of winning delivered rows (greatest line_id per
-    key, across all batches so far); the published table replaces every key
-    delivered in this batch with its current winner.
+    Per batch, damaged lines go to the quarantine and valid lines (with their
+    line id) to the batch's delivered folder. View `name` is the starting
+    table with every delivered key replaced by its delivered row with the
+    greatest line id, whichever batch it arrived in.
     """
     root = stream_root(spark, name, source)
     names = [c for c, _ in PERFORMANCE_COLUMNS]
-    key = merge.PERFORMANCE_KEY
-    published = VersionedTable(spark, name, os.path.join(root, "table"), lambda: starting.select(*names))
+    delivered = os.path.join(root, "delivered")
+    quarantined = os.path.join(root, "quarantine")
     delivered_schema = T.StructType([T.StructField("line_id", T.LongType()), *struct_type(PERFORMANCE_COLUMNS).fields])
-    winners = VersionedTable(
-        spark, f"{name}_delivered", os.path.join(root, "delivered"), lambda: spark.createDataFrame([], delivered_schema)
-    )
-    quarantine_root = os.path.join(root, "quarantine")
+    write_batch(spark.createDataFrame([], delivered_schema), delivered, -1)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         parsed = delivery.parse_lines(batch, PERFORMANCE_COLUMNS).persist()
         try:
-            delivery.quarantine(parsed).write.mode("overwrite").parquet(
-                os.path.join(quarantine_root, f"batch_id={batch_id:012d}")
-            )
-            valid = delivery.valid_rows(parsed, PERFORMANCE_COLUMNS)
-            best = merge.latest_delivered(winners.base(batch_id).unionByName(valid), key)
-            winners.publish(best, batch_id)
-            now = spark.read.parquet(winners.path(batch_id))
-            batch_keys = valid.select(*key).distinct()
-            changed = now.join(batch_keys, key_match(now, batch_keys, key), "left_semi")
-            published.upsert(changed.select(*names), key, batch_id)
+            write_batch(delivery.quarantine(parsed), quarantined, batch_id)
+            write_batch(delivery.valid_rows(parsed, PERFORMANCE_COLUMNS), delivered, batch_id)
         finally:
             parsed.unpersist()
 
     run_to_end(lines.writeStream.foreachBatch(apply), os.path.join(root, "checkpoint"))
-    return published.current()
+    return publish_view(spark, name, upserted_sql(starting, delivered, merge.PERFORMANCE_KEY, names))
+
+
+def quarantined_lines(spark: SparkSession, name: str, source: str) -> DataFrame:
+    """Damaged delivery lines set aside by the delivery stream `name`."""
+    return spark.read.parquet(os.path.join(stream_root(spark, name, source), "quarantine"))

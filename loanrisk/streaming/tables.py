@@ -1,20 +1,21 @@
-"""Stream sources and a published table that is replaced once per micro-batch.
-
-Parquet has no in-place update, so a table kept current by a stream is
-written as one folder per micro-batch (`v=<batch id>`) and the catalog table
-is pointed at the newest folder. Batch N always starts from folder N-1 (or
-the starting table for batch 0), so a batch replayed after a failure rewrites
-the same folder with the same rows, and readers always see a complete
-version between batches.
+"""Stream sources and merge-on-read tables kept current by a stream.
+
+Parquet files cannot be updated in place, and rewriting a whole table on
+every micro-batch would cost the size of the table per batch. Instead each
+micro-batch writes only the rows it changed, into its own folder
+(`batch_id=<n>`, overwritten if the batch is replayed, so a restart never
+duplicates rows), and a catalog view presents the current table by combining
+the change folders: the last value per key by batch, or, for delivered rows,
+the greatest line id per key over the starting table. Writing costs the size
+of the batch; the view's aggregation is combined map-side when read.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from loanrisk.session import shared_path
 from loanrisk.sources.sinks import DEFAULT_DATABASE, ensure_database, qualified
@@ -33,57 +34,55 @@ def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | No
 
 
 def stream_root(spark: SparkSession, name: str, source: str) -> str:
-    """Shared folder for one stream over one source: checkpoint and versions."""
+    """Shared folder for one stream over one source: checkpoint and change folders."""
     digest = hashlib.sha1(source.encode()).hexdigest()[:12]
     return shared_path(spark, "streams", f"{name}-{digest}")
 
 
-def key_match(left: DataFrame, right: DataFrame, key: list[str]) -> Column:
-    cond = None
-    for k in key:
-        test = left[k].eqNullSafe(right[k])
-        cond = test if cond is None else cond & test
-    return cond
+def write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
+    """Write one micro-batch's rows to its own folder (a replay rewrites it)."""
+    rows.write.mode("overwrite").parquet(os.path.join(folder, f"batch_id={batch_id}"))
 
 
-class VersionedTable:
-    """A catalog table republished as a new Parquet folder after each batch."""
+def parquet_source(path: str) -> str:
+    """SQL table reference for Parquet files at `path`."""
+    return "parquet.`" + path.replace("`", "``") + "`"
 
-    def __init__(self, spark: SparkSession, name: str, root: str, initial: Callable[[], DataFrame]):
-        self.spark = spark
-        self.name = name
-        self.root = root
-        self.initial = initial
 
-    def path(self, batch_id: int) -> str:
-        return os.path.join(self.root, "versions", f"v={batch_id:012d}")
+def publish_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
+    """(Re)define catalog view `name` and return it."""
+    ensure_database(spark, DEFAULT_DATABASE)
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified(name)} AS {sql}")
+    return spark.table(qualified(name))
 
-    def base(self, batch_id: int) -> DataFrame:
-        """The table as it stood before batch `batch_id`."""
-        if batch_id == 0:
-            return self.initial()
-        return self.spark.read.parquet(self.path(batch_id - 1))
 
-    def publish(self, df: DataFrame, batch_id: int) -> None:
-        path = self.path(batch_id)
-        df.write.mode("overwrite").parquet(path)
-        ensure_database(self.spark, DEFAULT_DATABASE)
-        table = qualified(self.name)
-        if self.spark.catalog.tableExists(f"{DEFAULT_DATABASE}.{self.name}"):
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
-        else:
-            self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
-        self.spark.catalog.refreshTable(table)
+def latest_by_batch_sql(folder: str, key: list[str], values: list[str]) -> str:
+    """Current rows of an update-mode change log: per key, the values written
+    by the latest batch (NULL keys group together)."""
+    payload = ", ".join(f"'{v}', `{v}`" for v in values)
+    keys = ", ".join(f"`{k}`" for k in key)
+    fields = ", ".join(f"r.`{v}` AS `{v}`" for v in values)
+    return (
+        f"SELECT {keys}, {fields} FROM (SELECT {keys}, max_by(named_struct({payload}), batch_id) AS r "
+        f"FROM {parquet_source(folder)} GROUP BY {keys})"
+    )
 
-    def upsert(self, rows: DataFrame, key: list[str], batch_id: int) -> None:
-        """Replace the rows of every key in `rows` (NULL keys match NULL)."""
-        base = self.base(batch_id)
-        keys = rows.select(*key).distinct()
-        kept = base.join(keys, key_match(base, keys, key), "left_anti")
-        self.publish(kept.unionByName(rows.select(*base.columns)), batch_id)
 
-    def current(self) -> DataFrame:
-        return self.spark.table(qualified(self.name))
+def upserted_sql(starting: str, folder: str, key: list[str], columns: list[str], order: str = "line_id") -> str:
+    """The starting table with every delivered key replaced by its delivered row
+    with the greatest `order`; a key with a NULL part never matches a starting row."""
+    keys = ", ".join(f"`{k}`" for k in key)
+    payload = [c for c in columns if c not in key]
+    struct = ", ".join(f"'{c}', `{c}`" for c in payload)
+    match = " AND ".join(f"b.`{k}` = w.`{k}`" for k in key)
+    names = ", ".join(f"b.`{c}`" for c in columns)
+    winners = ", ".join(f"w.`{c}`" if c in key else f"w.r.`{c}`" for c in columns)
+    return (
+        f"WITH w AS (SELECT {keys}, max_by(named_struct({struct}), `{order}`) AS r "
+        f"FROM {parquet_source(folder)} GROUP BY {keys}) "
+        f"SELECT {names} FROM {parquet_source(starting)} b LEFT ANTI JOIN w ON {match} "
+        f"UNION ALL SELECT {winners} FROM w"
+    )
 
 
 def run_to_end(writer, checkpoint: str) -> None:
@@ -92,7 +91,3 @@ def run_to_end(writer, checkpoint: str) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-
-
-def empty_like(spark: SparkSession, schema) -> Callable[[], DataFrame]:
-    return lambda: spark.createDataFrame([], schema)
