@@ -39,9 +39,14 @@ def rejection_reason(values: Column, width: int) -> Column:
 
 
 def decide(requests: DataFrame, net: nn.Network, cutoff: float = DECISION_CUTOFF, values: str = "values") -> DataFrame:
-    """Add reason, p and at_risk; only well-formed requests are scored."""
+    """Add reason (unless already present), p and at_risk; only well-formed
+    requests are scored."""
     width = len(net.features)
-    with_reason = requests.withColumn("reason", rejection_reason(F.col(values), width))
+    with_reason = (
+        requests
+        if "reason" in requests.columns
+        else requests.withColumn("reason", rejection_reason(F.col(values), width))
+    )
     valid = F.col("reason").isNull()
     inputs = [F.when(valid, F.try_element_at(F.col(values), F.lit(i + 1))) for i in range(width)]
     scored = nn.score(with_reason, net, inputs=inputs, output="_p")

@@ -1,33 +1,67 @@
 """Continuous scoring of loan applications with the saved network.
 
-The network is compiled once, when the stream starts, into column
-expressions. Each micro-batch keeps the earliest arrival of every request id
-in it, drops ids already decided by earlier batches, decides the rest and
-writes them to a batch folder of the append-only decision table. A replayed
-batch rewrites its own folder and only consults earlier ones, so a restart
-adds no duplicate and loses no request.
+The network is read once, when the stream starts. A stateful operator keyed
+by request id (`applyInPandasWithState`) lets each request through once: the
+earliest arrival among the rows of the micro-batch that first brings it;
+later copies find the id in the state and are dropped. Each batch's
+decisions go to the batch's own folder of the append-only decision table; as
+the state is checkpointed with the batch, a replayed batch lets the same
+requests through and rewrites the same folder, so a restart adds no duplicate
+and loses no request. Per batch the work is
+the size of the batch; the state holds one flag per request id seen.
 """
 
 from __future__ import annotations
 
 import os
+import sys
 
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from loanrisk.operators import applications as apps
 from loanrisk.operators import network as nn
 from loanrisk.streaming.tables import run_to_end, stream_root, write_batch
 
 DECISION_COLUMNS = ["request_id", "received_at", "p", "at_risk", "reason"]
+DECISION_SCHEMA = "request_id string, received_at timestamp, p double, at_risk boolean, reason string"
+FIRST_SCHEMA = "request_id string, received_at timestamp, values array<double>, reason string"
 
+# The per-request function runs on executors; ship it by value so they need
+# pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def decision_folder(root: str) -> str:
-    return os.path.join(root, "decisions")
 
+def _first_arrival(key, frames, state):
+    """Emit a request id's earliest row the first time the id is seen."""
+    rows = [f for f in frames]
+    if state.exists:
+        return
+    batch = pd.concat(rows, ignore_index=True)
+    earliest = batch.sort_values("received_at", kind="stable").head(1)
+    state.update((True,))
+    yield earliest[["request_id", "received_at", "values", "reason"]]
 
-def read_decisions(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(folder).select(*DECISION_COLUMNS)
+
+def first_arrivals(requests: DataFrame, width: int) -> DataFrame:
+    """Each request id once, from its earliest arrival in the batch that brings it.
+
+    The rejection reason is decided before the stateful step, on the JVM, so
+    NULL and NaN elements keep their distinction.
+    """
+    checked = requests.select(
+        "request_id", "received_at", "values", apps.rejection_reason(F.col("values"), width).alias("reason")
+    )
+    return checked.groupBy("request_id").applyInPandasWithState(
+        _first_arrival, FIRST_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def decision_folder(root: str) -> str:
+    return os.path.join(root, "decisions")
 
 
 def score_stream(spark: SparkSession, requests: DataFrame, net: nn.Network, name: str, source: str) -> DataFrame:
@@ -35,14 +69,11 @@ def score_stream(spark: SparkSession, requests: DataFrame, net: nn.Network, name
     root = stream_root(spark, name, source)
     folder = decision_folder(root)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        first = apps.earliest_requests(batch, ["values"])
-        if batch_id > 0:
-            # Every earlier batch wrote its folder (possibly with no rows).
-            earlier = spark.read.parquet(folder).where(F.col("batch_id") < batch_id).select("request_id")
-            first = first.join(earlier, "request_id", "left_anti")
-        decided = apps.decide(first, net).select(*DECISION_COLUMNS)
-        write_batch(decided, folder, batch_id)
-
-    run_to_end(requests.writeStream.foreachBatch(apply), os.path.join(root, "checkpoint"))
-    return read_decisions(spark, folder)
+    def apply(first: DataFrame, batch_id: int) -> None:
+        # A replayed batch lets the same requests through (the state is
+        # restored from the checkpoint), so rewriting its folder is exact.
+        write_batch(apps.decide(first, net).select(*DECISION_COLUMNS), folder, batch_id)
+
+    write_batch(spark.createDataFrame([], DECISION_SCHEMA), folder, -1)
+    run_to_end(first_arrivals(requests, len(net.features)).writeStream.foreachBatch(apply), os.path.join(root, "checkpoint"))
+    return spark.read.parquet(folder).select(*DECISION_COLUMNS)
