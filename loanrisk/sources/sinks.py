@@ -42,3 +42,41 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """Write `df` as Parquet at `path`, replacing what is there, and read it back."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def table_source(spark: SparkSession, name: str, database: str = DEFAULT_DATABASE) -> str | None:
+    """The `loanrisk.source` property of a table, or None if the table or the
+    property does not exist."""
+    if not spark.catalog.tableExists(f"{database}.{name}"):
+        return None
+    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {qualified(name, database)}").collect()}
+    return props.get("loanrisk.source")
+
+
+def create_partitioned_table(
+    df: DataFrame, name: str, partition_by: list[str], source: str, database: str = DEFAULT_DATABASE
+) -> None:
+    """Write `df` as a partitioned Parquet table and tag it with its source."""
+    spark = df.sparkSession
+    ensure_database(spark, database)
+    df.write.mode("overwrite").format("parquet").partitionBy(*partition_by).saveAsTable(qualified(name, database))
+    escaped = source.replace("'", "\\'")
+    spark.sql(f"ALTER TABLE {qualified(name, database)} SET TBLPROPERTIES ('loanrisk.source' = '{escaped}')")
+
+
+def overwrite_partitions(df: DataFrame, name: str, database: str = DEFAULT_DATABASE) -> None:
+    """Replace only the partitions present in `df` (dynamic partition overwrite);
+    columns are matched to the table by position."""
+    spark = df.sparkSession
+    columns = spark.table(qualified(name, database)).columns
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "dynamic")
+    try:
+        df.select(*columns).write.mode("overwrite").insertInto(qualified(name, database))
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+    spark.catalog.refreshTable(qualified(name, database))

@@ -71,3 +71,31 @@ def test_external_text_table_round_trip(spark, scratch_dir):
     assert os.path.isdir(folder) and os.listdir(folder)
     direct = delivery.read_text(spark, folder, ACQUISITION_COLUMNS, corrupt_column="_corrupt").collect()
     assert len(direct) == 2 and direct[0]._corrupt is None
+
+
+def test_merge_rewrites_only_touched_years(spark, small_dir):
+    from loanrisk.operators import merge
+    from loanrisk.sources import tables
+    from loanrisk.sources.sinks import qualified
+
+    dl.merge_performance_delivery(spark, small_dir)
+    location = [
+        r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {qualified('loan_perf')}").collect() if r.col_name == "Location"
+    ][0].replace("file:", "")
+
+    def files():
+        return {
+            (d, f) for d in os.listdir(location) if d.startswith("reporting_year=") for f in os.listdir(os.path.join(location, d))
+        }
+
+    before = files()
+    dl.merge_performance_delivery(spark, small_dir)
+    after = files()
+    lines = delivery.parse_lines(tables.performance_delivery(spark, small_dir), dl.PERFORMANCE_COLUMNS)
+    touched = {
+        r[0]
+        for r in delivery.valid_rows(lines, dl.PERFORMANCE_COLUMNS).select(merge.reporting_year()).distinct().collect()
+    }
+    untouched_dirs = {d for d, _ in before if d.split("=", 1)[1] not in {str(t) for t in touched}}
+    assert untouched_dirs
+    assert {x for x in before if x[0] in untouched_dirs} == {x for x in after if x[0] in untouched_dirs}
