@@ -55,6 +55,18 @@ def decide(requests: DataFrame, net: nn.Network, cutoff: float = DECISION_CUTOFF
     ).drop("_p")
 
 
+def values_from_fields(requests: DataFrame, features: list[str], values: str = "values") -> DataFrame:
+    """Requests given as named input columns, packed into the model's order.
+
+    A request missing a named column cannot be packed; the columns must all
+    exist, and NULL or NaN fields are then caught by the rejection reasons.
+    """
+    missing = [f for f in features if f not in requests.columns]
+    if missing:
+        raise ValueError(f"requests lack model inputs: {missing}")
+    return requests.withColumn(values, F.array(*[F.col(f).cast("double") for f in features]))
+
+
 def flag(scored: DataFrame, cutoff: float = DECISION_CUTOFF, p: str = "p") -> DataFrame:
     """at_risk is true when the score predicts foreclosure costs (p > cut-off)."""
     return scored.withColumn("at_risk", F.col(p) > F.lit(cutoff))

@@ -83,3 +83,20 @@ def test_malformed_requests_get_reasons(spark, small_dir):
     assert all(got[k].p is None and got[k].at_risk is None for k in "abcd")
     expected = net.forward(np.array([[0.1, 0.5, 0.1, 0.9, 0.2, 0.7]]))[0]
     assert abs(got["e"].p - expected) < 1e-12
+
+
+def test_named_field_requests_score_like_arrays(spark, small_dir):
+    from loanrisk.operators import applications as apps
+
+    net = dep.saved_network(spark, small_dir)
+    # Made-up applications given as named fields.
+    named = spark.createDataFrame(
+        [("a", 0.1, 0.5, 0.1, 0.9, 0.2, 0.7), ("b", 0.2, None, 0.1, 0.9, 0.2, 0.7)],
+        "request_id string, channel double, intrate double, loanamt double, loan2val double, "
+        "numborrowers double, creditscore double",
+    )
+    got = {r.request_id: r for r in apps.decide(apps.values_from_fields(named, net.features), net).collect()}
+    assert got["b"].reason == "null_value" and got["b"].p is None
+    assert abs(got["a"].p - net.forward(np.array([[0.1, 0.5, 0.1, 0.9, 0.2, 0.7]]))[0]) < 1e-12
+    with pytest.raises(ValueError):
+        apps.values_from_fields(named.drop("channel"), net.features)
