@@ -20,6 +20,7 @@ from loanrisk.functions.columns import parse_month_day_year
 from loanrisk.operators import history, merge
 from loanrisk.schemas import PERFORMANCE_COLUMNS, struct_type
 from loanrisk.sources import delivery
+from loanrisk.sources.sinks import qualified
 from loanrisk.streaming.tables import (
     latest_by_batch_sql,
     publish_view,
@@ -82,8 +83,10 @@ def publish_aggregate(
     def apply(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, changes, batch_id)
 
+    # The view reads the change folders when queried, so it is current after every batch.
+    publish_view(spark, name, latest_by_batch_sql(changes, key, values))
     run_to_end(aggregated.writeStream.outputMode("update").foreachBatch(apply), os.path.join(root, "checkpoint"))
-    return publish_view(spark, name, latest_by_batch_sql(changes, key, values))
+    return spark.table(qualified(name))
 
 
 def apply_deliveries(spark: SparkSession, lines: DataFrame, starting: str, name: str, source: str) -> DataFrame:
@@ -110,8 +113,9 @@ def apply_deliveries(spark: SparkSession, lines: DataFrame, starting: str, name:
         finally:
             parsed.unpersist()
 
+    publish_view(spark, name, upserted_sql(starting, delivered, merge.PERFORMANCE_KEY, names))
     run_to_end(lines.writeStream.foreachBatch(apply), os.path.join(root, "checkpoint"))
-    return publish_view(spark, name, upserted_sql(starting, delivered, merge.PERFORMANCE_KEY, names))
+    return spark.table(qualified(name))
 
 
 def quarantined_lines(spark: SparkSession, name: str, source: str) -> DataFrame:
