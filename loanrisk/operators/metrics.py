@@ -15,7 +15,7 @@ from loanrisk.operators.common import count_rows
 from loanrisk.operators.ranking import DEFAULT_BUCKETS, running_totals
 
 # Cut-offs at which the models are evaluated and decisions are made.
-REFERENCE_CUTOFFS = (0.07, 0.1, 0.65)
+EVALUATION_CUTOFFS = (0.07, 0.1, 0.65)
 
 
 def predicted(p: str = "p", cutoff: float = 0.5):
@@ -41,7 +41,7 @@ def error_count(scored: DataFrame, label: str = "label", prediction: str = "pred
 
 
 def confusion_at_thresholds(
-    scored: DataFrame, thresholds=REFERENCE_CUTOFFS, label: str = "label", p: str = "p"
+    scored: DataFrame, thresholds=EVALUATION_CUTOFFS, label: str = "label", p: str = "p"
 ) -> DataFrame:
     """Confusion counts of `p > t` for every cut-off, in one pass over the rows."""
     y = F.col(label)
@@ -79,7 +79,7 @@ def loss_and_accuracy(scored: DataFrame, by: str | None = None, label: str = "la
 
 
 def _score_counts(scored: DataFrame, label: str, p: str) -> DataFrame:
-    """Positives and negatives per distinct score, ordered from high to low."""
+    """Positives and negatives per distinct score, with a descending order key."""
     return (
         scored.where(F.col(p).isNotNull())
         .groupBy(F.col(p).alias("t"))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
-from conftest import assert_matches_sql
+from conftest import assert_matches_sql, data_root
 
 from loanrisk.operators import metrics
 from loanrisk.plans import deployment as dep
@@ -26,8 +28,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, medium_dir, job, sql):
-    assert_matches_sql(job(spark, medium_dir), sql, medium_dir, rel=1e-9, abs_tol=1e-12)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_matches_reference_sql(spark, job, sql, scale):
+    folder = os.path.join(data_root(), scale)
+    assert_matches_sql(job(spark, folder), sql, folder, rel=1e-9, abs_tol=1e-12)
 
 
 def test_auc_example_and_single_class(spark):

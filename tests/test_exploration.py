@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
-from conftest import assert_matches_sql, duck
+from conftest import assert_matches_sql, data_root, duck
 
 from loanrisk.plans import exploration as ex
 from loanrisk.plans.preparation import COST_TOTALS_SQL, LABELLED_LOANS_SQL
@@ -21,8 +23,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, medium_dir, job, sql):
-    assert_matches_sql(job(spark, medium_dir), sql, medium_dir, rel=1e-7, abs_tol=1e-9)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_matches_reference_sql(spark, job, sql, scale):
+    folder = os.path.join(data_root(), scale)
+    assert_matches_sql(job(spark, folder), sql, folder, rel=1e-7, abs_tol=1e-9)
 
 
 def test_model_inputs_refuse_outcomes(spark, small_dir):
