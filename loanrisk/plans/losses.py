@@ -1,4 +1,6 @@
-"""Credit-loss reporting: net loss of defaulted loans by origination vintage.
+"""Credit outcome reports: losses, loan terminations and serious delinquency.
+
+Net loss of defaulted loans by origination vintage:
 
 A loan's net loss is the sum of its foreclosure, preservation, recovery,
 holding and tax costs minus its sale, credit-enhancement, repurchase and
@@ -13,8 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanrisk.functions.columns import parse_month_year
+from loanrisk.functions.columns import digits_status, parse_month_year
+from loanrisk.operators import history
 from loanrisk.operators.common import count_rows
+from loanrisk.plans.history import LATEST_PERFORMANCE_SQL
 from loanrisk.plans.portfolio import DUCK_MONTH_YEAR
 from loanrisk.sources import tables
 
@@ -103,3 +107,81 @@ def loss_severity_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
         loss.alias("net_loss"),
         F.try_divide(loss, F.sum(F.when(defaulted, F.col("original_upb"))).cast("double")).alias("severity"),
     )
+
+
+# Zero-balance codes of a loan's terminal record: prepaid, and the default
+# dispositions (third-party sale, short sale, deed-in-lieu or REO, note sale).
+PREPAID_CODES = ("01",)
+DEFAULT_DISPOSITION_CODES = ("02", "03", "09", "15")
+# Months delinquent from which a loan counts as seriously delinquent.
+SERIOUS_DELINQUENCY_MONTHS = 3
+
+TERMINATIONS_BY_VINTAGE_SQL = f"""
+WITH per_loan AS (
+  SELECT loan_identifier,
+    BOOL_OR(zero_balance_code IN ('01')) AS prepaid,
+    BOOL_OR(zero_balance_code IN ('02', '03', '09', '15')) AS disposed
+  FROM loan_perf WHERE loan_identifier IS NOT NULL GROUP BY loan_identifier),
+loans AS (
+  SELECT loan_identifier, MIN({DUCK_MONTH_YEAR.format(c="origination_date")}) AS month
+  FROM loan_acquisition GROUP BY loan_identifier)
+SELECT year(l.month)::INTEGER AS year, COUNT(*)::BIGINT AS loans,
+  COUNT(*) FILTER (WHERE p.prepaid)::BIGINT AS prepaid,
+  COUNT(*) FILTER (WHERE p.disposed)::BIGINT AS default_dispositions,
+  (COUNT(*) FILTER (WHERE p.prepaid))::DOUBLE / COUNT(*) AS prepaid_rate,
+  (COUNT(*) FILTER (WHERE p.disposed))::DOUBLE / COUNT(*) AS default_disposition_rate
+FROM loans l JOIN per_loan p ON l.loan_identifier = p.loan_identifier
+GROUP BY 1
+"""
+
+SERIOUS_DELINQUENCY_BY_STATE_SQL = f"""
+WITH latest AS ({LATEST_PERFORMANCE_SQL}),
+loans AS (SELECT DISTINCT loan_identifier, property_state FROM loan_acquisition)
+SELECT l.property_state, COUNT(*)::BIGINT AS loans,
+  COUNT(*) FILTER (WHERE regexp_full_match(t.current_loan_delinquency_status, '[0-9]+')
+                   AND TRY_CAST(t.current_loan_delinquency_status AS INTEGER) >= 3)::BIGINT AS seriously_delinquent,
+  (COUNT(*) FILTER (WHERE regexp_full_match(t.current_loan_delinquency_status, '[0-9]+')
+                   AND TRY_CAST(t.current_loan_delinquency_status AS INTEGER) >= 3))::DOUBLE / COUNT(*) AS rate
+FROM loans l JOIN latest t ON l.loan_identifier = t.loan_identifier
+GROUP BY l.property_state
+"""
+
+
+def terminations_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per origination year: serviced loans, loans that prepaid and loans that
+    ended in a default disposition, with their shares."""
+    acq = tables.acquisition(spark, data_dir)
+    perf = tables.performance(spark, data_dir)
+    loans = acq.groupBy("loan_identifier").agg(F.min(parse_month_year("origination_date")).alias("month"))
+    code = F.col("zero_balance_code")
+    per_loan = (
+        perf.where(F.col("loan_identifier").isNotNull())
+        .groupBy("loan_identifier")
+        .agg(
+            F.bool_or(code.isin(*PREPAID_CODES)).alias("prepaid"),
+            F.bool_or(code.isin(*DEFAULT_DISPOSITION_CODES)).alias("disposed"),
+        )
+    )
+    joined = loans.join(per_loan, "loan_identifier", "inner")
+    return joined.groupBy(F.year("month").alias("year")).agg(
+        count_rows().alias("loans"),
+        F.count_if("prepaid").alias("prepaid"),
+        F.count_if("disposed").alias("default_dispositions"),
+        (F.count_if("prepaid") / count_rows()).alias("prepaid_rate"),
+        (F.count_if("disposed") / count_rows()).alias("default_disposition_rate"),
+    )
+
+
+def serious_delinquency_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per property state: serviced loans and those whose latest servicing
+    status is three or more months delinquent, with their share."""
+    acq = tables.acquisition(spark, data_dir)
+    latest = history.latest_performance(tables.performance(spark, data_dir))
+    loans = acq.select("loan_identifier", "property_state").distinct()
+    joined = loans.join(latest.select("loan_identifier", "current_loan_delinquency_status"), "loan_identifier")
+    serious = digits_status("current_loan_delinquency_status") >= SERIOUS_DELINQUENCY_MONTHS
+    return joined.groupBy("property_state").agg(
+        count_rows().alias("loans"),
+        F.count_if(serious).alias("seriously_delinquent"),
+        (F.count_if(serious) / count_rows()).alias("rate"),
+    )
