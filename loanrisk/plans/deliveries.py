@@ -121,25 +121,30 @@ def merge_acquisition_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_performance_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the valid servicing lines by loan and period into table loan_perf.
 
-    The table is partitioned by reporting year. It is created once from the
-    input folder's snapshot (and recreated if it came from another one); each
-    delivery then rewrites only the years its rows touch, with a dynamic
-    partition overwrite, instead of the whole history.
+    The table is partitioned by reporting year. The first merge against the
+    input folder's snapshot writes the whole merged table (it is recreated if
+    it came from another snapshot); later merges rewrite only the years the
+    delivery touches, with a dynamic partition overwrite, instead of the
+    whole history.
     """
     source = tables.table_path(data_dir, "loan_perf")
-    if table_source(spark, "loan_perf") != source:
-        snapshot = tables.performance(spark, data_dir).withColumn(PERIOD_PARTITION, merge.reporting_year())
-        create_partitioned_table(snapshot, "loan_perf", [PERIOD_PARTITION], source)
     parsed = delivery.parse_lines(tables.performance_delivery(spark, data_dir), PERFORMANCE_COLUMNS)
     replace_table(delivery.quarantine(parsed), "performance_delivery_quarantine")
     rows = delivery.valid_rows(parsed, PERFORMANCE_COLUMNS).withColumn(PERIOD_PARTITION, merge.reporting_year())
-    # The touched years are calendar years, a handful per delivery.
-    years = [r[0] for r in rows.select(PERIOD_PARTITION).distinct().collect()]
-    current = spark.table(qualified("loan_perf"))
-    updated = merge.upsert_partitions(current, rows, merge.PERFORMANCE_KEY, PERIOD_PARTITION, years)
-    # Stage the new partitions first: a table cannot be read and overwritten in one job.
-    staged = write_parquet(updated, shared_path(spark, "staging", "loan_perf"))
-    overwrite_partitions(staged, "loan_perf")
+    if table_source(spark, "loan_perf") != source:
+        # First delivery against this snapshot: write the merged table in one pass.
+        snapshot = tables.performance(spark, data_dir).withColumn(PERIOD_PARTITION, merge.reporting_year())
+        create_partitioned_table(
+            merge.upsert(snapshot, rows, merge.PERFORMANCE_KEY), "loan_perf", [PERIOD_PARTITION], source
+        )
+    else:
+        # The touched years are calendar years, a handful per delivery.
+        years = [r[0] for r in rows.select(PERIOD_PARTITION).distinct().collect()]
+        current = spark.table(qualified("loan_perf"))
+        updated = merge.upsert_partitions(current, rows, merge.PERFORMANCE_KEY, PERIOD_PARTITION, years)
+        # Stage the new partitions first: a table cannot be read and overwritten in one job.
+        staged = write_parquet(updated, shared_path(spark, "staging", "loan_perf"))
+        overwrite_partitions(staged, "loan_perf")
     return spark.table(qualified("loan_perf")).select(*[c for c, _ in PERFORMANCE_COLUMNS])
 
 
