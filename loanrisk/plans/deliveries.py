@@ -8,6 +8,7 @@ job again with the same delivery writes the same table.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from loanrisk.operators import merge, prepare
@@ -81,12 +82,26 @@ LABELLED_FROM_DELIVERIES_SQL = (
 )
 
 
-def _load_text(spark: SparkSession, lines: DataFrame, columns, name: str) -> DataFrame:
-    parsed = delivery.parse_lines(lines, columns)
+def _parse_and_quarantine(lines: DataFrame, columns, name: str) -> DataFrame:
+    """Parse the lines once and write the damaged ones to `<name>_quarantine`.
+
+    The parsed lines are kept (memory and disk) while the job uses them: both
+    the quarantine and the valid rows filter them, and filtering the unkept
+    plan would repeat the validation inside the filter. Callers unpersist.
+    """
+    parsed = delivery.parse_lines(lines, columns).persist(StorageLevel.MEMORY_AND_DISK)
     replace_table(delivery.quarantine(parsed), f"{name}_quarantine")
-    folder = delivery.write_raw_text(lines, shared_path(spark, "deliveries", name))
-    delivery.register_external_text_table(spark, DEFAULT_DATABASE, f"{name}_text", columns, folder)
-    return replace_table(delivery.valid_rows(parsed, columns), f"{name}_rows")
+    return parsed
+
+
+def _load_text(spark: SparkSession, lines: DataFrame, columns, name: str) -> DataFrame:
+    parsed = _parse_and_quarantine(lines, columns, name)
+    try:
+        folder = delivery.write_raw_text(lines, shared_path(spark, "deliveries", name))
+        delivery.register_external_text_table(spark, DEFAULT_DATABASE, f"{name}_text", columns, folder)
+        return replace_table(delivery.valid_rows(parsed, columns), f"{name}_rows")
+    finally:
+        parsed.unpersist()
 
 
 def load_acquisition_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,23 +114,23 @@ def load_performance_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_text(spark, tables.performance_delivery(spark, data_dir), PERFORMANCE_COLUMNS, "performance_delivery")
 
 
-def merged_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed = delivery.parse_lines(tables.acquisition_delivery(spark, data_dir), ACQUISITION_COLUMNS)
-    replace_table(delivery.quarantine(parsed), "acquisition_delivery_quarantine")
-    rows = delivery.valid_rows(parsed, ACQUISITION_COLUMNS)
-    return merge.upsert(tables.acquisition(spark, data_dir), rows, merge.ACQUISITION_KEY)
-
-
 def merged_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot's servicing rows with the delivery applied (computed, not written)."""
     parsed = delivery.parse_lines(tables.performance_delivery(spark, data_dir), PERFORMANCE_COLUMNS)
-    replace_table(delivery.quarantine(parsed), "performance_delivery_quarantine")
     rows = delivery.valid_rows(parsed, PERFORMANCE_COLUMNS)
     return merge.upsert(tables.performance(spark, data_dir), rows, merge.PERFORMANCE_KEY)
 
 
 def merge_acquisition_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the valid origination lines by loan id and write the merged table."""
-    return replace_table(merged_acquisition(spark, data_dir), "loan_acquisition")
+    lines = tables.acquisition_delivery(spark, data_dir)
+    parsed = _parse_and_quarantine(lines, ACQUISITION_COLUMNS, "acquisition_delivery")
+    try:
+        rows = delivery.valid_rows(parsed, ACQUISITION_COLUMNS)
+        merged = merge.upsert(tables.acquisition(spark, data_dir), rows, merge.ACQUISITION_KEY)
+        return replace_table(merged, "loan_acquisition")
+    finally:
+        parsed.unpersist()
 
 
 def merge_performance_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,8 +143,15 @@ def merge_performance_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     whole history.
     """
     source = tables.table_path(data_dir, "loan_perf")
-    parsed = delivery.parse_lines(tables.performance_delivery(spark, data_dir), PERFORMANCE_COLUMNS)
-    replace_table(delivery.quarantine(parsed), "performance_delivery_quarantine")
+    parsed = _parse_and_quarantine(tables.performance_delivery(spark, data_dir), PERFORMANCE_COLUMNS, "performance_delivery")
+    try:
+        _apply_performance_rows(spark, data_dir, parsed, source)
+    finally:
+        parsed.unpersist()
+    return spark.table(qualified("loan_perf")).select(*[c for c, _ in PERFORMANCE_COLUMNS])
+
+
+def _apply_performance_rows(spark: SparkSession, data_dir: str, parsed: DataFrame, source: str) -> None:
     rows = delivery.valid_rows(parsed, PERFORMANCE_COLUMNS).withColumn(PERIOD_PARTITION, merge.reporting_year())
     if table_source(spark, "loan_perf") != source:
         # First delivery against this snapshot: write the merged table in one pass.
@@ -145,7 +167,6 @@ def merge_performance_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
         # Stage the new partitions first: a table cannot be read and overwritten in one job.
         staged = write_parquet(updated, shared_path(spark, "staging", "loan_perf"))
         overwrite_partitions(staged, "loan_perf")
-    return spark.table(qualified("loan_perf")).select(*[c for c, _ in PERFORMANCE_COLUMNS])
 
 
 def labelled_from_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ projection of built-in expressions, so parsing scales with the lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk.schemas import ddl, struct_type
@@ -29,43 +29,42 @@ def _field_pattern(dtype: str) -> str | None:
     return None
 
 
-def _field_checks(fields: Column, columns: list[tuple[str, str]]) -> tuple[list[tuple[str, Column]], Column | None]:
-    """Typed value per column and the reason a line is invalid (NULL if valid)."""
-    values, reason = [], None
-    for i, (name, dtype) in enumerate(columns):
-        raw = fields[i]
-        text = F.when(raw != F.lit(""), raw)
-        pattern = _field_pattern(dtype)
-        if pattern is None:
-            values.append((name, text))
-            continue
-        typed = text.try_cast(dtype)
-        ok = text.isNull() | (text.rlike(pattern) & typed.isNotNull())
-        values.append((name, typed))
-        bad = F.when(~ok, F.lit(f"bad_{name}"))
-        reason = bad if reason is None else F.coalesce(reason, bad)
-    return values, reason
-
-
 def parse_lines(lines: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
     """Split and type each line; adds `reason` (NULL for valid lines).
 
     Output: line_id, source_file, line_number, line, reason, then the layout's
-    columns (typed, NULL where the line is invalid).
+    columns (typed, NULL where the line is invalid). The work is done in
+    narrow steps (raw fields, then typed values and validity flags, then the
+    reason) so that each field is split, cast and checked exactly once.
     """
     width = len(columns)
-    fields = F.split(F.col("line"), r"\|", -1)
-    split = lines.select("line_id", "source_file", "line_number", "line", fields.alias("_fields"))
-    values, field_reason = _field_checks(F.col("_fields"), columns)
+    keep = ["line_id", "source_file", "line_number", "line"]
+    split = lines.select(*keep, F.split(F.col("line"), r"\|", -1).alias("_fields"))
     count_ok = F.size("_fields") == F.lit(width)
+    # Fields are only read when the count is right, so no index is out of range.
+    raw = split.select(
+        *keep,
+        count_ok.alias("_count_ok"),
+        *[F.when(count_ok & (F.col("_fields")[i] != F.lit("")), F.col("_fields")[i]).alias(f"_raw{i}")
+          for i in range(width)],
+    )
+    typed, flags = [], []
+    for i, (name, dtype) in enumerate(columns):
+        text = F.col(f"_raw{i}")
+        pattern = _field_pattern(dtype)
+        if pattern is None:
+            typed.append(text.alias(name))
+            continue
+        value = text.try_cast(dtype)
+        typed.append(value.alias(name))
+        flags.append((name, (text.isNull() | (text.rlike(pattern) & value.isNotNull())).alias(f"_ok{i}"), i))
+    checked = raw.select(*keep, "_count_ok", *typed, *[flag for _, flag, _ in flags])
     reason = F.when(F.col("line").isNull() | (F.col("line") == F.lit("")), F.lit("blank_line")).when(
-        ~count_ok, F.lit("field_count")
+        ~F.col("_count_ok"), F.lit("field_count")
     )
-    if field_reason is not None:
-        reason = reason.otherwise(field_reason)
-    # Field values are only read when the count is right, so no index is out of range.
-    guarded = [F.when(count_ok, v).alias(name) for name, v in values]
-    return split.select("line_id", "source_file", "line_number", "line", reason.alias("reason"), *guarded)
+    for name, _, i in flags:
+        reason = reason.when(~F.col(f"_ok{i}"), F.lit(f"bad_{name}"))
+    return checked.select(*keep, reason.alias("reason"), *[name for name, _ in columns])
 
 
 def valid_rows(parsed: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
