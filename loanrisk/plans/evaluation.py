@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loanrisk.functions.columns import probability
 from loanrisk.operators import metrics, prepare
-from loanrisk.plans.preparation import LABELLED_LOANS_SQL, labelled_rows
+from loanrisk.plans.preparation import LABELLED_LOANS_SQL, labelled_rows, materialized_labelled_rows
 
 # Fixed linear score: intercept and coefficients of loan-to-value and credit score.
 FIXED_INTERCEPT = 3.0
@@ -102,11 +102,12 @@ def score_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.roc_curve(score_logistic(spark, data_dir))
+    # Ranking reads the scores twice (sketch, then totals), so the labelled rows are materialised.
+    return metrics.roc_curve(fixed_score(materialized_labelled_rows(spark, data_dir)))
 
 
 def area_under_roc(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.area_under_roc(score_logistic(spark, data_dir))
+    return metrics.area_under_roc(fixed_score(materialized_labelled_rows(spark, data_dir)))
 
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:

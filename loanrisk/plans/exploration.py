@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loanrisk.operators import features as feat
 from loanrisk.operators import prepare, profile
-from loanrisk.plans.preparation import LABELLED_LOANS_SQL, labelled_rows
+from loanrisk.plans.preparation import LABELLED_LOANS_SQL, labelled_rows, materialized_labelled_rows
 from loanrisk.sources import tables
 
 PROFILE_NUMERIC = ["label", "channel", "intrate", "loanamt", "loan2val", "numborrowers", "creditscore", "fcl_costs"]
@@ -110,7 +110,7 @@ DESCRIBE_COLUMNS_SQL = f"WITH l AS ({LABELLED_LOANS_SQL}) " + " UNION ALL ".join
 
 
 def _labelled_with_index(spark: SparkSession, data_dir: str):
-    labelled = labelled_rows(spark, data_dir)
+    labelled = materialized_labelled_rows(spark, data_dir)
     model = feat.fit_state_index(labelled)
     return labelled, model
 
@@ -148,7 +148,7 @@ def holdout_split(spark: SparkSession, data_dir: str, fraction: float = 0.8, see
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of every labelled column."""
-    return profile.describe_columns(labelled_rows(spark, data_dir), PROFILE_NUMERIC, PROFILE_TEXT)
+    return profile.describe_columns(materialized_labelled_rows(spark, data_dir), PROFILE_NUMERIC, PROFILE_TEXT)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +159,7 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pair_plot_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labelled_rows(spark, data_dir).where(F.col("fcl_costs") < F.lit(PAIR_PLOT_BELOW))
+    return materialized_labelled_rows(spark, data_dir).where(F.col("fcl_costs") < F.lit(PAIR_PLOT_BELOW))
 
 
 def pair_density(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:

@@ -16,7 +16,7 @@ from loanrisk.operators import features as feat
 from loanrisk.operators import logistic, metrics, prepare
 from loanrisk.operators import network as nn
 from loanrisk.operators.common import count_rows
-from loanrisk.plans.preparation import labelled_rows
+from loanrisk.plans.preparation import labelled_rows, materialized_labelled_rows
 from loanrisk.session import shared_path
 from loanrisk.sources.sinks import replace_table, write_parquet
 
@@ -39,7 +39,8 @@ COST_NETWORK_CUTOFF = 0.65
 
 
 def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    train, _ = prepare.split_by_last_digit(labelled_rows(spark, data_dir))
+    # Fits, index and reports read the train rows many times: materialise them once.
+    train, _ = prepare.split_by_last_digit(materialized_labelled_rows(spark, data_dir))
     return train
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from loanrisk.functions.columns import encode_channel as channel_code
 from loanrisk.operators import prepare
 from loanrisk.operators.common import below as below_value
+from loanrisk.session import checkpoint_root
 from loanrisk.sources import tables
 from loanrisk.sources.sinks import replace_table
 
@@ -134,6 +135,14 @@ def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.labelled_loans(tables.acquisition(spark, data_dir), tables.performance(spark, data_dir))
 
 
+def materialized_labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled rows computed once and checkpointed to the session's shared
+    checkpoint folder, for jobs that read them several times; without it each
+    pass would repeat the per-loan aggregation of the servicing history."""
+    checkpoint_root(spark)
+    return labelled_rows(spark, data_dir).checkpoint(eager=True)
+
+
 def labelled_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the normalised acquisition, per-loan cost and labelled tables.
 
