@@ -86,3 +86,14 @@ def test_describe_and_correlation_edge_cases(spark):
     assert d["a"].q25 == 1.75 and d["a"]["count"] == 4
     h = profile.grouped_histograms(df.withColumn("g", df.c * 0), ["c"], "g", 20).collect()
     assert [(x.bin, x.n) for x in h] == [(1, 5)]
+
+
+def test_holdout_share_at_larger_scale(spark):
+    from pyspark.sql import functions as F
+
+    rows = ex.holdout_split(spark, os.path.join(data_root(), "sf0.1"))
+    counts = rows.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("part") == "fit").alias("fit")).first()
+    assert counts.n >= 5000
+    assert abs(counts.fit / counts.n - 0.8) <= 0.02
+    # Rows sharing a loan share a part.
+    assert rows.groupBy("loan_identifier").agg(F.count_distinct("part").alias("k")).where("k > 1").count() == 0
