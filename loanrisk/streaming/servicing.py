@@ -22,7 +22,9 @@ from loanrisk.schemas import PERFORMANCE_COLUMNS, struct_type
 from loanrisk.sources import delivery
 from loanrisk.sources.sinks import qualified
 from loanrisk.streaming.tables import (
-    latest_by_batch_sql,
+    NO_SNAPSHOT,
+    compact,
+    latest_with_snapshot_sql,
     publish_view,
     run_to_end,
     stream_root,
@@ -49,6 +51,8 @@ def delinquency_counts(rows: DataFrame) -> DataFrame:
 
 
 LATEST_STATUS_TIES = history.LATEST_TIE_ORDER
+# Change folders accumulated before they are folded into a snapshot.
+COMPACT_AFTER = 100
 
 
 def latest_status(rows: DataFrame) -> DataFrame:
@@ -70,21 +74,35 @@ def latest_status(rows: DataFrame) -> DataFrame:
 
 
 def publish_aggregate(
-    spark: SparkSession, aggregated: DataFrame, key: list[str], name: str, source: str
+    spark: SparkSession,
+    aggregated: DataFrame,
+    key: list[str],
+    name: str,
+    source: str,
+    compact_after: int = COMPACT_AFTER,
 ) -> DataFrame:
     """Run a streaming aggregation to the end of its input. Each batch writes
-    the new values of the keys it touched; view `name` shows each key's latest."""
+    the new values of the keys it touched; view `name` shows each key's latest.
+
+    Before the stream resumes, the change folders are folded into a snapshot
+    once `compact_after` of them have accumulated, so reads stay bounded.
+    """
     root = stream_root(spark, name, source)
     changes = os.path.join(root, "changes")
+    snapshots = os.path.join(root, "snapshots")
     values = [c for c in aggregated.columns if c not in key]
-    # An empty seed folder lets the view resolve before the first batch lands.
+    # Empty seeds let the view resolve before the first batch and the first snapshot land.
     write_batch(spark.createDataFrame([], aggregated.schema), changes, -1)
+    spark.createDataFrame([], aggregated.schema).write.mode("overwrite").parquet(
+        os.path.join(snapshots, f"upto={NO_SNAPSHOT}")
+    )
+    # The view reads the folders when queried, so it is current after every batch.
+    publish_view(spark, name, latest_with_snapshot_sql(changes, snapshots, key, values))
+    compact(spark, name, changes, snapshots, compact_after)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, changes, batch_id)
 
-    # The view reads the change folders when queried, so it is current after every batch.
-    publish_view(spark, name, latest_by_batch_sql(changes, key, values))
     run_to_end(aggregated.writeStream.outputMode("update").foreachBatch(apply), os.path.join(root, "checkpoint"))
     return spark.table(qualified(name))
 

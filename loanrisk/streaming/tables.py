@@ -7,7 +7,8 @@ micro-batch writes only the rows it changed, into its own folder
 duplicates rows), and a catalog view presents the current table by combining
 the change folders: the last value per key by batch, or, for delivered rows,
 the greatest line id per key over the starting table. Writing costs the size
-of the batch; the view's aggregation is combined map-side when read.
+of the batch; the view's aggregation is combined map-side when read, and
+accumulated change folders are folded into a snapshot between runs.
 """
 
 from __future__ import annotations
@@ -21,6 +22,10 @@ from loanrisk.session import shared_path
 from loanrisk.sources.sinks import DEFAULT_DATABASE, ensure_database, qualified
 
 
+# Batch id of the empty seed snapshot, below every real batch id.
+NO_SNAPSHOT = -2
+
+
 def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a Parquet table (a folder, or a single file) as a stream of new files."""
     schema = spark.read.parquet(path).schema
@@ -56,18 +61,48 @@ def publish_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
     return spark.table(qualified(name))
 
 
-def latest_by_batch_sql(folder: str, key: list[str], values: list[str]) -> str:
+def latest_with_snapshot_sql(changes: str, snapshots: str, key: list[str], values: list[str]) -> str:
     """Current rows of an update-mode change log: per key, the values written
-    by the latest batch (NULL keys group together)."""
+    by the latest batch (NULL keys group together). Reading starts from the
+    newest snapshot folder (`upto=<batch id>`, the full table as of that
+    batch) and takes only change folders of later batches."""
+    cols = ", ".join(f"`{c}`" for c in [*key, *values])
+    # The seed snapshot (upto=-2) has no rows, so an empty maximum means "no snapshot yet".
+    newest = f"(SELECT coalesce(max(upto), {NO_SNAPSHOT}) FROM {parquet_source(snapshots)})"
+    merged = (
+        f"SELECT {cols}, upto AS batch_id FROM {parquet_source(snapshots)} WHERE upto = {newest} "
+        f"UNION ALL SELECT {cols}, batch_id FROM {parquet_source(changes)} WHERE batch_id > {newest}"
+    )
     payload = ", ".join(f"'{v}', `{v}`" for v in values)
     keys = ", ".join(f"`{k}`" for k in key)
     fields = ", ".join(f"r.`{v}` AS `{v}`" for v in values)
     return (
         f"SELECT {keys}, {fields} FROM (SELECT {keys}, max_by(named_struct({payload}), batch_id) AS r "
-        f"FROM {parquet_source(folder)} GROUP BY {keys})"
+        f"FROM ({merged}) GROUP BY {keys})"
     )
 
 
+def compact(spark: SparkSession, view: str, changes: str, snapshots: str, compact_after: int) -> int | None:
+    """Write the view's current rows as a new snapshot when at least
+    `compact_after` change folders have landed since the newest one.
+
+    Run only while the stream that writes `changes` is stopped. Returns the
+    batch id of the new snapshot, or None.
+    """
+    from pyspark.sql import functions as F
+
+    newest = spark.read.parquet(snapshots).agg(F.coalesce(F.max("upto"), F.lit(NO_SNAPSHOT))).first()[0]
+    later = [
+        r[0]
+        for r in spark.read.parquet(changes).where(F.col("batch_id") > newest).select("batch_id").distinct().collect()
+    ]
+    if len(later) < compact_after:
+        return None
+    upto = max(later)
+    spark.table(qualified(view)).write.mode("overwrite").parquet(os.path.join(snapshots, f"upto={upto}"))
+    return upto
+
+
 def upserted_sql(starting: str, folder: str, key: list[str], columns: list[str], order: str = "line_id") -> str:
     """The starting table with every delivered key replaced by its delivered row
     with the greatest `order`; a key with a NULL part never matches a starting row."""

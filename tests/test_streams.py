@@ -115,3 +115,29 @@ def test_application_stream_restart_adds_no_duplicates(spark, small_dir, scratch
     assert len(ids) == len(set(ids))
     assert set(ids) == {r.request_id for r in spark.read.parquet(src).select("request_id").distinct().collect()}
     assert apps.DECISION_CUTOFF == 0.65
+
+
+def test_compaction_keeps_results(spark, small_dir, scratch_dir):
+    """Feed a stream in three runs, folding changes into a snapshot before each resume."""
+    import shutil
+
+    src = os.path.join(small_dir, "loan_perf.parquet")
+    pieces = _split_into_files(spark, src, os.path.join(scratch_dir, "pieces"), 3)
+    live = os.path.join(scratch_dir, "live")
+    os.makedirs(live)
+    for i, piece in enumerate(pieces):
+        for f in os.listdir(piece):
+            if f.endswith(".parquet"):
+                shutil.copy(os.path.join(piece, f), os.path.join(live, f"p{i}-{f}"))
+        got = servicing.publish_aggregate(
+            spark, servicing.latest_status(stream_table(spark, live, 1)), ["loan_identifier"], "compacted_latest", live,
+            compact_after=1,
+        )
+    expected = history.latest_performance(spark, small_dir)
+    assert_same_rows(
+        rows(got), rows(expected, ["loan_identifier", "reporting_month", "current_loan_delinquency_status", "loan_age"])
+    )
+    from loanrisk.streaming.tables import stream_root
+
+    snaps = os.listdir(os.path.join(stream_root(spark, "compacted_latest", live), "snapshots"))
+    assert any(s.startswith("upto=") and s != "upto=-2" for s in snaps)
