@@ -60,6 +60,11 @@ GROUP BY 1
 """
 
 
+LOSS_SEVERITY_BY_STATE_SQL = LOSS_SEVERITY_BY_VINTAGE_SQL.replace(
+    f"MIN({DUCK_MONTH_YEAR.format(c='origination_date')}) AS month", "MIN(property_state) AS property_state"
+).replace("year(l.month)::INTEGER AS year", "l.property_state")
+
+
 def per_loan_losses(perf: DataFrame) -> DataFrame:
     """Net loss and default flag per serviced loan (one aggregation over the history)."""
     zero = F.lit(0).cast("decimal(27,12)")
@@ -89,6 +94,19 @@ def per_loan_losses(perf: DataFrame) -> DataFrame:
     )
 
 
+def _loss_report(loans: DataFrame, perf: DataFrame, group) -> DataFrame:
+    joined = loans.join(per_loan_losses(perf), "loan_identifier", "inner")
+    defaulted = F.col("defaulted")
+    loss = F.sum(F.when(defaulted, F.col("net_loss"))).cast("double")
+    return joined.groupBy(group).agg(
+        count_rows().alias("loans"),
+        F.count_if(defaulted).alias("defaulted"),
+        (F.count_if(defaulted) / count_rows()).alias("default_rate"),
+        loss.alias("net_loss"),
+        F.try_divide(loss, F.sum(F.when(defaulted, F.col("original_upb"))).cast("double")).alias("severity"),
+    )
+
+
 def loss_severity_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per origination year: loans, defaulted loans, default rate, their net
     loss and loss severity (net loss over original balance of defaulted loans)."""
@@ -97,16 +115,18 @@ def loss_severity_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min(parse_month_year("origination_date")).alias("month"),
         F.max("original_upb").alias("original_upb"),
     )
-    joined = loans.join(per_loan_losses(tables.performance(spark, data_dir)), "loan_identifier", "inner")
-    defaulted = F.col("defaulted")
-    loss = F.sum(F.when(defaulted, F.col("net_loss"))).cast("double")
-    return joined.groupBy(F.year("month").alias("year")).agg(
-        count_rows().alias("loans"),
-        F.count_if(defaulted).alias("defaulted"),
-        (F.count_if(defaulted) / count_rows()).alias("default_rate"),
-        loss.alias("net_loss"),
-        F.try_divide(loss, F.sum(F.when(defaulted, F.col("original_upb"))).cast("double")).alias("severity"),
+    return _loss_report(loans, tables.performance(spark, data_dir), F.year("month").alias("year"))
+
+
+def loss_severity_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per property state: the same loss figures, to set regional loss given
+    default beside the regional default rate."""
+    acq = tables.acquisition(spark, data_dir)
+    loans = acq.groupBy("loan_identifier").agg(
+        F.min("property_state").alias("property_state"),
+        F.max("original_upb").alias("original_upb"),
     )
+    return _loss_report(loans, tables.performance(spark, data_dir), "property_state")
 
 
 # Zero-balance codes of a loan's terminal record: prepaid, and the default

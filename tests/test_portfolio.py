@@ -94,7 +94,7 @@ def test_loss_severity_matches_reference_sql(spark, medium_dir):
     assert_matches_sql(losses.loss_severity_by_vintage(spark, medium_dir), losses.LOSS_SEVERITY_BY_VINTAGE_SQL, medium_dir, rel=1e-9)
 
 
-@pytest.mark.parametrize("name", ["terminations_by_vintage", "serious_delinquency_by_state"])
+@pytest.mark.parametrize("name", ["terminations_by_vintage", "serious_delinquency_by_state", "loss_severity_by_state"])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_outcome_reports_match_reference_sql(spark, name, scale):
     from loanrisk.plans import losses
@@ -103,5 +103,6 @@ def test_outcome_reports_match_reference_sql(spark, name, scale):
     sql = {
         "terminations_by_vintage": losses.TERMINATIONS_BY_VINTAGE_SQL,
         "serious_delinquency_by_state": losses.SERIOUS_DELINQUENCY_BY_STATE_SQL,
+        "loss_severity_by_state": losses.LOSS_SEVERITY_BY_STATE_SQL,
     }[name]
     assert_matches_sql(getattr(losses, name)(spark, folder), sql, folder, rel=1e-9)
