@@ -21,6 +21,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,8 +45,19 @@ ORDER_SAMPLE = 5_000
 COMMON_WORDS, COMMON_IN = 200_000, 3
 #: Each document is first compared with this many others before it in a group, and with the group's first.
 NEIGHBOURS = 4
-#: Longs of the short sketch.
+#: Longs of the short sketch, which screens all pairs. A long one of four bits or more for each
+#: shingle screens those still in doubt.
 SKETCH_LONGS = 8
+#: Sets whose copies a task recognises; a full table is emptied.
+KEPT_SETS = 500_000
+#: Documents whose keys leave a task together.
+DOCUMENTS_TOGETHER = 200
+#: Longs of the bit map that spares most documents the second look.
+SCREEN_LONGS = 1 << 20
+BITS = [f"s{i}" for i in range(SKETCH_LONGS)]
+ABOUT = ["n", "one", "two", *BITS]
+NAMES = ["key", "id", "about"]
+MET = ["a", "b", "key", "shared", "about"]
 
 
 def most_different(size: int, other: int, similarity: int) -> int:
@@ -82,15 +94,14 @@ def join_keys(shingles: np.ndarray, similarity: int, common: np.ndarray) -> np.n
     return np.concatenate(keys)
 
 
-def short_sketch(shingles: np.ndarray) -> np.ndarray:
-    """Parity of the shingles that fall on each of 64 * SKETCH_LONGS bits."""
-    bits = np.bincount((shingles % np.uint64(64 * SKETCH_LONGS)).astype(np.int64), minlength=64 * SKETCH_LONGS)
+def parity(shingles: np.ndarray, longs: int) -> np.ndarray:
+    """Parity of the shingles that fall on each of 64 * `longs` bits."""
+    bits = np.bincount((shingles % np.uint64(64 * longs)).astype(np.int64), minlength=64 * longs)
     return np.packbits((bits & 1).astype(np.uint8)).view(np.int64)
 
 
-def sketched(df: DataFrame, id_column: str, similarity: int) -> DataFrame:
-    """Each row's set size, two hashes of its whole set, short sketch and join keys."""
-    texts = df.select(F.col(id_column).alias("id"), "text")
+def common_words(texts: DataFrame) -> np.ndarray:
+    """Sketch words that occur in several documents of a sample, sorted."""
     share = min(1.0, ORDER_SAMPLE / max(1, texts.count()))
 
     def all_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -100,69 +111,106 @@ def sketched(df: DataFrame, id_column: str, similarity: int) -> DataFrame:
             if sets:
                 yield pd.DataFrame({"w": np.concatenate([sketch_words(s, band(len(s))) for s in sets]).view(np.int64)})
 
-    frequent = texts.sample(share, seed=7).select("text").mapInPandas(all_words, "w long").groupBy("w").count()
-    frequent = frequent.where(F.col("count") >= COMMON_IN).orderBy(F.desc("count"), "w").limit(COMMON_WORDS)
-    common = np.sort(frequent.toPandas()["w"].to_numpy(np.int64).view(np.uint64))
-    held = df.sparkSession.sparkContext.broadcast(common)
+    found = texts.sample(share, seed=7).select("text").mapInPandas(all_words, "w long").groupBy("w").count()
+    found = found.where(F.col("count") >= COMMON_IN).orderBy(F.desc("count"), "w").limit(COMMON_WORDS)
+    return np.sort(found.toPandas()["w"].to_numpy(np.int64).view(np.uint64))
 
-    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
+
+def keyed(texts: DataFrame, similarity: int) -> DataFrame:
+    """Rows (`key`, `id`) for the join, and one row for each document that says more `about` it:
+    its set's size, two hashes of the whole set and the short sketch.
+
+    Copies that one task meets give their keys once, so a set that a large part of
+    all documents share is joined on by as many rows as there are tasks, not documents.
+    """
+    held = texts.sparkSession.sparkContext.broadcast(common_words(texts))
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, seen = WordHashes(), set()
         for batch in batches:
-            rows = []
-            for i, text in zip(batch["id"], batch["text"]):
-                s = shingle_set(hashes.of(text), SHINGLE)
-                if len(s):
-                    whole = np.bitwise_xor.reduce(s), np.bitwise_xor.reduce(mixed(s))
-                    one, two = np.array(whole, np.uint64).view(np.int64).tolist()
-                    keys = join_keys(s, similarity, held.value).view(np.int64)
-                    rows.append((i, len(s), one, two, *short_sketch(s).tolist(), keys))
-                else:
-                    rows.append((i, 0, 0, 0, *[0] * SKETCH_LONGS, np.zeros(0, np.int64)))
-            yield pd.DataFrame(rows, columns=columns)
-
-    bits = [f"s{i}" for i in range(SKETCH_LONGS)]
-    columns = ["id", "n", "one", "two", *bits, "keys"]
-    id_type = texts.schema["id"].dataType.simpleString()
-    longs = ", ".join(f"{c} long" for c in columns[1:-1])
-    return staged(texts.mapInPandas(sketch, f"id {id_type}, {longs}, keys array<long>"), "sketches")
-
-
-def meetings(nodes: DataFrame, partitions: int) -> DataFrame:
-    """Pairs `a` > `b` of nodes that share a key, and members (`key`, `a`) of groups too large to pair at once."""
-
-    def pair(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys, ids, place = np.zeros(0, np.int64), np.zeros(0, np.int64), 0
-        head = 0
+            ids, texts = batch.column("id").to_pylist(), batch.column("text").to_pylist()
+            for at in range(0, len(ids), DOCUMENTS_TOGETHER):
+                keys, owners, about = [], [], []
+                for i, text in zip(ids[at : at + DOCUMENTS_TOGETHER], texts[at : at + DOCUMENTS_TOGETHER]):
+                    s = shingle_set(hashes.of(text), SHINGLE)
+                    whole = np.array([len(s), np.bitwise_xor.reduce(s), np.bitwise_xor.reduce(mixed(s))], np.uint64)
+                    about.append(whole.tobytes() + parity(s, SKETCH_LONGS).tobytes() + parity(s, 1 << (len(s) // 16).bit_length()).tobytes())
+                    if len(s) and about[-1] not in seen:
+                        if len(seen) >= KEPT_SETS:
+                            seen.clear()
+                        seen.add(about[-1])
+                        keys.append(join_keys(s, similarity, held.value).view(np.int64))
+                        owners.append(np.full(len(keys[-1]), i, np.int64))
+                own = ids[at : at + DOCUMENTS_TOGETHER]
+                spread = mixed(np.arange(len(own), dtype=np.uint64) + np.uint64(hash(tuple(own)) % 2**63)).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(spread), pa.array(own, pa.int64()), pa.array(about, pa.binary())], NAMES)
+                if keys:
+                    key = pa.array(np.concatenate(keys))
+                    yield pa.RecordBatch.from_arrays(
+                        [key, pa.array(np.concatenate(owners)), pa.nulls(len(key), pa.binary())], NAMES
+                    )
+
+    return texts.mapInArrow(rows, "key long, id long, about binary")
+
+
+def meetings(rows: DataFrame, partitions: int) -> DataFrame:
+    """Pairs `a` > `b` that share a key, with how many they share in a batch; all members (`a`, `key`)
+    of groups too large to pair at once; and the rows `about` each document `a`."""
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, ids, ranks, heads = (np.zeros(0, np.int64) for _ in range(4))
         for batch in batches:
-            new = len(batch)
-            keys = np.concatenate([keys, batch["key"].to_numpy()])
-            ids = np.concatenate([ids, batch["id"].to_numpy()])
-            old = len(keys) - new
+            told = batch.filter(batch.column("about").is_valid())
+            nothing = pa.nulls(len(told), pa.int64())
+            yield pa.RecordBatch.from_arrays([told.column("id"), nothing, nothing, nothing, told.column("about")], MET)
+            batch = batch.filter(batch.column("about").is_null())
+            if not len(batch):
+                continue
+            old = len(keys)
+            keys = np.concatenate([keys, batch.column("key").to_numpy()])
+            ids = np.concatenate([ids, batch.column("id").to_numpy()])
             start = np.concatenate([[True], keys[1:] != keys[:-1]])
             first = np.maximum.accumulate(np.where(start, np.arange(len(keys)), 0))
-            rank = np.arange(len(keys)) - first
-            heads = ids[first]
+            rank, head = np.arange(len(keys)) - first, ids[first]
             if old:  # the group that the last batch left open goes on
                 open_group = first == first[old - 1]
-                shift = place - rank[old - 1]
-                rank = np.where(open_group, rank + shift, rank)
-                heads = np.where(open_group, head, heads)
+                rank = np.where(open_group, rank + ranks[-1] - rank[old - 1], rank)
+                head = np.where(open_group, heads[-1], head)
             fresh = np.arange(old, len(keys))
-            found = [(ids[fresh], heads[fresh])]
+            near = [(ids[fresh], head[fresh])]
             for back in range(1, NEIGHBOURS + 1):
-                near = fresh[(rank[fresh] > back) & (fresh >= back)]
-                found.append((ids[near], ids[near - back]))
-            a, b = (np.concatenate(x) for x in zip(*found))
+                some = fresh[rank[fresh] > back]
+                near.append((ids[some], ids[some - back]))
+            a, b = (np.concatenate(x) for x in zip(*near))
             pairs = pd.DataFrame({"a": a, "b": b})[a != b].value_counts(sort=False).reset_index(name="shared")
-            large = fresh[rank[fresh] > NEIGHBOURS + 1]
-            yield pd.concat([pairs, pd.DataFrame({"a": ids[large], "key": keys[large]})]).astype(
-                {"a": "Int64", "b": "Int64", "key": "Int64", "shared": "Int64"}
-            )
-            place, head = int(rank[-1]), int(heads[-1])
-            keys, ids = keys[-NEIGHBOURS - 1 :], ids[-NEIGHBOURS - 1 :]
+            # The row that makes a group large brings the earlier members along.
+            turning, beyond = fresh[rank[fresh] == NEIGHBOURS + 2], fresh[rank[fresh] > NEIGHBOURS + 2]
+            large = np.concatenate([beyond, *[turning - back for back in range(NEIGHBOURS + 3)]]).astype(np.int64)
+            for columns in (
+                [pairs["a"].to_numpy(np.int64), pairs["b"].to_numpy(np.int64), None, pairs["shared"].to_numpy(np.int64)],
+                [ids[large], None, keys[large], None],
+            ):
+                n = len(columns[0])
+                arrays = [pa.nulls(n, pa.int64()) if c is None else pa.array(c) for c in columns]
+                yield pa.RecordBatch.from_arrays([*arrays, pa.nulls(n, pa.binary())], MET)
+            keys, ids, ranks, heads = (x[-NEIGHBOURS - 3 :] for x in (keys, ids, rank, head))
+
+    ordered = rows.repartition(partitions, "key").sortWithinPartitions("key", "id")
+    return ordered.mapInArrow(pair, "a long, b long, key long, shared long, about binary")
+
+
+def described(about: DataFrame) -> DataFrame:
+    """Unpack what is said about each document."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            about = batch.column("about").to_pylist()
+            short = 8 * len(ABOUT)
+            values = np.frombuffer(b"".join(a[:short] for a in about), np.int64).reshape(len(batch), len(ABOUT))
+            rest = pa.array([a[short:] for a in about], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("a"), *[pa.array(v) for v in values.T], rest], ["id", *ABOUT, "sketch"])
 
-    keyed = nodes.select("id", F.explode("keys").alias("key")).repartition(partitions, "key")
-    return keyed.sortWithinPartitions("key", "id").mapInPandas(pair, "a long, b long, key long, shared long")
+    return about.mapInArrow(unpack, "id long, " + ", ".join(f"{c} long" for c in ABOUT) + ", sketch binary")
 
 
 def sketches_agree(similarity: int, left: str = "x", right: str = "y"):
@@ -176,29 +224,66 @@ def sketches_agree(similarity: int, left: str = "x", right: str = "y"):
     return sizes & (differ * (100 + similarity) <= (n + m) * (100 - similarity))
 
 
+def long_sketches_agree(similarity: int):
+    """As `sketches_agree`, for columns `p` and `q` that hold sizes and long sketches."""
+
+    @F.pandas_udf("boolean")
+    def agree(n: pd.Series, x: pd.Series, m: pd.Series, y: pd.Series) -> pd.Series:
+        differ = []
+        for a, b in zip(x, y):
+            a, b = sorted((np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)), key=len)
+            b = np.bitwise_xor.reduce(b.reshape(-1, len(a)))  # the longer sketch folded to the other's length
+            differ.append(int(np.bitwise_count(a ^ b).sum()))
+        return pd.Series(np.array(differ, np.int64) * (100 + similarity) <= (n + m).to_numpy() * (100 - similarity))
+
+    return agree("p.n", "p.sketch", "q.n", "q.sketch")
+
+
+def screen(ids: DataFrame) -> np.ndarray:
+    """A bit map of fixed size in which the places of all `id` are set (a Bloom filter with one hash)."""
+    bit = F.pmod(F.xxhash64("id"), F.lit(64 * SCREEN_LONGS))
+    words = ids.select(F.shiftright(bit, 6).alias("w"), bit.bitwiseAND(63).cast("int").alias("i")).groupBy("w")
+    words = words.agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("i"))).alias("v"))
+    found, out = words.toPandas(), np.zeros(SCREEN_LONGS, np.int64)
+    out[found["w"].to_numpy(np.int64)] = found["v"].to_numpy(np.int64)
+    return out
+
+
 def verified(pairs: DataFrame, texts: DataFrame, similarity: int) -> DataFrame:
-    """The pairs `a`, `b` whose whole shingle sets are similar enough."""
+    """The pairs `a`, `b` whose whole shingle sets are similar enough.
 
-    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    Sets are worked out again, and only for documents that a bit map of the ids lets pass, so
+    texts are not shuffled. Five bytes of each hash tell shingles of two texts apart.
+    """
+    held = texts.sparkSession.sparkContext.broadcast(screen(pairs.select(F.explode(F.array("a", "b")).alias("id"))))
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            found = [shingle_set(hashes.of(t), SHINGLE).view(np.int64) for t in batch["text"]]
-            yield pd.DataFrame({"id": batch["id"], "set": found})
-
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    found = staged(texts.join(asked, "id").mapInPandas(sets, "id long, set array<long>"), "sets")
+            bit = batch.column("bit").to_numpy()
+            batch = batch.filter(pa.array((held.value[bit >> 6] >> (bit & 63)) & 1 == 1))
+            found = [
+                shingle_set(hashes.of(t), SHINGLE).view(np.uint8).reshape(-1, 8)[:, 3:].tobytes()
+                for t in batch.column("text").to_pylist()
+            ]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.binary())], ["id", "set"])
+
+    placed = texts.withColumn("bit", F.pmod(F.xxhash64("id"), F.lit(64 * SCREEN_LONGS)))
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = placed.mapInArrow(sets, "id long, set binary").repartition(partitions, "id")  # both joins read this exchange
 
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
         out = []
         for x, y in zip(a, b):
-            both = len(np.intersect1d(x, y, assume_unique=True))
+            x, y = (np.frombuffer(s, "V5") for s in (x, y))
+            both = len(set(x.tolist()) & set(y.tolist()))
             out.append(100 * both >= similarity * (len(x) + len(y) - both))
         return pd.Series(out, dtype=bool)
 
     left = found.select(F.col("id").alias("a"), F.col("set").alias("x"))
     right = found.select(F.col("id").alias("b"), F.col("set").alias("y"))
-    return pairs.join(left, "a").join(right, "b").where(similar("x", "y")).select("a", "b")
+    return pairs.join(left, "a").join(right, "b").where(similar("x", "y")).select("a", "b").distinct()
 
 
 def near_duplicates(df: DataFrame, id_column: str = "doc_id", similarity: int = SIMILARITY) -> DataFrame:
@@ -208,58 +293,64 @@ def near_duplicates(df: DataFrame, id_column: str = "doc_id", similarity: int =
     shorter text is one run; NULL, empty and blank texts have no run and link with nothing.
     Two documents link when their sets' Jaccard similarity is at least `similarity`
     hundredths. The result has the id, `n_shingles` and `component_id`, the smallest id that
-    can be reached by links. Rows that share an id count as one document.
+    can be reached by links. Ids must be present; rows that share one count as one document.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = sketched(df, id_column, similarity)
-    whole = ["n", "one", "two"]
-    bits = [f"s{i}" for i in range(SKETCH_LONGS)]
-    classes = rows.where("n > 0").groupBy(*whole).agg(F.min("id").alias("id")).checkpoint()
-    nodes = rows.join(classes.select("id"), "id", "left_semi").dropDuplicates(["id"])
-    met = staged(meetings(nodes, partitions), "meetings")
-    light = rows.select("id", "n", *bits).join(classes.select("id"), "id", "left_semi").dropDuplicates(["id"])
-
-    def plausible(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(light.select(F.col("id").alias("a"), F.struct("n", *bits).alias("x")), "a")
-        both = both.join(light.select(F.col("id").alias("b"), F.struct("n", *bits).alias("y")), "b")
-        return both.where(sketches_agree(similarity)).drop("x", "y")
-
-    texts = df.select(F.col(id_column).alias("id"), "text").dropDuplicates(["id"])
+    texts = df.select(F.col(id_column).alias("id"), "text")
+    met = staged(meetings(keyed(texts, similarity), partitions), "meetings")
+    told = described(met.where("about IS NOT NULL").select("a", "about"))
+    rows = told.drop("sketch").checkpoint()
+    # One document stands for all with the same set.
+    classes = rows.where("n > 0").groupBy(*ABOUT).agg(F.min("id").alias("stand")).checkpoint()
+    sketches = told.select("id", F.struct("n", "sketch").alias("p"))
+    stands = rows.join(classes, ABOUT).select("id", "stand").checkpoint()
+    light = classes.select(F.col("stand").alias("id"), F.struct("n", *BITS).alias("s"))
+
+    def standing(df: DataFrame, *columns: str) -> DataFrame:
+        for c in columns:
+            df = df.join(stands.select(F.col("id").alias(c), F.col("stand").alias(f"_{c}")), c)
+            df = df.drop(c).withColumnRenamed(f"_{c}", c)
+        return df
+
     pairs = met.where("b IS NOT NULL").groupBy("a", "b").agg(F.sum("shared").alias("shared"))
-    pairs = plausible(pairs).checkpoint()
-    nearest = pairs.groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b"))
+    pairs = standing(pairs, "a", "b").where("a != b")
+    pairs = pairs.groupBy(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).agg(F.max("shared").alias("shared"))
+    pairs = pairs.join(light.toDF("a", "x"), "a").join(light.toDF("b", "y"), "b")
+    pairs = pairs.where(sketches_agree(similarity)).select("a", "b", "shared").checkpoint()
+    nearest = pairs.groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b")).checkpoint()
     links = verified(nearest, texts, similarity).checkpoint()
     joined = components(links)
 
-    def apart(candidates: DataFrame) -> DataFrame:
-        at = joined.select(F.col("node").alias("a"), F.col("component").alias("ca"))
-        to = joined.select(F.col("node").alias("b"), F.col("component").alias("cb"))
-        both = candidates.join(at, "a", "left").join(to, "b", "left")
-        return both.where(F.coalesce("ca", "a") != F.coalesce("cb", "b")).select("a", "b")
-
-    rest = apart(pairs.join(nearest, ["a", "b"], "left_anti")).checkpoint()
-    links = links.unionByName(verified(rest, texts, similarity)).checkpoint()
-    joined = components(links)
-
-    large = met.where("key IS NOT NULL").select("key").distinct()
-    members = nodes.select("id", F.explode("keys").alias("key")).join(large, "key")
-    members = members.join(joined, members["id"] == joined["node"], "left").join(light, "id")
-    members = members.select("key", "id", F.coalesce("component", "id").alias("c"), F.struct("n", *bits).alias("s"))
-    split = members.groupBy("key").agg((F.min("c") != F.max("c")).alias("split")).where("split").select("key")
-    members = members.join(split, "key").checkpoint()
-    one = members.select("key", F.col("id").alias("a"), F.col("c").alias("ca"), F.col("s").alias("x"))
-    two = members.select("key", F.col("id").alias("b"), F.col("c").alias("cb"), F.col("s").alias("y"))
-    across = one.join(two, "key").where((F.col("ca") > F.col("cb")) & sketches_agree(similarity))
-    across = across.select("a", "b").distinct().join(pairs.select("a", "b"), ["a", "b"], "left_anti").checkpoint()
+    def doubtful(pairs: DataFrame) -> DataFrame:
+        """Pairs that the long sketches do not rule out."""
+        both = pairs.join(sketches.toDF("a", "p"), "a").join(sketches.toDF("b", "q"), "b")
+        return both.where(long_sketches_agree(similarity)).select("a", "b").distinct().checkpoint()
+
+    def placed(df: DataFrame, column: str, component: str) -> DataFrame:
+        df = df.join(joined.toDF(column, component), column, "left")
+        return df.withColumn(component, F.coalesce(component, column))
+
+    rest = placed(placed(pairs.join(nearest, ["a", "b"], "left_anti"), "a", "ca"), "b", "cb")
+    rest = doubtful(rest.where("ca != cb").select("a", "b"))
+    if not rest.isEmpty():
+        links = links.unionByName(verified(rest, texts, similarity)).checkpoint()
+        joined = components(links)
+
+    # In large groups not all pairs have been compared; those across components still count.
+    members = placed(standing(met.where("key IS NOT NULL").select("key", "a"), "a").distinct(), "a", "ca")
+    split = members.groupBy("key").agg((F.min("ca") != F.max("ca")).alias("split")).where("split").select("key")
+    members = members.join(split, "key").join(light.toDF("a", "x"), "a").checkpoint()
+    across = members.join(members.toDF(*[{"a": "b", "ca": "cb", "x": "y"}.get(c, c) for c in members.columns]), "key")
+    across = across.where((F.col("ca") > F.col("cb")) & sketches_agree(similarity))
+    across = across.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    across = doubtful(across.join(pairs, ["a", "b"], "left_anti"))
     if not across.isEmpty():
         joined = components(links.unionByName(verified(across, texts, similarity)))
 
-    stands = classes.select(*whole, F.col("id").alias("node")).join(joined, "node", "left")
-    stands = stands.select(*whole, F.coalesce("component", "node").alias("component_id"))
-    out = rows.select("id", *whole).join(stands, whole, "left")
-    return out.select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
+    found = placed(rows.join(stands, "id", "left").withColumn("stand", F.coalesce("stand", "id")), "stand", "component_id")
+    return found.select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), "component_id")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
