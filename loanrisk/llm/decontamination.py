@@ -36,7 +36,10 @@ FITTED_ON, DIMENSIONS = 2_000, 128
 #: Tasks that share the fitting.
 FITTING_TASKS = 6
 #: Least cosine of a candidate, common share of an item's words in order, and share of its answer.
-LEAST_COSINE, LEAST_COMMON, LEAST_ANSWER = 0.3, 0.7, 0.6
+LEAST_COSINE, LEAST_COMMON, LEAST_ANSWER = 0.5, 0.7, 0.6
+#: Least share of a passage's weight that lies on words of the benchmark. Half a passage of
+#: benchmark words has more, ordinary text hardly ever.
+LEAST_KNOWN = 0.45
 ANSWER_WORDS = 5
 
 PLAIN = bytes.maketrans(
@@ -88,11 +91,11 @@ class Items:
         return begin, np.minimum(begin + 2 * STEP, starts[1:][owner])
 
     def telling(self, numbers: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Passages whose benchmark words carry enough weight for the least cosine."""
+        """Passages of which benchmark words carry enough of the weight."""
         squares = self.weights[numbers].astype(np.float64) ** 2
         known = np.concatenate([[0.0], np.cumsum(squares * (numbers < len(self.vocabulary)))])
         total = np.concatenate([[0.0], np.cumsum(squares)])
-        return np.flatnonzero(known[end] - known[begin] >= LEAST_COSINE**2 * (total[end] - total[begin]) + 1e-9)
+        return np.flatnonzero(known[end] - known[begin] >= LEAST_KNOWN * (total[end] - total[begin]) + 1e-9)
 
     def projected(self, numbers: np.ndarray, begin: np.ndarray, end: np.ndarray, axes: np.ndarray) -> np.ndarray:
         """TF-IDF vectors of passages on the given axes."""
