@@ -22,9 +22,10 @@ from loanrisk.sources.tables import read_table
 #: Shorter lines are compared exactly: one word of so few is a different statement.
 WORDS_FOR_EDITS = 8
 LINE = ["one", "two"]
+HALVES = ["start", "end", "start_of_shorter", "end_of_shorter"]
 
 
-def halves(line: Column, words: Column) -> Column:
+def halves(line: Column, words: Column) -> list[Column]:
     """Hashes of the halves that a line shares with a line one edit away: each is cut where
     the shorter of the two lines has its middle, so a line has them for two lengths."""
     keys = []
@@ -32,7 +33,7 @@ def halves(line: Column, words: Column) -> Column:
         middle = F.floor(shorter / 2).cast("int")
         start, end = (F.call_function("substring_index", line, F.lit(" "), n) for n in (middle, middle - shorter))
         keys += [F.xxhash64(shorter, F.lit("start"), start), F.xxhash64(shorter, F.lit("end"), end)]
-    return F.array(*keys)
+    return keys
 
 
 def variants(line: Column) -> Column:
@@ -99,8 +100,7 @@ def one_edit_apart(a: Column, b: Column) -> Column:
 
 def near_earlier(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     """The distinct lines (`one`, `two`) that are one word away from an earlier line."""
-    long = distinct.where(F.col("halves").isNotNull())
-    keyed = long.select("first", F.explode("halves").alias("half"))
+    keyed = distinct.where(F.col(HALVES[0]).isNotNull()).select("first", F.explode(F.array_distinct(F.array(*HALVES))).alias("half"))
     shared = keyed.groupBy("half").agg((F.min("first") != F.max("first")).alias("shared")).where("shared")
     wanted = keyed.join(shared.select("half"), "half", "left_semi").select("first").distinct()
     places = wanted.groupBy("first.id").agg(F.collect_list("first.place").alias("places"))
@@ -138,14 +138,15 @@ def drop_repeated_lines(df: DataFrame, id_column: str = "doc_id") -> DataFrame:
     texts = df.select(F.col(id_column).alias("id"), "text").where("text IS NOT NULL")
     lines = texts.select("id", F.posexplode(F.split("text", "\n")).alias("place", "line")).where(F.trim("line") != "")
     words = F.length("line") - F.length(F.replace("line", F.lit(" "))) + 1
+    shared = [F.when(words >= WORDS_FOR_EDITS, h).alias(c) for c, h in zip(HALVES, halves(F.col("line"), words))]
     hashed = lines.select(
         F.struct("id", "place").alias("at"),
         F.xxhash64("line").alias("one"),
         F.xxhash64(F.lit(1), "line").alias("two"),
-        F.when(words >= WORDS_FOR_EDITS, halves(F.col("line"), words)).alias("halves"),
+        *shared,
     )
     distinct = hashed.groupBy(*LINE).agg(
-        F.min("at").alias("first"), F.min("halves").alias("halves"), F.count(F.lit(1)).alias("n")
+        F.min("at").alias("first"), *[F.min(c).alias(c) for c in HALVES], F.count(F.lit(1)).alias("n")
     )
     distinct = staged(distinct, "distinct-lines")
     near = near_earlier(texts, distinct).withColumn("near", F.lit(True))
