@@ -27,8 +27,8 @@ FEATURE_DIVISORS = {
 # Divisor of the per-loan foreclosure cost total.
 COST_DIVISOR = 272610.0
 
-MONTH_YEAR = r"^(0[1-9]|1[0-2])/[0-9]{4}$"
-MONTH_DAY_YEAR = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+MONTH_YEAR = r"^(0[1-9]|1[0-2])/[0-9]{4}\z"
+MONTH_DAY_YEAR = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 
 
 def col_of(c: str | Column) -> Column:
@@ -80,13 +80,13 @@ def month_start_in_zone(month: str | Column, zone: str) -> Column:
 def digits_status(status: str | Column) -> Column:
     """Delinquency status read as a whole number when it is digits only, else NULL."""
     status = col_of(status)
-    return F.when(status.rlike(r"^[0-9]+$"), status.try_cast("int"))
+    return F.when(status.rlike(r"^[0-9]+\z"), status.try_cast("int"))
 
 
 def is_delinquent(status: str | Column) -> Column:
     """True when the status is digits only and not zero as a number."""
     status = col_of(status)
-    return F.coalesce(status.rlike(r"^[0-9]+$") & status.rlike(r"[1-9]"), F.lit(False))
+    return F.coalesce(status.rlike(r"^[0-9]+\z") & status.rlike(r"[1-9]"), F.lit(False))
 
 
 def string_position(needle: str | Column, text: str | Column) -> Column:

@@ -39,9 +39,12 @@ def fit_rows(df: DataFrame, features=REGRESSION_FEATURES) -> DataFrame:
 
 def fit_logistic(df: DataFrame, features=REGRESSION_FEATURES, max_iter: int = 10, reg_param: float = 0.3):
     """Fit the pipeline; the rows are cached for the optimiser's passes and released after."""
+    stages = logistic_pipeline(features, max_iter, reg_param).getStages()
+    if "loc_state" in features:  # states are counted over all rows, those the fit leaves out included
+        stages[0] = stages[0].fit(df)
     rows = fit_rows(df, features).withColumn("label", F.col("label").cast("double")).persist()
     try:
-        model = logistic_pipeline(features, max_iter, reg_param).fit(rows)
+        model = Pipeline(stages=stages).fit(rows)
     finally:
         rows.unpersist()
     return model

@@ -45,17 +45,4 @@ def reporting_year(period: str = "monthly_reporting_period"):
     """Partition value of a servicing row: the year of its 'MM/DD/YYYY' period
     (NULL for other text)."""
     col = F.col(period)
-    return F.when(col.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.substring(col, 7, 4))
-
-
-def upsert_partitions(
-    current: DataFrame, delivered: DataFrame, key: list[str], partition: str, values: list
-) -> DataFrame:
-    """The merged rows of the partitions listed in `values` only: their existing
-    rows minus the delivered keys, plus the winning delivered rows. `delivered`
-    must carry the partition column; partitions not listed are untouched, so
-    only they need to be rewritten."""
-    listed = F.col(partition).isin([v for v in values if v is not None])
-    if None in values:
-        listed = listed | F.col(partition).isNull()
-    return upsert(current.where(listed), delivered, key)
+    return F.when(col.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"), F.substring(col, 7, 4))

@@ -146,10 +146,10 @@ class AdamSettings:
 
 
 def initial_network(sizes: list[int], seed: int, positive_rate: float | None, features) -> Network:
-    """Normal(0, 0.05) weights and zero biases; the output bias starts at the
-    log-odds of the positive rate, so rare positives do not start at p = 0.5."""
+    """Normal weights whose deviation follows the number of inputs, so that signals keep
+    their size from layer to layer, and zero biases; the output bias starts at the log-odds of the positive rate, so rare positives do not start at p = 0.5."""
     rng = np.random.default_rng(seed)
-    ws = [rng.normal(0.0, 0.05, size=(sizes[i + 1], sizes[i])) for i in range(len(sizes) - 1)]
+    ws = [rng.normal(0.0, math.sqrt(2.0 / sizes[i]), size=(sizes[i + 1], sizes[i])) for i in range(len(sizes) - 1)]
     bs = [np.zeros(sizes[i + 1]) for i in range(len(sizes) - 1)]
     if positive_rate is not None and 0.0 < positive_rate < 1.0:
         bs[-1][:] = math.log(positive_rate / (1.0 - positive_rate))
@@ -243,7 +243,7 @@ def fit_network(
     batch_size: int = 32,
     seed: int = 0,
     adam: AdamSettings | None = None,
-    rows_per_partition: int = 4096,
+    rows_per_partition: int = 32768,
     key: str = "loan_identifier",
     allow_outcomes: bool = False,
 ) -> TrainingResult:
@@ -260,7 +260,7 @@ def fit_network(
     n = int(stats["n"])
     if n == 0:
         raise ValueError("no complete rows to train on")
-    parts = max(1, min(df.sparkSession.sparkContext.defaultParallelism * 4, math.ceil(n / rows_per_partition)))
+    parts = math.ceil(n / rows_per_partition)
     train = rows.repartition(parts, key).sortWithinPartitions(key).persist()
     try:
         net = initial_network([len(features), *hidden, 1], seed, stats["rate"], features)

@@ -16,15 +16,7 @@ from loanrisk.plans.preparation import LABELLED_LOANS_SQL
 from loanrisk.schemas import ACQUISITION_COLUMNS, PERFORMANCE_COLUMNS
 from loanrisk.session import shared_path
 from loanrisk.sources import delivery, tables
-from loanrisk.sources.sinks import (
-    DEFAULT_DATABASE,
-    create_partitioned_table,
-    overwrite_partitions,
-    qualified,
-    replace_table,
-    table_source,
-    write_parquet,
-)
+from loanrisk.sources.sinks import DEFAULT_DATABASE, replace_table
 
 # Partition column of the merged servicing table.
 PERIOD_PARTITION = "reporting_year"
@@ -134,39 +126,21 @@ def merge_acquisition_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_performance_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the valid servicing lines by loan and period into table loan_perf.
+    """Upsert the valid servicing lines by loan and period and write table loan_perf.
 
-    The table is partitioned by reporting year. The first merge against the
-    input folder's snapshot writes the whole merged table (it is recreated if
-    it came from another snapshot); later merges rewrite only the years the
-    delivery touches, with a dynamic partition overwrite, instead of the
-    whole history.
+    The merge always starts from the history in `data_dir`, so repeating it changes nothing.
+    The table is partitioned by reporting year, and its rows are gathered by year first so
+    that tasks do not each write a file for every year.
     """
-    source = tables.table_path(data_dir, "loan_perf")
     parsed = _parse_and_quarantine(tables.performance_delivery(spark, data_dir), PERFORMANCE_COLUMNS, "performance_delivery")
     try:
-        _apply_performance_rows(spark, data_dir, parsed, source)
+        rows = delivery.valid_rows(parsed, PERFORMANCE_COLUMNS)
+        merged = merge.upsert(tables.performance(spark, data_dir), rows, merge.PERFORMANCE_KEY)
+        merged = merged.withColumn(PERIOD_PARTITION, merge.reporting_year()).hint("rebalance", PERIOD_PARTITION)
+        table = replace_table(merged, "loan_perf", partition_by=[PERIOD_PARTITION])
     finally:
         parsed.unpersist()
-    return spark.table(qualified("loan_perf")).select(*[c for c, _ in PERFORMANCE_COLUMNS])
-
-
-def _apply_performance_rows(spark: SparkSession, data_dir: str, parsed: DataFrame, source: str) -> None:
-    rows = delivery.valid_rows(parsed, PERFORMANCE_COLUMNS).withColumn(PERIOD_PARTITION, merge.reporting_year())
-    if table_source(spark, "loan_perf") != source:
-        # First delivery against this snapshot: write the merged table in one pass.
-        snapshot = tables.performance(spark, data_dir).withColumn(PERIOD_PARTITION, merge.reporting_year())
-        create_partitioned_table(
-            merge.upsert(snapshot, rows, merge.PERFORMANCE_KEY), "loan_perf", [PERIOD_PARTITION], source
-        )
-    else:
-        # The touched years are calendar years, a handful per delivery.
-        years = [r[0] for r in rows.select(PERIOD_PARTITION).distinct().collect()]
-        current = spark.table(qualified("loan_perf"))
-        updated = merge.upsert_partitions(current, rows, merge.PERFORMANCE_KEY, PERIOD_PARTITION, years)
-        # Stage the new partitions first: a table cannot be read and overwritten in one job.
-        staged = write_parquet(updated, shared_path(spark, "staging", "loan_perf"))
-        overwrite_partitions(staged, "loan_perf")
+    return table.select(*[c for c, _ in PERFORMANCE_COLUMNS])
 
 
 def labelled_from_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,11 @@
 
 Net loss of defaulted loans by origination vintage:
 
-A loan's net loss is the sum of its foreclosure, preservation, recovery,
-holding and tax costs minus its sale, credit-enhancement, repurchase and
-other proceeds, over its whole servicing history (missing amounts count as
-zero). A loan has defaulted when it reports a foreclosure date or its
-foreclosure costs total more than zero. Severity is the net loss over the
-original balance of the defaulted loans.
+A loan has defaulted when it was disposed of at a loss event. Its net loss is its last unpaid
+balance plus its foreclosure, preservation, recovery, holding and tax costs minus its sale,
+credit-enhancement, repurchase and other proceeds, over its whole servicing history (missing
+amounts count as zero). Severity is the net loss over the original balance of the defaulted
+loans whose original balance is known. Each loan counts in one state.
 """
 
 from __future__ import annotations
@@ -41,9 +40,10 @@ LOSS_SEVERITY_BY_VINTAGE_SQL = f"""
 WITH per_loan AS (
   SELECT loan_identifier,
     SUM({" + ".join(f"COALESCE({c}, 0)" for c in COST_COLUMNS)})
-      - SUM({" + ".join(f"COALESCE({c}, 0)" for c in PROCEEDS_COLUMNS)}) AS net_loss,
-    SUM(COALESCE(foreclosure_costs, 0)) > 0
-      OR BOOL_OR(foreclosure_date IS NOT NULL AND trim(foreclosure_date) <> '') AS defaulted
+      - SUM({" + ".join(f"COALESCE({c}, 0)" for c in PROCEEDS_COLUMNS)})
+      + COALESCE(MAX(struct_pack(m := substr(monthly_reporting_period, 7, 4) || substr(monthly_reporting_period, 1, 2),
+          b := current_actual_upb)) FILTER (current_actual_upb > 0).b, 0) AS net_loss,
+    COALESCE(BOOL_OR(zero_balance_code IN ('02', '03', '09', '15')), FALSE) AS defaulted
   FROM loan_perf WHERE loan_identifier IS NOT NULL GROUP BY loan_identifier),
 loans AS (
   SELECT loan_identifier, MIN({DUCK_MONTH_YEAR.format(c="origination_date")}) AS month,
@@ -53,7 +53,7 @@ SELECT year(l.month)::INTEGER AS year, COUNT(*)::BIGINT AS loans,
   COUNT(*) FILTER (WHERE p.defaulted)::BIGINT AS defaulted,
   (COUNT(*) FILTER (WHERE p.defaulted))::DOUBLE / COUNT(*) AS default_rate,
   SUM(CASE WHEN p.defaulted THEN p.net_loss END)::DOUBLE AS net_loss,
-  SUM(CASE WHEN p.defaulted THEN p.net_loss END)::DOUBLE
+  SUM(CASE WHEN p.defaulted AND l.original_upb IS NOT NULL THEN p.net_loss END)::DOUBLE
     / SUM(CASE WHEN p.defaulted THEN l.original_upb END)::DOUBLE AS severity
 FROM loans l JOIN per_loan p ON l.loan_identifier = p.loan_identifier
 GROUP BY 1
@@ -66,7 +66,11 @@ LOSS_SEVERITY_BY_STATE_SQL = LOSS_SEVERITY_BY_VINTAGE_SQL.replace(
 
 
 def per_loan_losses(perf: DataFrame) -> DataFrame:
-    """Net loss and default flag per serviced loan (one aggregation over the history)."""
+    """Net loss and default flag per serviced loan (one aggregation over the history).
+
+    A loan defaulted when it was disposed of at a loss event (third-party or short sale, deed
+    in lieu, note sale). Its loss is the last unpaid balance and all costs less all proceeds.
+    """
     zero = F.lit(0).cast("decimal(27,12)")
 
     def total(columns):
@@ -76,21 +80,22 @@ def per_loan_losses(perf: DataFrame) -> DataFrame:
             expr = term if expr is None else expr + term
         return expr
 
-    fcl_date = F.col("foreclosure_date")
+    balance = F.col("current_actual_upb")
+    month = F.concat(F.substring("monthly_reporting_period", 7, 4), F.substring("monthly_reporting_period", 1, 2))
     summed = (
         perf.where(F.col("loan_identifier").isNotNull())
         .groupBy("loan_identifier")
         .agg(
             F.sum(total(COST_COLUMNS)).alias("costs"),
             F.sum(total(PROCEEDS_COLUMNS)).alias("proceeds"),
-            F.sum(F.coalesce(F.col("foreclosure_costs"), zero)).alias("fcl_total"),
-            F.bool_or(fcl_date.isNotNull() & (F.trim(fcl_date) != F.lit(""))).alias("has_fcl_date"),
+            F.max(F.when(balance > 0, F.struct(month.alias("month"), balance.alias("balance")))).alias("last"),
+            F.bool_or(F.col("zero_balance_code").isin("02", "03", "09", "15")).alias("disposed"),
         )
     )
     return summed.select(
         "loan_identifier",
-        (F.col("costs") - F.col("proceeds")).alias("net_loss"),
-        ((F.col("fcl_total") > 0) | F.col("has_fcl_date")).alias("defaulted"),
+        (F.col("costs") - F.col("proceeds") + F.coalesce("last.balance", zero)).alias("net_loss"),
+        F.coalesce("disposed", F.lit(False)).alias("defaulted"),
     )
 
 
@@ -98,12 +103,13 @@ def _loss_report(loans: DataFrame, perf: DataFrame, group) -> DataFrame:
     joined = loans.join(per_loan_losses(perf), "loan_identifier", "inner")
     defaulted = F.col("defaulted")
     loss = F.sum(F.when(defaulted, F.col("net_loss"))).cast("double")
+    known = F.sum(F.when(defaulted & F.col("original_upb").isNotNull(), F.col("net_loss"))).cast("double")
     return joined.groupBy(group).agg(
         count_rows().alias("loans"),
         F.count_if(defaulted).alias("defaulted"),
         (F.count_if(defaulted) / count_rows()).alias("default_rate"),
         loss.alias("net_loss"),
-        F.try_divide(loss, F.sum(F.when(defaulted, F.col("original_upb"))).cast("double")).alias("severity"),
+        F.try_divide(known, F.sum(F.when(defaulted, F.col("original_upb"))).cast("double")).alias("severity"),
     )
 
 
@@ -156,7 +162,7 @@ GROUP BY 1
 
 SERIOUS_DELINQUENCY_BY_STATE_SQL = f"""
 WITH latest AS ({LATEST_PERFORMANCE_SQL}),
-loans AS (SELECT DISTINCT loan_identifier, property_state FROM loan_acquisition)
+loans AS (SELECT loan_identifier, MIN(property_state) AS property_state FROM loan_acquisition GROUP BY loan_identifier)
 SELECT l.property_state, COUNT(*)::BIGINT AS loans,
   COUNT(*) FILTER (WHERE regexp_full_match(t.current_loan_delinquency_status, '[0-9]+')
                    AND TRY_CAST(t.current_loan_delinquency_status AS INTEGER) >= 3)::BIGINT AS seriously_delinquent,
@@ -197,7 +203,7 @@ def serious_delinquency_by_state(spark: SparkSession, data_dir: str) -> DataFram
     status is three or more months delinquent, with their share."""
     acq = tables.acquisition(spark, data_dir)
     latest = history.latest_performance(tables.performance(spark, data_dir))
-    loans = acq.select("loan_identifier", "property_state").distinct()
+    loans = acq.groupBy("loan_identifier").agg(F.min("property_state").alias("property_state"))
     joined = loans.join(latest.select("loan_identifier", "current_loan_delinquency_status"), "loan_identifier")
     serious = digits_status("current_loan_delinquency_status") >= SERIOUS_DELINQUENCY_MONTHS
     return joined.groupBy("property_state").agg(

@@ -120,7 +120,7 @@ def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def network_parts(spark: SparkSession, data_dir: str, features=feat.NETWORK_FEATURES):
     """(fit, holdout) parts of the train rows with every input present."""
     rows = feat.complete_rows(train_rows(spark, data_dir), list(features))
-    return feat.holdout_split(rows, "loan_identifier", HOLDOUT_FRACTION, HOLDOUT_SEED)
+    return feat.exact_holdout_split(rows, "loan_identifier", HOLDOUT_FRACTION, HOLDOUT_SEED)
 
 
 def save_network(spark: SparkSession, net: nn.Network, name: str) -> DataFrame:

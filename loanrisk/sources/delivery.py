@@ -21,11 +21,11 @@ QUARANTINE_COLUMNS = ["line_id", "source_file", "line_number", "line", "reason"]
 
 def _field_pattern(dtype: str) -> str | None:
     if dtype == "int":
-        return r"^-?[0-9]+$"
+        return r"^-?[0-9]+\z"
     if dtype.startswith("decimal("):
         precision, scale = (int(x) for x in dtype[len("decimal(") : -1].split(","))
         whole = precision - scale
-        return rf"^-?([0-9]{{1,{whole}}}(\.[0-9]{{0,{scale}}})?|\.[0-9]{{1,{scale}}})$"
+        return rf"^-?([0-9]{{1,{whole}}}(\.[0-9]{{0,{scale}}})?|\.[0-9]{{1,{scale}}})\z"
     return None
 
 

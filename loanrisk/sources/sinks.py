@@ -1,14 +1,19 @@
 """Writers for derived tables.
 
-Every derived table is written as Parquet through the catalog and replaces any
-earlier table of the same name, so each job can be run again safely. The table
-is read back from storage, which also cuts the lineage of long plans.
+Every write goes to a folder of its own, and the catalog entry is pointed at it once it is
+complete. A job can so be run again from any session on the same warehouse, a failed job
+leaves the earlier table as it was, and a job may read the table that it replaces. Folders
+of earlier versions stay until the warehouse is cleaned.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from loanrisk.session import warehouse_dir
+
 DEFAULT_DATABASE = "loanrisk"
 
 
@@ -30,11 +35,14 @@ def replace_table(
     """Materialise `df` as Parquet table `database.name`, replacing an earlier one."""
     spark = df.sparkSession
     ensure_database(spark, database)
-    writer = df.write.mode("overwrite").format("parquet")
+    folder = f"{warehouse_dir(spark)}/{database}.versions/{name}-{uuid.uuid4().hex}"
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(folder)
+    spark.sql(f"DROP TABLE IF EXISTS {qualified(name, database)}")
+    escaped = folder.replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {qualified(name, database)} USING parquet LOCATION '{escaped}'")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(qualified(name, database))
-    spark.catalog.refreshTable(qualified(name, database))
+        spark.catalog.recoverPartitions(qualified(name, database))
     return spark.table(qualified(name, database))
 
 
@@ -42,41 +50,3 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """Write `df` as Parquet at `path`, replacing what is there, and read it back."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def table_source(spark: SparkSession, name: str, database: str = DEFAULT_DATABASE) -> str | None:
-    """The `loanrisk.source` property of a table, or None if the table or the
-    property does not exist."""
-    if not spark.catalog.tableExists(f"{database}.{name}"):
-        return None
-    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {qualified(name, database)}").collect()}
-    return props.get("loanrisk.source")
-
-
-def create_partitioned_table(
-    df: DataFrame, name: str, partition_by: list[str], source: str, database: str = DEFAULT_DATABASE
-) -> None:
-    """Write `df` as a partitioned Parquet table and tag it with its source."""
-    spark = df.sparkSession
-    ensure_database(spark, database)
-    df.write.mode("overwrite").format("parquet").partitionBy(*partition_by).saveAsTable(qualified(name, database))
-    escaped = source.replace("'", "\\'")
-    spark.sql(f"ALTER TABLE {qualified(name, database)} SET TBLPROPERTIES ('loanrisk.source' = '{escaped}')")
-
-
-def overwrite_partitions(df: DataFrame, name: str, database: str = DEFAULT_DATABASE) -> None:
-    """Replace only the partitions present in `df` (dynamic partition overwrite);
-    columns are matched to the table by position."""
-    spark = df.sparkSession
-    columns = spark.table(qualified(name, database)).columns
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, "dynamic")
-    try:
-        df.select(*columns).write.mode("overwrite").insertInto(qualified(name, database))
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
-    spark.catalog.refreshTable(qualified(name, database))

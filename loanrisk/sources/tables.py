@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -21,8 +22,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_parquet(spark: SparkSession, uri: str, binary_as_string: bool = True) -> DataFrame:
-    """Read Parquet by URI; unannotated binary columns are read as text."""
-    return spark.read.option("binaryAsString", str(binary_as_string).lower()).parquet(uri)
+    """Read Parquet by URI; text that another engine stored as plain bytes is read as text."""
+    df = spark.read.parquet(uri)
+    if not binary_as_string:
+        return df
+    return df.select(*[F.col(c).cast("string").alias(c) if kind == "binary" else c for c, kind in df.dtypes])
 
 
 def acquisition(spark: SparkSession, data_dir: str) -> DataFrame:

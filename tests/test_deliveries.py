@@ -8,7 +8,7 @@ import pytest
 from conftest import assert_matches_sql, data_root
 
 from loanrisk.plans import deliveries as dl
-from loanrisk.schemas import ACQUISITION_COLUMNS
+from loanrisk.schemas import ACQUISITION_COLUMNS, PERFORMANCE_COLUMNS
 from loanrisk.sources import delivery
 
 CASES = [
@@ -73,29 +73,42 @@ def test_external_text_table_round_trip(spark, scratch_dir):
     assert len(direct) == 2 and direct[0]._corrupt is None
 
 
-def test_merge_rewrites_only_touched_years(spark, small_dir):
-    from loanrisk.operators import merge
+def test_merge_repeats_and_follows_its_input(spark, small_dir, scratch_dir):
+    """Lines without a period are added once however often the delivery is merged, and a
+    changed history at the same path is read anew."""
     from loanrisk.sources import tables
-    from loanrisk.sources.sinks import qualified
-
-    dl.merge_performance_delivery(spark, small_dir)
-    location = [
-        r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {qualified('loan_perf')}").collect() if r.col_name == "Location"
-    ][0].replace("file:", "")
-
-    def files():
-        return {
-            (d, f) for d in os.listdir(location) if d.startswith("reporting_year=") for f in os.listdir(os.path.join(location, d))
-        }
-
-    before = files()
-    dl.merge_performance_delivery(spark, small_dir)
-    after = files()
-    lines = delivery.parse_lines(tables.performance_delivery(spark, small_dir), dl.PERFORMANCE_COLUMNS)
-    touched = {
-        r[0]
-        for r in delivery.valid_rows(lines, dl.PERFORMANCE_COLUMNS).select(merge.reporting_year()).distinct().collect()
-    }
-    untouched_dirs = {d for d, _ in before if d.split("=", 1)[1] not in {str(t) for t in touched}}
-    assert untouched_dirs
-    assert {x for x in before if x[0] in untouched_dirs} == {x for x in after if x[0] in untouched_dirs}
+
+    line = "|".join(["000000000001", "", *[""] * (len(PERFORMANCE_COLUMNS) - 2)])
+    schema = "line_id long, source_file string, line_number int, line string"
+    spark.createDataFrame([(1, "a", 1, line)], schema).write.parquet(f"{scratch_dir}/performance_delivery.parquet")
+    history = tables.performance(spark, small_dir)
+    for rows in (200, 100):
+        history.limit(rows).write.mode("overwrite").parquet(f"{scratch_dir}/loan_perf.parquet")
+        assert [dl.merge_performance_delivery(spark, scratch_dir).count() for _ in range(2)] == [rows + 1] * 2
+
+
+def test_tables_are_replaced_from_any_session_and_survive_failures(spark):
+    from pyspark.errors import PySparkException
+
+    from loanrisk.sources.sinks import replace_table
+
+    first = replace_table(spark.range(3), "replaced")
+    second = replace_table(spark.newSession().range(5), "replaced")
+    assert (first.count(), second.count()) == (3, 5)
+    again = replace_table(second.where("id > 1"), "replaced")
+    with pytest.raises(PySparkException):
+        replace_table(spark.range(4).selectExpr("assert_true(id < 3) AS x"), "replaced")
+    assert again.count() == spark.table("loanrisk.replaced").count() == 3
+
+
+@pytest.mark.parametrize("field", ["12\r", "12\n", " 12"])
+def test_numbers_are_not_trimmed(spark, field):
+    lines = spark.createDataFrame([(1, "a", 1, f"x|{field}")], "line_id long, source_file string, line_number int, line string")
+    assert delivery.parse_lines(lines, [("name", "string"), ("term", "int")]).first().reason is not None
+
+
+def test_binary_text_is_read_as_text(spark, scratch_dir):
+    from loanrisk.sources.tables import read_parquet
+
+    spark.sql("SELECT CAST('é' AS BINARY) AS a, 1 AS b").write.parquet(f"{scratch_dir}/t")
+    assert [tuple(r) for r in read_parquet(spark, f"{scratch_dir}/t").collect()] == [("é", 1)]
