@@ -33,7 +33,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 #: Words of a text, as the vocabulary's split rule defines them; white space is dropped.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 #: Words, and pieces of text between white space, whose ids a worker keeps; a full table is emptied.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
+DOCUMENTS_TOGETHER = 200
 NO_PAIR = 1 << 62
 #: Children of a tree node; one node covers most words.
 FAN = 16
@@ -113,26 +114,24 @@ class WordEncoder:
         self.marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.tokens = {i: t for t, i in [*vocab.items(), *self.special.items()]}
         self.known: dict[str, bytes] = {}
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.words: dict[str, bytes] = {}
 
     def _piece(self, piece: str) -> bytes:
         """Ids of a text without white space."""
         # Letters are lower-cased one by one, so a final sigma keeps its usual form.
         plain = unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()
-        ids: list[int] = []
-        for word in WORDS.findall(plain):
-            ids += self.words.get(word) or self._word(word)
+        packed = [self.words.get(word) or self._word(word) for word in WORDS.findall(plain)]
         if len(self.known) >= CACHED_WORDS:
             self.known.clear()
-        packed = self.known[piece] = struct.pack(f"<{len(ids)}I", *ids)
-        return packed
+        ids = self.known[piece] = packed[0] if len(packed) == 1 else b"".join(packed)
+        return ids
 
-    def _word(self, word: str) -> tuple[int, ...]:
+    def _word(self, word: str) -> bytes:
         data = word.encode()
         ids = merge_symbols([self.inner[b] for b in data[:-1]] + [self.final[data[-1]]], self.merges)
         if len(self.words) >= CACHED_WORDS:
             self.words.clear()
-        found = self.words[word] = tuple(ids)
+        found = self.words[word] = struct.pack(f"<{len(ids)}I", *ids)
         return found
 
     def encode(self, text: str | None) -> bytes:
@@ -162,6 +161,13 @@ def _encoder(path: str) -> WordEncoder:
     return held[path]
 
 
+def in_parts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """The batches in parts of few documents, since their tokens take several times the space."""
+    for batch in batches:
+        for at in range(0, len(batch), DOCUMENTS_TOGETHER):
+            yield batch.iloc[at : at + DOCUMENTS_TOGETHER]
+
+
 def _with_vocabulary(spark: SparkSession, vocabulary: str) -> str:
     """Send the vocabulary file to every executor; returns the name it has there."""
     spark.sparkContext.addFile(vocabulary)
@@ -179,7 +185,7 @@ def encode_texts(df: DataFrame, vocabulary: str, text: str = "text", ids: str =
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = _encoder(SparkFiles.get(name))
-        for texts in batches:
+        for texts in in_parts(batches):
             yield pd.Series([encoder.encode(t) for t in texts], dtype=object)
 
     return df.withColumn(ids, encode(F.col(text)))
@@ -192,12 +198,26 @@ def decode_texts(df: DataFrame, vocabulary: str, ids: str = "token_ids", text: s
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = _encoder(SparkFiles.get(name))
-        for packed in batches:
+        for packed in in_parts(batches):
             yield pd.Series([encoder.decode(p or b"") for p in packed], dtype=object)
 
     return df.withColumn(text, decode(F.col(ids)))
 
 
+def encode_and_decode(df: DataFrame, vocabulary: str) -> DataFrame:
+    """Add `token_ids` and `decoded` as `encode_texts` and `decode_texts` do, in one worker."""
+    name = _with_vocabulary(df.sparkSession, vocabulary)
+
+    @F.pandas_udf("token_ids binary, decoded string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = _encoder(SparkFiles.get(name))
+        for texts in in_parts(batches):
+            ids = [encoder.encode(t) for t in texts]
+            yield pd.DataFrame({"token_ids": ids, "decoded": [encoder.decode(i) for i in ids]})
+
+    return df.withColumn("_both", both(F.col("text"))).select("*", "_both.*").drop("_both")
+
+
 def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -205,7 +225,7 @@ def default_vocabulary() -> str:
 def tokenize(df: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """`doc_id`, the token count and digests of the ids and of the decoded text."""
     path = vocabulary or default_vocabulary()
-    both = decode_texts(encode_texts(df.select("doc_id", "text"), path), path)
+    both = encode_and_decode(df.select("doc_id", "text"), path)
     return both.select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
