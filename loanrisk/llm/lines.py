@@ -128,9 +128,9 @@ def drop_repeated_lines(df: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Remove from each `text` every line that occurs earlier in the corpus.
 
     Earlier means in a row with a smaller id, or further up in the same text. A line also
-    goes when an earlier line differs from it in one word, if both have at least eight
-    words or seven and eight. Blank lines stay. Every row stays, with its other columns; a text whose lines all
-    occurred before becomes empty, and NULL texts stay NULL. `n_removed` counts the lines
+    goes when an earlier line differs from it in one word and both have at least eight words.
+    Blank lines stay. Every row stays, with its other columns; a text whose lines all occurred
+    before becomes empty, and NULL texts stay NULL. `n_removed` counts the lines
     removed. Ids are taken to be unique; rows that share an id (NULL included) lose
     the lines that occur earlier in either.
     """
