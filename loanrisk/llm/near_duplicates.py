@@ -39,10 +39,11 @@ cloudpickle.register_pickle_by_value(words)
 SHINGLE = 5
 #: Least similarity in hundredths.
 SIMILARITY = 75
-#: Documents read to find out which sketch words are common. This sets only their order.
-ORDER_SAMPLE = 5_000
+#: Share of the documents that tells which sketch words are common. This sets only their
+#: order; a share, not a number, keeps groups of documents with a rarer word equally small at every size.
+ORDER_SHARE = 0.1
 #: Common words that are put last, and in how many sampled documents such a word occurs.
-COMMON_WORDS, COMMON_IN = 200_000, 3
+COMMON_WORDS, COMMON_IN = 500_000, 3
 #: Each document is first compared with this many others before it in a group, and with the group's first.
 NEIGHBOURS = 4
 #: Longs of the short sketch, which screens all pairs. A long one of four bits or more for each
@@ -101,18 +102,17 @@ def parity(shingles: np.ndarray, longs: int) -> np.ndarray:
 
 
 def common_words(texts: DataFrame) -> np.ndarray:
-    """Sketch words that occur in several documents of a sample, sorted."""
-    share = min(1.0, ORDER_SAMPLE / max(1, texts.count()))
+    """Sketch words that occur in several documents of a sample, sorted. Copies in a batch count once."""
 
     def all_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
-            sets = [s for s in (shingle_set(hashes.of(t), SHINGLE) for t in batch["text"]) if len(s)]
+            sets = [s for s in (shingle_set(hashes.of(t), SHINGLE) for t in batch["text"].unique()) if len(s)]
             if sets:
                 yield pd.DataFrame({"w": np.concatenate([sketch_words(s, band(len(s))) for s in sets]).view(np.int64)})
 
-    found = texts.sample(share, seed=7).select("text").mapInPandas(all_words, "w long").groupBy("w").count()
-    found = found.where(F.col("count") >= COMMON_IN).orderBy(F.desc("count"), "w").limit(COMMON_WORDS)
+    found = texts.sample(ORDER_SHARE, seed=7).select("text").mapInPandas(all_words, "w long").groupBy("w").count()
+    found = found.where(F.col("count") >= COMMON_IN).orderBy(F.desc("count"), "w").limit(COMMON_WORDS).select("w")
     return np.sort(found.toPandas()["w"].to_numpy(np.int64).view(np.uint64))
 
 
@@ -319,15 +319,16 @@ def near_duplicates(df: DataFrame, id_column: str = "doc_id", similarity: int =
     pairs = pairs.groupBy(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).agg(F.max("shared").alias("shared"))
     pairs = pairs.join(light.toDF("a", "x"), "a").join(light.toDF("b", "y"), "b")
     pairs = pairs.where(sketches_agree(similarity)).select("a", "b", "shared").checkpoint()
-    nearest = pairs.groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b")).checkpoint()
-    links = verified(nearest, texts, similarity).checkpoint()
-    joined = components(links)
 
     def doubtful(pairs: DataFrame) -> DataFrame:
         """Pairs that the long sketches do not rule out."""
         both = pairs.join(sketches.toDF("a", "p"), "a").join(sketches.toDF("b", "q"), "b")
         return both.where(long_sketches_agree(similarity)).select("a", "b").distinct().checkpoint()
 
+    nearest = pairs.groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b")).checkpoint()
+    links = verified(doubtful(nearest), texts, similarity).checkpoint()
+    joined = components(links)
+
     def placed(df: DataFrame, column: str, component: str) -> DataFrame:
         df = df.join(joined.toDF(column, component), column, "left")
         return df.withColumn(component, F.coalesce(component, column))
@@ -340,10 +341,12 @@ def near_duplicates(df: DataFrame, id_column: str = "doc_id", similarity: int =
 
     # In large groups not all pairs have been compared; those across components still count.
     members = placed(standing(met.where("key IS NOT NULL").select("key", "a"), "a").distinct(), "a", "ca")
-    split = members.groupBy("key").agg((F.min("ca") != F.max("ca")).alias("split")).where("split").select("key")
-    members = members.join(split, "key").join(light.toDF("a", "x"), "a").checkpoint()
-    across = members.join(members.toDF(*[{"a": "b", "ca": "cb", "x": "y"}.get(c, c) for c in members.columns]), "key")
-    across = across.where((F.col("ca") > F.col("cb")) & sketches_agree(similarity))
+    parts = members.groupBy("key", "ca").agg(F.count("a").alias("n")).groupBy("key")
+    split = parts.agg(F.count("ca").alias("parts"), F.max_by("ca", F.struct("n", "ca")).alias("main")).where("parts > 1")
+    members = members.join(split.drop("parts"), "key").join(light.toDF("a", "x"), "a").checkpoint()
+    # Members of a group's largest component are not paired with each other.
+    others = members.select("key", F.col("a").alias("b"), F.col("ca").alias("cb"), F.col("x").alias("y"))
+    across = members.where("ca != main").join(others, "key").where((F.col("ca") != F.col("cb")) & sketches_agree(similarity))
     across = across.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     across = doubtful(across.join(pairs, ["a", "b"], "left_anti"))
     if not across.isEmpty():
