@@ -27,8 +27,10 @@ FEATURE_DIVISORS = {
 # Divisor of the per-loan foreclosure cost total.
 COST_DIVISOR = 272610.0
 
-MONTH_YEAR = r"^(0[1-9]|1[0-2])/[0-9]{4}\z"
-MONTH_DAY_YEAR = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+# Years start at 0001.
+MONTH_YEAR = r"^(0[1-9]|1[0-2])/(?!0000)[0-9]{4}\z"
+MONTH_DAY_YEAR = r"^[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\z"
+MONTH_NAME = r"^[A-Za-z]{3} [0-9]{2}, (?!0000)[0-9]{4}\z"
 
 
 def col_of(c: str | Column) -> Column:
@@ -66,6 +68,18 @@ def parse_month_day_year(text: str | Column) -> Column:
     return F.when(text.rlike(MONTH_DAY_YEAR), F.try_to_date(text, "MM/dd/yyyy"))
 
 
+def parse_day_month_year(text: str | Column) -> Column:
+    """'DD/MM/YYYY' (a real calendar date) to a date; any other text gives NULL."""
+    text = col_of(text)
+    return F.when(text.rlike(MONTH_DAY_YEAR), F.try_to_date(text, "dd/MM/yyyy"))
+
+
+def parse_month_name(text: str | Column) -> Column:
+    """'Sep 25, 1984' (English month in any letter case) to a date; any other text gives NULL."""
+    text = col_of(text)
+    return F.when(text.rlike(MONTH_NAME), F.try_to_date(F.initcap(text), "MMM dd, yyyy"))
+
+
 def month_start_in_zone(month: str | Column, zone: str) -> Column:
     """Midnight of a date taken as wall-clock time in `zone`, as a UTC instant.
 

@@ -181,6 +181,14 @@ def train_network_report(spark: SparkSession, data_dir: str, seed: int = 0) -> D
     return _network_report(fit, holdout, result.network, {"fit": FIT_CUTOFF, "holdout": HOLDOUT_CUTOFF})
 
 
+def score_with_trained_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the network, load it again and score the complete test rows with it."""
+    train_network_report(spark, data_dir)
+    net = load_network(spark, "network")
+    rows = feat.complete_rows(test_rows(spark, data_dir), net.features)
+    return nn.score(rows.select("loan_identifier", "label", *net.features), net).select("loan_identifier", "label", "p")
+
+
 def train_network_with_costs(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Alternate run with the cost total as an input: 7-16-20-1, 50 epochs,
     cut-off 0.65, not saved. The cost total determines the label, so this
