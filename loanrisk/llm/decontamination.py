@@ -9,6 +9,7 @@ rarest words that it turns on.
 
 from __future__ import annotations
 
+import math
 import string
 import sys
 from collections.abc import Iterator
@@ -37,9 +38,6 @@ FITTED_ON, DIMENSIONS = 2_000, 128
 FITTING_TASKS = 6
 #: Least cosine of a candidate, common share of an item's words in order, and share of its answer.
 LEAST_COSINE, LEAST_COMMON, LEAST_ANSWER = 0.5, 0.7, 0.6
-#: Least share of a passage's weight that lies on words of the benchmark. Half a passage of
-#: benchmark words has more, ordinary text hardly ever.
-LEAST_KNOWN = 0.45
 ANSWER_WORDS = 5
 
 PLAIN = bytes.maketrans(
@@ -71,7 +69,17 @@ class Items:
     ids: list[int]
     words: list[list[int]]
     vocabulary: dict[bytes, int]
-    weights: np.ndarray  # of each word, and last of all words that no item has
+    weights: np.ndarray
+
+    def __post_init__(self) -> None:
+        """Note which items turn on a word: rows of word, item and the word's rank in the item's answer."""
+        self.answers = [sorted(set(ws), key=lambda w: (-self.weights[w], w))[:ANSWER_WORDS] for ws in self.words]
+        self.needed = np.array([math.ceil(LEAST_ANSWER * len(a)) for a in self.answers])
+        #: How far from a word of its answer an item may begin or end.
+        self.reach = np.array([len(ws) + STEP for ws in self.words])
+        turning = sorted((w, i, rank) for i, a in enumerate(self.answers) for rank, w in enumerate(a))
+        self.turning = np.array(turning, np.int64)
+        self.first = np.searchsorted(self.turning[:, 0], np.arange(len(self.vocabulary) + 2))
 
     def numbered(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Word numbers of the texts, one after the other, and where each text starts."""
@@ -90,12 +98,35 @@ class Items:
         begin = starts[:-1][owner] + place * STEP
         return begin, np.minimum(begin + 2 * STEP, starts[1:][owner])
 
-    def telling(self, numbers: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Passages of which benchmark words carry enough of the weight."""
-        squares = self.weights[numbers].astype(np.float64) ** 2
-        known = np.concatenate([[0.0], np.cumsum(squares * (numbers < len(self.vocabulary)))])
-        total = np.concatenate([[0.0], np.cumsum(squares)])
-        return np.flatnonzero(known[end] - known[begin] >= LEAST_KNOWN * (total[end] - total[begin]) + 1e-9)
+    def answered(self, numbers: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Places of words around which an item may stand, as enough of its answer is there.
+
+        An item needs several words of its answer, so one of its rarest is always among them:
+        only places of those are returned.
+        """
+        count = np.diff(self.first)[numbers]
+        place = np.repeat(np.arange(len(numbers)), count)
+        entry = np.arange(len(place)) + np.repeat(self.first[numbers] - np.cumsum(count) + count, count)
+        item, rank = self.turning[entry, 1], self.turning[entry, 2]
+        key = item * (len(numbers) + 1) + place
+        order = np.argsort(key)
+        place, item, rank, key = place[order], item[order], rank[order], key[order]
+        text = np.searchsorted(starts, place, side="right") - 1
+        begin = np.maximum(starts[text], place - self.reach[item])
+        end = np.minimum(starts[text + 1], place + self.reach[item] + 1)
+        low, high = key - place + begin, key - place + end
+        held = np.zeros(len(key), np.int64)
+        for r in range(ANSWER_WORDS):
+            own = key[rank == r]
+            held += np.searchsorted(own, high) > np.searchsorted(own, low)
+        sizes = np.array([len(a) for a in self.answers])
+        kept = (held >= self.needed[item]) & (rank <= (sizes - self.needed)[item])
+        return np.unique(place[kept])
+
+    def telling(self, numbers: np.ndarray, starts: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Passages in which an item may stand."""
+        places = self.answered(numbers, starts)
+        return np.flatnonzero(np.searchsorted(places, end) > np.searchsorted(places, begin))
 
     def projected(self, numbers: np.ndarray, begin: np.ndarray, end: np.ndarray, axes: np.ndarray) -> np.ndarray:
         """TF-IDF vectors of passages on the given axes."""
@@ -133,7 +164,7 @@ def latent_axes(sample: DataFrame, items: Items, seed: int = 0) -> np.ndarray:
     """
     size = len(items.vocabulary)
     width = min(DIMENSIONS, size)
-    weights = items.weights[:-1, None]
+    weights = items.weights[:, None]
     own = np.concatenate([np.array(w, np.int32) for w in items.words])
     ends = np.cumsum([len(w) for w in items.words])
     basis = np.linalg.qr(np.random.default_rng(seed).standard_normal((size, width)))[0]
@@ -153,7 +184,7 @@ def latent_axes(sample: DataFrame, items: Items, seed: int = 0) -> np.ndarray:
             for batch in batches:
                 numbers, starts = items.numbered(batch["text"].tolist())
                 begin, end = items.passages(starts)
-                kept = items.telling(numbers, begin, end)
+                kept = items.telling(numbers, starts, begin, end)
                 total += product(numbers, begin[kept], end[kept], axes)
             yield pd.DataFrame({"product": [total.tobytes()]})
 
@@ -171,8 +202,7 @@ def read_items(benchmark: pd.DataFrame, texts: DataFrame) -> Items | None:
         return None
     vocabulary = {w: n for n, w in enumerate(sorted({w for _, ws in told for w in ws}))}
     rows = texts.count()
-    weights = np.log((rows + 2) / (document_counts(texts, vocabulary) + 1))
-    weights = np.append(weights, np.log(rows + 2) / 2).astype(np.float32)
+    weights = np.log((rows + 2) / (document_counts(texts, vocabulary) + 1)).astype(np.float32)
     return Items([int(i) for i, _ in told], [[vocabulary[w] for w in ws] for _, ws in told], vocabulary, weights)
 
 
@@ -180,7 +210,7 @@ def leaks_in(texts: list[str | None], items: Items, axes: np.ndarray, known: np.
     """Items that each text contains, with the best common share."""
     numbers, starts = items.numbered(texts)
     begin, end = items.passages(starts)
-    kept = items.telling(numbers, begin, end)
+    kept = items.telling(numbers, starts, begin, end)
     found: list[dict[int, float]] = [{} for _ in texts]
     for at in range(0, len(kept), 4096):
         part = kept[at : at + 4096]
@@ -193,8 +223,7 @@ def leaks_in(texts: list[str | None], items: Items, axes: np.ndarray, known: np.
             around = numbers[max(starts[owner], a - len(words)) : min(starts[owner + 1], b + len(words))].tolist()
             share = common_subsequence(words, around) / len(words)
             if share >= LEAST_COMMON and share > found[owner].get(item, 0):
-                answer = sorted(set(words), key=lambda w: -items.weights[w])[:ANSWER_WORDS]
-                if len(set(answer) & set(around)) >= LEAST_ANSWER * len(answer):
+                if len(set(items.answers[item]) & set(around)) >= items.needed[item]:
                     found[owner][item] = share
     return [[{"item_id": items.ids[i], "common": s} for i, s in sorted(f.items())] for f in found]
 
