@@ -1,10 +1,9 @@
 """Documents that contain passages of a benchmark, literally or reworded.
 
-Texts are cut into overlapping passages and weighed by TF-IDF over the benchmark's words. A
-randomised singular value decomposition, its products summed by Spark tasks, gives a latent
-space in which rewordings stay close. Passages near an item there are candidates; they count
-when they share a long common subsequence of words with the item and hold its answer, the
-rarest words that it turns on.
+An item turns on its answer, the rarest of its words. Wherever enough of them stand together
+in a text, the words around are compared with the item: it counts as contained when they share
+a long common subsequence. Every place that can meet both conditions is compared, so what is
+found depends neither on the size of the table or the benchmark nor on the rest of the text.
 """
 
 from __future__ import annotations
@@ -21,33 +20,27 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanrisk.sources.staging import staged
 from loanrisk.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: Passages have two steps of words, so each run of one step lies whole in some passage.
-STEP = 16
+#: Words that a rewording may add to an item on either side of a word of its answer.
+ADDED_WORDS = 16
 #: Shorter items say too little to tell where a text comes from.
 LEAST_WORDS = 8
 #: Items searched for in one pass; a larger benchmark takes several.
 ITEMS_TOGETHER = 10_000
-#: Documents that the latent space is fitted on, about, and its dimensions.
-FITTED_ON, DIMENSIONS = 2_000, 128
-#: Tasks that share the fitting.
-FITTING_TASKS = 6
-#: Least cosine of a candidate, common share of an item's words in order, and share of its answer.
-LEAST_COSINE, LEAST_COMMON, LEAST_ANSWER = 0.5, 0.7, 0.6
+#: Texts compared with the items at once.
+TEXTS_TOGETHER = 256
+#: Least common share of an item's words in order, and least share of its answer.
+LEAST_COMMON, LEAST_ANSWER = 0.7, 0.6
 ANSWER_WORDS = 5
 
-PLAIN = bytes.maketrans(
-    (string.ascii_uppercase + string.punctuation).encode(),
-    (string.ascii_lowercase + " " * len(string.punctuation)).encode(),
-)
+PLAIN = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
 def words_of(text: str | None) -> list[bytes]:
-    return (text or "").encode().translate(PLAIN).split()
+    return (text or "").lower().encode().translate(PLAIN).split()
 
 
 def common_subsequence(item: list[int], other: list[int]) -> int:
@@ -76,7 +69,7 @@ class Items:
         self.answers = [sorted(set(ws), key=lambda w: (-self.weights[w], w))[:ANSWER_WORDS] for ws in self.words]
         self.needed = np.array([math.ceil(LEAST_ANSWER * len(a)) for a in self.answers])
         #: How far from a word of its answer an item may begin or end.
-        self.reach = np.array([len(ws) + STEP for ws in self.words])
+        self.reach = np.array([len(ws) + ADDED_WORDS for ws in self.words])
         turning = sorted((w, i, rank) for i, a in enumerate(self.answers) for rank, w in enumerate(a))
         self.turning = np.array(turning, np.int64)
         self.first = np.searchsorted(self.turning[:, 0], np.arange(len(self.vocabulary) + 2))
@@ -89,20 +82,11 @@ class Items:
             starts.append(len(found))
         return np.array(found, np.int32), np.array(starts)
 
-    def passages(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and end of each passage of each text."""
-        lengths = np.diff(starts)
-        count = np.maximum(1, -(-lengths // STEP) - 1) * (lengths > 0)
-        owner = np.repeat(np.arange(len(lengths)), count)
-        place = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
-        begin = starts[:-1][owner] + place * STEP
-        return begin, np.minimum(begin + 2 * STEP, starts[1:][owner])
-
     def answered(self, numbers: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Places of words around which an item may stand, as enough of its answer is there.
+        """Where enough of an item's answer stands together: rows of text, item, and start and end of the words around.
 
-        An item needs several words of its answer, so one of its rarest is always among them:
-        only places of those are returned.
+        An item needs several words of its answer, so one of the rarest is always among them:
+        there is a row for each place of those only.
         """
         count = np.diff(self.first)[numbers]
         place = np.repeat(np.arange(len(numbers)), count)
@@ -121,20 +105,7 @@ class Items:
             held += np.searchsorted(own, high) > np.searchsorted(own, low)
         sizes = np.array([len(a) for a in self.answers])
         kept = (held >= self.needed[item]) & (rank <= (sizes - self.needed)[item])
-        return np.unique(place[kept])
-
-    def telling(self, numbers: np.ndarray, starts: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Passages in which an item may stand."""
-        places = self.answered(numbers, starts)
-        return np.flatnonzero(np.searchsorted(places, end) > np.searchsorted(places, begin))
-
-    def projected(self, numbers: np.ndarray, begin: np.ndarray, end: np.ndarray, axes: np.ndarray) -> np.ndarray:
-        """TF-IDF vectors of passages on the given axes."""
-        out = np.zeros((len(begin), axes.shape[1]), np.float32)
-        for i, (a, b) in enumerate(zip(begin.tolist(), end.tolist())):
-            inside = numbers[a:b]
-            out[i] = axes[inside[inside < len(self.vocabulary)]].sum(axis=0)
-        return out
+        return np.stack([text, item, begin, end], axis=1)[kept]
 
 
 def document_counts(texts: DataFrame, vocabulary: dict[bytes, int]) -> np.ndarray:
@@ -155,46 +126,6 @@ def document_counts(texts: DataFrame, vocabulary: dict[bytes, int]) -> np.ndarra
     return out
 
 
-def latent_axes(sample: DataFrame, items: Items, seed: int = 0) -> np.ndarray:
-    """Main directions of weighted passages and items, scaled by the words' weights.
-
-    Randomised SVD: a random start is multiplied by the passages' matrix and its transpose
-    three times and made orthogonal in between. Each task of the sample returns the product
-    of its own rows, an array of one row for each word.
-    """
-    size = len(items.vocabulary)
-    width = min(DIMENSIONS, size)
-    weights = items.weights[:, None]
-    own = np.concatenate([np.array(w, np.int32) for w in items.words])
-    ends = np.cumsum([len(w) for w in items.words])
-    basis = np.linalg.qr(np.random.default_rng(seed).standard_normal((size, width)))[0]
-
-    def product(numbers: np.ndarray, begin: np.ndarray, end: np.ndarray, axes: np.ndarray) -> np.ndarray:
-        total = np.zeros((size + 1, width))
-        rows = items.projected(numbers, begin, end, axes)
-        for a, b, row in zip(begin.tolist(), end.tolist(), rows):
-            np.add.at(total, numbers[a:b], row)
-        return total[:-1]
-
-    for _ in range(3):
-        axes = weights * basis
-
-        def part(batches: Iterator[pd.DataFrame], axes: np.ndarray = axes) -> Iterator[pd.DataFrame]:
-            total = np.zeros((size, width))
-            for batch in batches:
-                numbers, starts = items.numbered(batch["text"].tolist())
-                begin, end = items.passages(starts)
-                kept = items.telling(numbers, starts, begin, end)
-                total += product(numbers, begin[kept], end[kept], axes)
-            yield pd.DataFrame({"product": [total.tobytes()]})
-
-        parts = sample.mapInPandas(part, "product binary").toPandas()["product"]
-        found = sum(np.frombuffer(p).reshape(size, width) for p in parts)
-        found = found + product(own, np.append(0, ends[:-1]), ends, axes)
-        basis = np.linalg.qr(weights * found)[0]
-    return (weights * basis).astype(np.float32)
-
-
 def read_items(benchmark: pd.DataFrame, texts: DataFrame) -> Items | None:
     """Number the benchmark's words and weigh them by the texts they occur in."""
     told = [(i, w) for i, w in zip(benchmark["item_id"], map(words_of, benchmark["text"])) if len(w) >= LEAST_WORDS]
@@ -206,25 +137,17 @@ def read_items(benchmark: pd.DataFrame, texts: DataFrame) -> Items | None:
     return Items([int(i) for i, _ in told], [[vocabulary[w] for w in ws] for _, ws in told], vocabulary, weights)
 
 
-def leaks_in(texts: list[str | None], items: Items, axes: np.ndarray, known: np.ndarray) -> list[list[dict]]:
+def leaks_in(texts: list[str | None], items: Items) -> list[list[dict]]:
     """Items that each text contains, with the best common share."""
     numbers, starts = items.numbered(texts)
-    begin, end = items.passages(starts)
-    kept = items.telling(numbers, starts, begin, end)
     found: list[dict[int, float]] = [{} for _ in texts]
-    for at in range(0, len(kept), 4096):
-        part = kept[at : at + 4096]
-        rows = items.projected(numbers, begin[part], end[part], axes)
-        rows /= np.linalg.norm(rows, axis=1, keepdims=True) + 1e-9
-        for row, item in np.argwhere(rows @ known.T >= LEAST_COSINE).tolist():
-            a, b = int(begin[part[row]]), int(end[part[row]])
-            owner = int(np.searchsorted(starts, a, side="right")) - 1
+    for text, item, begin, end in items.answered(numbers, starts).tolist():
+        best = found[text].get(item, 0)
+        if best < 1:
             words = items.words[item]
-            around = numbers[max(starts[owner], a - len(words)) : min(starts[owner + 1], b + len(words))].tolist()
-            share = common_subsequence(words, around) / len(words)
-            if share >= LEAST_COMMON and share > found[owner].get(item, 0):
-                if len(set(items.answers[item]) & set(around)) >= items.needed[item]:
-                    found[owner][item] = share
+            share = common_subsequence(words, numbers[begin:end].tolist()) / len(words)
+            if share >= LEAST_COMMON and share > best:
+                found[text][item] = share
     return [[{"item_id": items.ids[i], "common": s} for i, s in sorted(f.items())] for f in found]
 
 
@@ -247,13 +170,7 @@ def find_benchmark_passages(df: DataFrame, benchmark: DataFrame) -> DataFrame:
         items = read_items(own, texts)
         if items is None:
             continue
-        share = min(1.0, FITTED_ON / max(1, texts.count()))
-        sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-        axes = latent_axes(staged(sample.repartition(FITTING_TASKS), "passages"), items)
-        ends = np.cumsum([len(w) for w in items.words])
-        known = items.projected(np.concatenate([np.array(w) for w in items.words]), np.append(0, ends[:-1]), ends, axes)
-        known /= np.linalg.norm(known, axis=1, keepdims=True) + 1e-9
-        held = df.sparkSession.sparkContext.broadcast((items, axes, known))
+        held = df.sparkSession.sparkContext.broadcast(items)
         found.append(_search(held, kind)("text"))
     return df.withColumn("leaks", F.concat(*found))
 
@@ -262,7 +179,8 @@ def _search(held, kind: str):
     @F.pandas_udf(kind)
     def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series(leaks_in(texts.tolist(), *held.value), dtype=object)
+            parts = [texts.iloc[i : i + TEXTS_TOGETHER].tolist() for i in range(0, len(texts), TEXTS_TOGETHER)]
+            yield pd.Series([leaks for part in parts for leaks in leaks_in(part, held.value)], dtype=object)
 
     return search
 
