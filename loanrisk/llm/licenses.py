@@ -102,14 +102,23 @@ def recognise_licenses(df: DataFrame, sentences=SENTENCES, rules=RULES) -> DataF
     and empty texts have neither; columns of these names are replaced. Rows are independent
     of each other, so nothing is shuffled.
     """
-    known = {normal_form(s): name for name, forms in sentences.items() for s in forms}
-    names = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
+    # A known sentence may have a stop inside, as "v. 2.0" has, and then comes in several parts.
+    known = {tuple(map(normal_form, re.split(SENTENCE_END, s))): name for name, forms in sentences.items() for s in forms}
+    names = F.create_map(*[F.lit(x) for cut, name in known.items() for x in (" ".join(cut), name)])
+    known_parts, most = sorted({part for cut in known for part in cut}), max(map(len, known))
     parts = F.split(F.coalesce(F.col("text"), F.lit("")), SENTENCE_END)
     parts = F.transform(
-        parts, lambda s: F.when(~s.contains("\n") | normalised(s).isin(*known), F.array(s)).otherwise(F.split(s, "\n"))
+        parts, lambda s: F.when(~s.contains("\n") | normalised(s).isin(*known_parts), F.array(s)).otherwise(F.split(s, "\n"))
     )
-    found = F.filter(F.transform(F.flatten(parts), normalised), lambda s: s.isin(*known))
-    marked = df.withColumn("license_sentences", F.transform(found, lambda s: names[s]))
+    parts = F.transform(F.transform(F.flatten(parts), normalised), lambda s: F.when(s.isin(*known_parts), s).otherwise(""))
+
+    def named(parts: Column) -> Column:
+        """The sentence that begins with each part, the longest if there are several."""
+        wholes = lambda i: [F.array_join(F.slice(parts, i + 1, n), " ") for n in range(most, 0, -1)]
+        return F.transform(parts, lambda s, i: F.when(s != "", F.coalesce(*[F.try_element_at(names, w) for w in wholes(i)])))
+
+    found = F.flatten(F.transform(F.array(parts), named))
+    marked = df.withColumn("license_sentences", F.filter(found, lambda name: name.isNotNull()))
 
     patterns = F.array(
         *[F.struct(F.lit(license).alias("license"), F.lit(" " + " ".join(ids) + " ").alias("ids")) for license, ids in rules]
