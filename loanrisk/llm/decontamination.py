@@ -26,7 +26,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Words that a rewording may add to an item on either side of a word of its answer.
 ADDED_WORDS = 16
-#: Shorter items say too little to tell where a text comes from.
+#: Shorter items count only where they stand word for word: a reworded one says too little.
 LEAST_WORDS = 8
 #: Items searched for in one pass; a larger benchmark takes several.
 ITEMS_TOGETHER = 10_000
@@ -67,9 +67,9 @@ class Items:
     def __post_init__(self) -> None:
         """Note which items turn on a word: rows of word, item and the word's rank in the item's answer."""
         self.answers = [sorted(set(ws), key=lambda w: (-self.weights[w], w))[:ANSWER_WORDS] for ws in self.words]
-        self.needed = np.array([math.ceil(LEAST_ANSWER * len(a)) for a in self.answers])
+        self.needed = np.array([math.ceil((LEAST_ANSWER if len(ws) >= LEAST_WORDS else 1) * len(a)) for a, ws in zip(self.answers, self.words)])
         #: How far from a word of its answer an item may begin or end.
-        self.reach = np.array([len(ws) + ADDED_WORDS for ws in self.words])
+        self.reach = np.array([len(ws) + ADDED_WORDS * (len(ws) >= LEAST_WORDS) for ws in self.words])
         turning = sorted((w, i, rank) for i, a in enumerate(self.answers) for rank, w in enumerate(a))
         self.turning = np.array(turning, np.int64)
         self.first = np.searchsorted(self.turning[:, 0], np.arange(len(self.vocabulary) + 2))
@@ -128,7 +128,7 @@ def document_counts(texts: DataFrame, vocabulary: dict[bytes, int]) -> np.ndarra
 
 def read_items(benchmark: pd.DataFrame, texts: DataFrame) -> Items | None:
     """Number the benchmark's words and weigh them by the texts they occur in."""
-    told = [(i, w) for i, w in zip(benchmark["item_id"], map(words_of, benchmark["text"])) if len(w) >= LEAST_WORDS]
+    told = [(i, w) for i, w in zip(benchmark["item_id"], map(words_of, benchmark["text"])) if w]
     if not told:
         return None
     vocabulary = {w: n for n, w in enumerate(sorted({w for _, ws in told for w in ws}))}
@@ -145,7 +145,11 @@ def leaks_in(texts: list[str | None], items: Items) -> list[list[dict]]:
         best = found[text].get(item, 0)
         if best < 1:
             words = items.words[item]
-            share = common_subsequence(words, numbers[begin:end].tolist()) / len(words)
+            around, size = numbers[begin:end].tolist(), len(words)
+            if size < LEAST_WORDS:
+                share = float(any(around[i : i + size] == words for i in range(len(around) - size + 1)))
+            else:
+                share = common_subsequence(words, around) / size
             if share >= LEAST_COMMON and share > best:
                 found[text][item] = share
     return [[{"item_id": items.ids[i], "common": s} for i, s in sorted(f.items())] for f in found]
@@ -156,7 +160,7 @@ def find_benchmark_passages(df: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     `common` is the share of the item's words found in order. The whole text is searched;
     case and punctuation don't matter. NULL and empty texts have no leaks, nor has an empty
-    benchmark; items of fewer than eight words are not looked for. Repeated items
+    benchmark; items of fewer than eight words are found only word for word. Repeated items
     are reported each. A column named `leaks` is replaced. Rows need no other row, so the
     search itself shuffles nothing.
     """
