@@ -20,7 +20,7 @@ from loanrisk.sources.staging import staged
 from loanrisk.sources.tables import read_table
 
 #: Parts into which the keys of each source are cut.
-SLICES = 1 << 16
+SLICES = 1 << 12
 #: Weights of the sources, in the order of their names and over again.
 SOURCE_WEIGHTS = (5, 2, 1)
 #: Size of the mix as a share of the corpus, and how often a source may be repeated.
