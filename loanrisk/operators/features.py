@@ -75,19 +75,18 @@ def complete_rows(df: DataFrame, features: list[str]) -> DataFrame:
 def holdout_flag(key: str = "loan_identifier", fraction: float = 0.8, seed: int = 200):
     """True for the fit part: a hash of seed and key, so the choice depends only
     on them and not on partitioning, row order or any outcome."""
-    return _key_hash(key, seed) < F.lit(int(fraction * 2**32))
+    return key_share(key, seed) < F.lit(fraction)
 
 
-def _key_hash(key: str, seed: int):
-    return F.conv(F.substring(F.md5(F.concat(F.lit(f"{seed}:"), F.col(key))), 1, 8), 16, 10).cast("bigint")
+def key_share(key: str = "loan_identifier", seed: int = 200):
+    """A number from 0 to below 1 that depends only on seed and key."""
+    hashed = F.conv(F.substring(F.md5(F.concat(F.lit(f"{seed}:"), F.col(key))), 1, 8), 16, 10)
+    return hashed.cast("bigint") / F.lit(float(2**32))
 
 
-def exact_holdout_split(df: DataFrame, key: str = "loan_identifier", fraction: float = 0.8, seed: int = 200):
-    """As `holdout_split`, but cut at a quantile of the rows' own hashes, so that the
-    fit part has its share of rows however few there are."""
-    h = _key_hash(key, seed)
-    limit = df.agg(F.percentile_approx(h, fraction, 100_000)).first()[0]
-    return df.where(h <= F.lit(limit)), df.where(h > F.lit(limit))
+def fold_of(key: str = "loan_identifier", folds: int = 5, seed: int = 200):
+    """Number of the cross-validation fold; rows that share a key share a fold."""
+    return F.floor(key_share(key, seed) * folds).cast("int")
 
 
 def holdout_split(df: DataFrame, key: str = "loan_identifier", fraction: float = 0.8, seed: int = 200):

@@ -50,6 +50,27 @@ def fit_logistic(df: DataFrame, features=REGRESSION_FEATURES, max_iter: int = 10
     return model
 
 
+def fit_penalties(df: DataFrame, penalties: list[float], features=REGRESSION_FEATURES, max_iter: int = 10) -> list[PipelineModel]:
+    """One model for each penalty. They share the state index and the assembled rows, which are read once for all."""
+    indexer, assembler, regression = logistic_pipeline(features, max_iter).getStages()
+    ready = [indexer.fit(df), assembler]
+    rows = PipelineModel(ready).transform(fit_rows(df, features))
+    rows = rows.select(F.col("label").cast("double").alias("label"), "features").persist()
+    try:
+        return [PipelineModel([*ready, regression.copy({regression.regParam: p}).fit(rows)]) for p in penalties]
+    finally:
+        rows.unpersist()
+
+
+def score_together(models: list[PipelineModel], df: DataFrame, features=REGRESSION_FEATURES) -> DataFrame:
+    """Add `scores`, the probability of label 1 by each of the models of `fit_penalties`, in one pass."""
+    out = PipelineModel(models[0].stages[:-1]).transform(fit_rows(df, features))
+    for i, model in enumerate(models):
+        regression = regression_stage(model).copy().setPredictionCol("").setRawPredictionCol("").setProbabilityCol(f"_p{i}")
+        out = regression.transform(out)
+    return out.withColumn("scores", F.array(*[vector_to_array(f"_p{i}")[1] for i in range(len(models))]))
+
+
 def regression_stage(model: PipelineModel):
     return model.stages[-1]
 

@@ -4,7 +4,8 @@ For each key among the delivered rows the line with the greatest line_id
 wins (a `max_by` aggregation, combined map-side, so a loan delivered many
 times never gathers in one task). Existing rows whose key was delivered are
 replaced with a left anti join; every other existing row, repeats included,
-is kept unchanged. Merging the same delivery twice gives the same table.
+is kept unchanged. A missing key part equals only another missing one. Merging the same
+delivery again, also into the merged table, gives the same table.
 """
 
 from __future__ import annotations
@@ -26,21 +27,38 @@ def latest_delivered(delivered: DataFrame, key: list[str], order: str = "line_id
 
 
 def _matches(left: DataFrame, right: DataFrame, key: list[str]):
-    return reduce(lambda a, b: a & b, [left[k] == right[k] for k in key])
+    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in key])
 
 
 def upsert(current: DataFrame, delivered: DataFrame, key: list[str], order: str = "line_id") -> DataFrame:
-    """`current` with every delivered key replaced by its winning delivered row.
-
-    Keys compare as exact values; a NULL key part never matches an existing row.
-    """
+    """`current` with every delivered key replaced by its winning delivered row."""
     columns = current.columns
     winners = latest_delivered(delivered, key, order)
-    keys = winners.select(*key).where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key]))
+    keys = winners.select(*key)
     kept = current.join(keys, _matches(current, keys, key), "left_anti")
     return kept.select(*columns).unionByName(winners.select(*columns))
 
 
+def classify(current: DataFrame, delivered: DataFrame, key: list[str], order: str = "line_id") -> DataFrame:
+    """What merging would do with each delivered row, the other columns of `delivered` kept.
+
+    `outcome` is `superseded` if the same key comes with a greater `order`; else `added` if
+    `current` lacks the key, `unchanged` if all its rows with that key equal the delivered one,
+    and `changed` if some differ. Existing rows are reduced to the least and greatest
+    of each key before they are compared, so a key with very many rows stays small.
+    """
+    payload = [c for c in current.columns if c not in key]
+    latest = delivered.groupBy(*key).agg(F.max_by(F.struct(*payload), order).alias("_new"), F.max(order).alias(order))
+    concerned = current.join(latest, _matches(current, latest, key), "left_semi")
+    known = concerned.groupBy(*key).agg(F.min(F.struct(*payload)).alias("_least"), F.max(F.struct(*payload)).alias("_greatest"))
+    same = F.col("_new").eqNullSafe(F.col("_least")) & F.col("_new").eqNullSafe(F.col("_greatest"))
+    outcome = F.when(F.col("_least").isNull(), "added").when(same, "unchanged").otherwise("changed")
+    judged = latest.join(known, _matches(latest, known, key), "left").select(order, outcome.alias("outcome"))
+    others = [c for c in delivered.columns if c not in current.columns]
+    found = delivered.select(*others).join(judged, order, "left")
+    return found.withColumn("outcome", F.coalesce("outcome", F.lit("superseded")))
+
+
 def reporting_year(period: str = "monthly_reporting_period"):
     """Partition value of a servicing row: the year of its 'MM/DD/YYYY' period
     (NULL for other text)."""

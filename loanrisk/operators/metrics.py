@@ -78,11 +78,25 @@ def loss_and_accuracy(scored: DataFrame, by: str | None = None, label: str = "la
     return scored.groupBy(by).agg(*aggs) if by else scored.agg(*aggs)
 
 
-def _score_counts(scored: DataFrame, label: str, p: str) -> DataFrame:
+def distribution_distance(values: DataFrame, by: str, side: str, value: str = "value", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Greatest distance between the cumulative distributions of two sides, for each group.
+
+    `side` is true for the one side's rows and false for the other's; NULL values count for
+    neither. The shares of both sides at or below a number are compared at every number that
+    occurs (the two-sample Kolmogorov-Smirnov statistic). `distance` is NULL where a side has no value.
+    """
+    counts = values.where(F.col(value).isNotNull()).groupBy(by, value)
+    counts = counts.agg(F.count_if(F.col(side)).alias("one"), F.count_if(~F.col(side)).alias("other"))
+    ranked = running_totals(counts, value, ["one", "other"], [by], buckets)
+    share, rest = (F.try_divide((F.col(f"{c}_before") + F.col(c)).cast("double"), F.col(f"{c}_total")) for c in ("one", "other"))
+    return ranked.groupBy(by).agg(F.max(F.abs(share - rest)).alias("distance"))
+
+
+def _score_counts(scored: DataFrame, label: str, p: str, by: list[str]) -> DataFrame:
     """Positives and negatives per distinct score, with a descending order key."""
     return (
         scored.where(F.col(p).isNotNull())
-        .groupBy(F.col(p).alias("t"))
+        .groupBy(*by, F.col(p).alias("t"))
         .agg(
             F.count_if(F.col(label) == 1).alias("pos"),
             F.count_if(F.col(label) == 0).alias("neg"),
@@ -93,7 +107,7 @@ def _score_counts(scored: DataFrame, label: str, p: str) -> DataFrame:
 
 def roc_curve(scored: DataFrame, label: str = "label", p: str = "p", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Exact ROC: one point per distinct score t, with rates of `p >= t`, plus (0, 0)."""
-    ranked = running_totals(_score_counts(scored, label, p), "_desc", ["pos", "neg"], buckets=buckets)
+    ranked = running_totals(_score_counts(scored, label, p, []), "_desc", ["pos", "neg"], buckets=buckets)
     points = ranked.select(
         F.col("t").alias("threshold"),
         F.try_divide((F.col("neg_before") + F.col("neg")).cast("double"), F.col("neg_total")).alias("fpr"),
@@ -106,17 +120,21 @@ def roc_curve(scored: DataFrame, label: str = "label", p: str = "p", buckets: in
     return origin.unionByName(points)
 
 
-def area_under_roc(scored: DataFrame, label: str = "label", p: str = "p", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Exact trapezoidal area under the ROC curve (ties count one half)."""
-    ranked = running_totals(_score_counts(scored, label, p), "_desc", ["pos", "neg"], buckets=buckets)
+def area_under_roc(
+    scored: DataFrame, label: str = "label", p: str = "p", buckets: int = DEFAULT_BUCKETS, by: list[str] | None = None
+) -> DataFrame:
+    """Exact trapezoidal area under the ROC curve (ties count one half), overall or for each group `by` few columns."""
+    by = by or []
+    ranked = running_totals(_score_counts(scored, label, p, by), "_desc", ["pos", "neg"], by, buckets)
     # Each score's negatives rank below the positives of higher scores and
     # half of the positives of the same score.
-    area = ranked.agg(
+    area = ranked.groupBy(*by).agg(
         F.sum(F.col("neg") * (F.col("pos_before") + F.col("pos") / 2.0)).alias("a"),
         F.sum("pos").alias("positives"),
         F.sum("neg").alias("negatives"),
     )
     return area.select(
+        *by,
         F.when(
             (F.col("positives") > 0) & (F.col("negatives") > 0),
             F.col("a") / (F.col("positives").cast("double") * F.col("negatives")),

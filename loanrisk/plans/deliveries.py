@@ -10,16 +10,21 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanrisk.operators import merge, prepare
+from loanrisk.operators.common import count_rows
 from loanrisk.plans.preparation import LABELLED_LOANS_SQL
 from loanrisk.schemas import ACQUISITION_COLUMNS, PERFORMANCE_COLUMNS
 from loanrisk.session import shared_path
 from loanrisk.sources import delivery, tables
 from loanrisk.sources.sinks import DEFAULT_DATABASE, replace_table
+from loanrisk.sources.staging import staged
 
 # Partition column of the merged servicing table.
 PERIOD_PARTITION = "reporting_year"
+# What can become of a delivered line.
+OUTCOMES = ["invalid", "superseded", "added", "changed", "unchanged"]
 
 
 def _parsed_sql(table: str, columns) -> str:
@@ -47,7 +52,7 @@ WHERE {valid}
 
 def _merged_sql(parsed: str, base: str, columns, key: list[str]) -> str:
     names = ", ".join(name for name, _ in columns)
-    match = " AND ".join(f"w.{k} = b.{k}" for k in key)
+    match = " AND ".join(f"w.{k} IS NOT DISTINCT FROM b.{k}" for k in key)
     return f"""
 WITH w AS (SELECT * FROM ({parsed}) QUALIFY row_number() OVER (PARTITION BY {", ".join(key)} ORDER BY line_id DESC) = 1)
 SELECT {names} FROM {base} b WHERE NOT EXISTS (SELECT 1 FROM w WHERE {match})
@@ -64,6 +69,30 @@ MERGED_ACQUISITION_SQL = _merged_sql(
 MERGED_PERFORMANCE_SQL = _merged_sql(
     PARSED_PERFORMANCE_TEXT_SQL, "loan_perf", PERFORMANCE_COLUMNS, merge.PERFORMANCE_KEY
 )
+
+
+def _outcomes_sql(parsed: str, table: str, base: str, columns, key: list[str]) -> str:
+    names = ", ".join(name for name, _ in columns)
+    match = " AND ".join(f"w.{k} IS NOT DISTINCT FROM b.{k}" for k in key)
+    same = " AND ".join(f"w.{name} IS NOT DISTINCT FROM b.{name}" for name, _ in columns)
+    return f"""
+SELECT '{table}' AS delivery, source_file, COUNT(*)::BIGINT AS lines, COUNT(*) FILTER (WHERE c IS NULL)::BIGINT AS invalid,
+  COUNT(*) FILTER (WHERE c = 'superseded')::BIGINT AS superseded, COUNT(*) FILTER (WHERE c = 'added')::BIGINT AS added,
+  COUNT(*) FILTER (WHERE c = 'changed')::BIGINT AS changed, COUNT(*) FILTER (WHERE c = 'unchanged')::BIGINT AS unchanged
+FROM {table} LEFT JOIN (
+  SELECT line_id, CASE WHEN later THEN 'superseded' WHEN known = 0 THEN 'added' WHEN equal = known THEN 'unchanged' ELSE 'changed' END AS c
+  FROM (SELECT w.line_id, any_value(w.later) AS later, COUNT(b.here) AS known, COUNT(*) FILTER (WHERE b.here AND {same}) AS equal
+    FROM (SELECT *, line_id < max(line_id) OVER (PARTITION BY {", ".join(key)}) AS later FROM ({parsed})) w
+    LEFT JOIN (SELECT {names}, true AS here FROM {base}) b ON {match} GROUP BY w.line_id)
+) USING (line_id) GROUP BY source_file
+"""
+
+
+DELIVERY_RECONCILIATION_SQL = (
+    _outcomes_sql(PARSED_ACQUISITION_TEXT_SQL, "acquisition_delivery", "loan_acquisition", ACQUISITION_COLUMNS, merge.ACQUISITION_KEY)
+    + " UNION ALL "
+    + _outcomes_sql(PARSED_PERFORMANCE_TEXT_SQL, "performance_delivery", "loan_perf", PERFORMANCE_COLUMNS, merge.PERFORMANCE_KEY)
+)
 LABELLED_FROM_DELIVERIES_SQL = (
     f"WITH merged_acquisition AS ({MERGED_ACQUISITION_SQL}), merged_performance AS ({MERGED_PERFORMANCE_SQL}) "
     "SELECT * FROM ("
@@ -143,6 +172,29 @@ def merge_performance_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select(*[c for c, _ in PERFORMANCE_COLUMNS])
 
 
+def reconciled(lines: DataFrame, current: DataFrame, columns, key: list[str]) -> DataFrame:
+    """Lines of each source file, and how many of them a merge into `current` would reject, skip, add, change or confirm."""
+    parsed = staged(delivery.parse_lines(lines, columns), "parsed-lines")
+    valid = parsed.where(F.col("reason").isNull()).select("line_id", "source_file", *[c for c, _ in columns])
+    outcomes = merge.classify(current.select(*[c for c, _ in columns]), valid, key).select("source_file", "outcome")
+    invalid = parsed.where(F.col("reason").isNotNull()).select("source_file", F.lit("invalid").alias("outcome"))
+    counts = [F.count_if(F.col("outcome") == c).alias(c) for c in OUTCOMES]
+    return outcomes.unionByName(invalid).groupBy("source_file").agg(count_rows().alias("lines"), *counts)
+
+
+def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every line of both deliveries before anything is merged, by delivery and source file."""
+    acquisition = reconciled(
+        tables.acquisition_delivery(spark, data_dir), tables.acquisition(spark, data_dir), ACQUISITION_COLUMNS, merge.ACQUISITION_KEY
+    )
+    performance = reconciled(
+        tables.performance_delivery(spark, data_dir), tables.performance(spark, data_dir), PERFORMANCE_COLUMNS, merge.PERFORMANCE_KEY
+    )
+    parts = {"acquisition_delivery": acquisition, "performance_delivery": performance}
+    named = [part.select(F.lit(name).alias("delivery"), *part.columns) for name, part in parts.items()]
+    return named[0].unionByName(named[1])
+
+
 def labelled_from_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge both deliveries, then build and write the labelled table from them."""
     acq = merge_acquisition_delivery(spark, data_dir)

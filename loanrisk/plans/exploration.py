@@ -47,7 +47,7 @@ FROM ({LABELLED_LOANS_SQL})
 
 HOLDOUT_SPLIT_SQL = f"""
 SELECT loan_identifier, label,
-  CASE WHEN ('0x' || substr(md5('200:' || loan_identifier), 1, 8))::UBIGINT < 3435973836 THEN 'fit' ELSE 'holdout' END AS part
+  CASE WHEN ('0x' || substr(md5('200:' || loan_identifier), 1, 8))::UBIGINT / 4294967296.0 < 0.8 THEN 'fit' ELSE 'holdout' END AS part
 FROM ({LABELLED_LOANS_SQL})
 WHERE right(loan_identifier, 1) IN ('1','2','4','5','9')
   AND channel IS NOT NULL AND intrate IS NOT NULL AND loanamt IS NOT NULL

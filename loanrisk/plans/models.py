@@ -8,6 +8,10 @@ session's shared checkpoint folder.
 
 from __future__ import annotations
 
+from functools import reduce
+from multiprocessing.pool import ThreadPool
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +23,13 @@ from loanrisk.operators.common import count_rows
 from loanrisk.plans.preparation import labelled_rows, materialized_labelled_rows
 from loanrisk.session import shared_path
 from loanrisk.sources.sinks import replace_table, write_parquet
+from loanrisk.sources.staging import staged
 
 STRONG_PENALTY = 0.3
 WEAK_PENALTY = 0.01
+# Penalties that cross-validation chooses from, and its number of folds.
+PENALTIES = [0.001, 0.01, 0.1, 0.3, 1.0]
+PENALTY_FOLDS = 5
 MAX_ITERATIONS = 10
 NETWORK_HIDDEN = (16, 20, 20)
 NETWORK_EPOCHS = 10
@@ -114,13 +122,56 @@ def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("loan_identifier", F.col("label").cast("int"), "p")
 
 
+def cross_validated_areas(rows: DataFrame, penalties: list[float], folds: int, seed: int) -> DataFrame:
+    """Area under the ROC of each `penalty` on each `fold`, scored by models that never saw the fold.
+
+    The state index belongs to the model, so it is fitted without the fold as well. Folds run side
+    by side, and all scores are ranked together in one pass.
+    """
+    spark = rows.sparkSession
+    rows = rows.withColumn("fold", feat.fold_of("loan_identifier", folds, seed))
+    found = [r["fold"] for r in rows.select("fold").distinct().collect()]
+    if len(found) < 2:
+        return spark.createDataFrame([], "penalty double, fold int, auc double")
+
+    def scores(fold: int) -> DataFrame:
+        models = logistic.fit_penalties(rows.where(F.col("fold") != fold), penalties, max_iter=MAX_ITERATIONS)
+        scored = logistic.score_together(models, rows.where(F.col("fold") == fold))
+        pairs = F.arrays_zip(F.array(*map(F.lit, penalties)).alias("penalty"), F.col("scores").alias("p"))
+        return scored.select("fold", "label", F.inline(pairs).alias("penalty", "p"))
+
+    with ThreadPool(len(found)) as pool:
+        scored = pool.map(inheritable_thread_target(spark)(scores), found)
+    together = staged(reduce(DataFrame.unionByName, scored), "cross-validation-scores")
+    return metrics.area_under_roc(together, by=["penalty", "fold"]).select("penalty", "fold", "auc")
+
+
+def tune_logistic_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose the regression's penalty by cross-validation, then fit it on all rows and save the model.
+
+    The greatest mean area over the folds wins, the greater penalty among equals. Where no fold
+    holds both classes there is nothing to compare, and the usual penalty stays.
+    """
+    rows = logistic.fit_rows(train_rows(spark, data_dir))
+    areas = cross_validated_areas(rows, PENALTIES, PENALTY_FOLDS, HOLDOUT_SEED)
+    means = {r["penalty"]: r["auc"] for r in areas.groupBy("penalty").agg(F.avg("auc").alias("auc")).collect()}
+    known = [(auc, penalty) for penalty, auc in means.items() if auc is not None]
+    chosen = max(known)[1] if known else STRONG_PENALTY
+    total, positives = rows.agg(count_rows(), F.count_if(F.col("label") == 1)).first()
+    if total:
+        model = logistic.fit_logistic(rows, max_iter=MAX_ITERATIONS, reg_param=chosen)
+        logistic.save(model, model_path(spark, "logistic_tuned"))
+    found = [(penalty, total, positives, means.get(penalty), penalty == chosen) for penalty in PENALTIES]
+    return spark.createDataFrame(found, "penalty double, rows bigint, positives bigint, mean_auc double, chosen boolean")
+
+
 # --- network ------------------------------------------------------------------
 
 
 def network_parts(spark: SparkSession, data_dir: str, features=feat.NETWORK_FEATURES):
     """(fit, holdout) parts of the train rows with every input present."""
     rows = feat.complete_rows(train_rows(spark, data_dir), list(features))
-    return feat.exact_holdout_split(rows, "loan_identifier", HOLDOUT_FRACTION, HOLDOUT_SEED)
+    return feat.holdout_split(rows, "loan_identifier", HOLDOUT_FRACTION, HOLDOUT_SEED)
 
 
 def save_network(spark: SparkSession, net: nn.Network, name: str) -> DataFrame:
@@ -155,21 +206,25 @@ def fit_network(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
 
 
 def _network_report(fit: DataFrame, holdout: DataFrame, net: nn.Network, cutoffs: dict[str, float]) -> DataFrame:
-    parts = fit.withColumn("part", F.lit("fit")).unionByName(holdout.withColumn("part", F.lit("holdout")))
-    scored = nn.score(parts.select("part", "label", *net.features), net)
-    cutoff = F.when(F.col("part") == "fit", F.lit(cutoffs["fit"])).otherwise(F.lit(cutoffs["holdout"]))
-    hit = F.col("p") > cutoff
-    y = F.col("label")
-    return scored.groupBy("part").agg(
-        F.max(cutoff).alias("cutoff"),
-        count_rows().alias("rows"),
-        F.count_if((y == 0) & ~hit).alias("tn"),
-        F.count_if((y == 0) & hit).alias("fp"),
-        F.count_if((y == 1) & ~hit).alias("fn"),
-        F.count_if((y == 1) & hit).alias("tp"),
-        F.avg(cross_entropy("label", "p")).alias("loss"),
-        F.avg(((F.col("p") > 0.5).cast("int") == y).cast("double")).alias("accuracy"),
-    )
+    """Confusion, loss and accuracy of each part at its cut-off; a part without rows has counts of 0."""
+    reports = []
+    for part, rows in (("fit", fit), ("holdout", holdout)):
+        scored = nn.score(rows.select("label", *net.features), net)
+        hit, y = F.col("p") > F.lit(cutoffs[part]), F.col("label")
+        reports.append(
+            scored.agg(
+                F.lit(part).alias("part"),
+                F.lit(cutoffs[part]).alias("cutoff"),
+                count_rows().alias("rows"),
+                F.count_if((y == 0) & ~hit).alias("tn"),
+                F.count_if((y == 0) & hit).alias("fp"),
+                F.count_if((y == 1) & ~hit).alias("fn"),
+                F.count_if((y == 1) & hit).alias("tp"),
+                F.avg(cross_entropy("label", "p")).alias("loss"),
+                F.avg(((F.col("p") > 0.5).cast("int") == y).cast("double")).alias("accuracy"),
+            )
+        )
+    return reports[0].unionByName(reports[1])
 
 
 def train_network_report(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -200,3 +255,28 @@ def train_network_with_costs(spark: SparkSession, data_dir: str, seed: int = 0)
     )
     cut = {"fit": COST_NETWORK_CUTOFF, "holdout": COST_NETWORK_CUTOFF}
     return _network_report(fit, holdout, result.network, cut)
+
+
+def compare_models_on_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area, loss and errors of both regressions and the network on the test rows, which none of them has seen.
+
+    All are judged on the same rows, repeats counted. States that no train row has are scored as unknown.
+    """
+    train, test = prepare.split_by_last_digit(materialized_labelled_rows(spark, data_dir))
+    test = feat.complete_rows(test, [*feat.NETWORK_FEATURES])
+    scored = []
+    for penalty in (STRONG_PENALTY, WEAK_PENALTY):
+        model = logistic.fit_logistic(train, max_iter=MAX_ITERATIONS, reg_param=penalty)
+        scored.append(logistic.score(model, test).select(F.lit(f"logistic_{penalty}").alias("model"), "label", "p"))
+    fit, _ = feat.holdout_split(feat.complete_rows(train, feat.NETWORK_FEATURES), "loan_identifier", HOLDOUT_FRACTION, HOLDOUT_SEED)
+    net = nn.fit_network(fit, feat.NETWORK_FEATURES, NETWORK_HIDDEN, NETWORK_EPOCHS, NETWORK_BATCH).network
+    scored.append(nn.score(test.select("label", *net.features), net).select(F.lit("network").alias("model"), "label", "p"))
+    together = staged(reduce(DataFrame.unionByName, scored), "test-scores")
+    counts = together.groupBy("model").agg(
+        count_rows().alias("rows"),
+        F.count_if(F.col("label") == 1).alias("positives"),
+        F.avg(cross_entropy("label", "p")).alias("loss"),
+        F.count_if((F.col("p") > 0.5).cast("int") != F.col("label")).alias("errors"),
+    )
+    areas = metrics.area_under_roc(together, by=["model"]).select("model", "auc")
+    return counts.join(areas, "model").select("model", "rows", "positives", "auc", "loss", "errors")

@@ -12,11 +12,15 @@ from loanrisk.functions.columns import (
     parse_month_year,
     string_position,
 )
-from loanrisk.operators import history, prepare
+from loanrisk.operators import applications as apps
+from loanrisk.operators import features as feat
+from loanrisk.operators import history, metrics, prepare
 from loanrisk.operators.common import count_rows
 from loanrisk.plans.deployment import flag_loans
+from loanrisk.plans.exploration import complete_train_rows
 from loanrisk.plans.preparation import LABELLED_LOANS_SQL, labelled_rows
 from loanrisk.sources import tables
+from loanrisk.sources.staging import staged
 
 # A status of digits only that is three months or more.
 SERIOUSLY_DELINQUENT = r"^0*([3-9]|[1-9][0-9]+)\z"
@@ -156,3 +160,27 @@ def split_balance_by_digit(spark: SparkSession, data_dir: str) -> DataFrame:
         "rows",
         "positives",
     )
+
+
+def application_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model input's distribution among applications lies from the training rows.
+
+    Applications count once each, by their earliest arrival, and only where they can be scored.
+    """
+    features = feat.NETWORK_FEATURES
+    training = complete_train_rows(spark, data_dir).select(feat.feature_array(features, "values"), F.lit(True).alias("training"))
+    requests = apps.earliest_requests(tables.applications(spark, data_dir), ["values"])
+    requests = requests.where(apps.rejection_reason(F.col("values"), len(features)).isNull())
+    both = staged(training.unionByName(requests.select("values", F.lit(False).alias("training"))), "model-inputs")
+
+    sides = {"train": F.col("training"), "application": ~F.col("training")}
+    value = [F.round(F.col("values")[i], 9).alias("value") for i in range(len(features))]
+    long = both.select("training", F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), v) for f, v in zip(features, value)])))
+    distances = metrics.distribution_distance(long, "feature", "training")
+    means = [F.avg(F.when(side, F.col("values")[i])).alias(f"{name}{i}") for i in range(len(features)) for name, side in sides.items()]
+    totals = both.agg(*[F.count_if(side).alias(f"{name}_rows") for name, side in sides.items()], *means)
+    rows = [
+        F.struct(F.lit(f).alias("feature"), *[f"{name}_rows" for name in sides], *[F.col(f"{name}{i}").alias(f"{name}_mean") for name in sides])
+        for i, f in enumerate(features)
+    ]
+    return totals.select(F.inline(F.array(*rows))).join(distances, "feature", "left")

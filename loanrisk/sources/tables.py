@@ -59,3 +59,11 @@ def query_view(df: DataFrame, name: str, sql: str, cache: bool = False) -> DataF
         df = df.cache()
     df.createOrReplaceTempView(name)
     return df.sparkSession.sql(sql)
+
+
+def query_stored(spark: SparkSession, uri: str, name: str = "loandata", sql: str | None = None) -> DataFrame:
+    """Read Parquet files by URI, text stored as plain bytes included, and run any `sql` over them as table `name`.
+
+    Without `sql`, all rows come back. Only the columns that the SQL text names are read.
+    """
+    return query_view(read_parquet(spark, uri), name, sql or f"select * from {name}")

@@ -105,11 +105,11 @@ def compact(spark: SparkSession, view: str, changes: str, snapshots: str, compac
 
 def upserted_sql(starting: str, folder: str, key: list[str], columns: list[str], order: str = "line_id") -> str:
     """The starting table with every delivered key replaced by its delivered row
-    with the greatest `order`; a key with a NULL part never matches a starting row."""
+    with the greatest `order`; a missing key part equals only another missing one."""
     keys = ", ".join(f"`{k}`" for k in key)
     payload = [c for c in columns if c not in key]
     struct = ", ".join(f"'{c}', `{c}`" for c in payload)
-    match = " AND ".join(f"b.`{k}` = w.`{k}`" for k in key)
+    match = " AND ".join(f"b.`{k}` <=> w.`{k}`" for k in key)
     names = ", ".join(f"b.`{c}`" for c in columns)
     winners = ", ".join(f"w.`{c}`" if c in key else f"w.r.`{c}`" for c in columns)
     return (

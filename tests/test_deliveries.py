@@ -17,6 +17,7 @@ CASES = [
     (dl.merge_acquisition_delivery, dl.MERGED_ACQUISITION_SQL),
     (dl.merge_performance_delivery, dl.MERGED_PERFORMANCE_SQL),
     (dl.labelled_from_deliveries, dl.LABELLED_FROM_DELIVERIES_SQL),
+    (dl.delivery_reconciliation, dl.DELIVERY_RECONCILIATION_SQL),
 ]
 
 
@@ -87,6 +88,42 @@ def test_merge_repeats_and_follows_its_input(spark, small_dir, scratch_dir):
         assert [dl.merge_performance_delivery(spark, scratch_dir).count() for _ in range(2)] == [rows + 1] * 2
 
 
+def test_merging_into_the_merged_rows_changes_nothing(spark, scratch_dir):
+    """Missing key parts are keys like all others, in a merge and in its stream. Made-up rows."""
+    from loanrisk.operators.merge import classify, upsert
+    from loanrisk.streaming.tables import upserted_sql
+
+    schema = "line_id long, a string, b string, v int"
+    delivered = spark.createDataFrame([(1, "x", None, 1), (2, "x", None, 2), (3, None, None, 3), (4, "y", "z", 4)], schema)
+    table = spark.createDataFrame([("x", None, 7), ("x", "", 8), ("x", "", 8)], "a string, b string, v int")
+    once = upsert(table, delivered, ["a", "b"])
+    expected = [(None, None, 3), ("x", "", 8), ("x", "", 8), ("x", None, 2), ("y", "z", 4)]
+    assert sorted(map(tuple, once.collect()), key=str) == sorted(expected, key=str)
+    assert sorted(map(tuple, upsert(once, delivered, ["a", "b"]).collect()), key=str) == sorted(expected, key=str)
+
+    once.write.parquet(f"{scratch_dir}/merged")
+    delivered.write.parquet(f"{scratch_dir}/delivered")
+    view = upserted_sql(f"{scratch_dir}/merged", f"{scratch_dir}/delivered", ["a", "b"], ["a", "b", "v"])
+    assert sorted(map(tuple, spark.sql(view).collect()), key=str) == sorted(expected, key=str)
+    before = {r.line_id: r.outcome for r in classify(table, delivered, ["a", "b"]).collect()}
+    after = {r.line_id: r.outcome for r in classify(once, delivered, ["a", "b"]).collect()}
+    assert before == {1: "superseded", 2: "changed", 3: "added", 4: "added"}
+    assert after == {1: "superseded", 2: "unchanged", 3: "unchanged", 4: "unchanged"}
+    repeated = once.unionByName(spark.createDataFrame([("y", "z", 5)], once.schema))
+    assert {r.line_id: r.outcome for r in classify(repeated, delivered, ["a", "b"]).collect()}[4] == "changed"
+
+
+def test_stored_bytes_are_queried_by_name(spark, scratch_dir):
+    from loanrisk.sources.tables import query_stored
+
+    rows = [("L'Étoile \"du\" Nord ", 1, 0.5), (None, 2, None), ("", 2, 1.5), ("", 2, 1.5)]
+    stored = spark.createDataFrame(rows, "seller string, n int, x double")
+    stored.withColumn("seller", stored.seller.cast("binary")).write.parquet(f"{scratch_dir}/t")
+    assert sorted(map(tuple, query_stored(spark, f"{scratch_dir}/t").collect()), key=str) == sorted(rows, key=str)
+    counted = query_stored(spark, f"{scratch_dir}/t", "loans", "SELECT seller, count(*) AS n FROM loans WHERE seller LIKE 'L''É%' GROUP BY seller")
+    assert [tuple(r) for r in counted.collect()] == [(rows[0][0], 1)] and counted.dtypes[0] == ("seller", "string")
+
+
 def test_tables_are_replaced_from_any_session_and_survive_failures(spark):
     from pyspark.errors import PySparkException
 

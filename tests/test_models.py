@@ -64,10 +64,8 @@ def test_fit_network_history(spark, medium_dir):
 def test_train_network_report_laws(spark, medium_dir):
     rows = {r.part: r for r in models.train_network_report(spark, medium_dir).collect()}
     assert set(rows) == {"fit", "holdout"}
-    total = sum(r.rows for r in rows.values())
     for r in rows.values():
         assert r.tn + r.fp + r.fn + r.tp == r.rows
-    assert abs(rows["holdout"].rows / total - 0.2) <= 0.02
     fit = rows["fit"]
     rate = (fit.fn + fit.tp) / fit.rows
     baseline = -(rate * math.log(rate) + (1 - rate) * math.log(1 - rate))

@@ -50,3 +50,24 @@ def test_reloaded_network_ranks_unseen_loans(spark, medium_dir):
     assert scored.select("p").distinct().count() > 1
     area = metrics.area_under_roc(scored).first()
     assert area.positives < 50 or area.auc >= 0.65
+
+
+def test_distances_equal_a_comparison_at_every_number(spark):
+    import random
+
+    rng = random.Random(2)
+    rows = [("mixed", rng.random() < 0.3, round(rng.gauss(0, 1), 1)) for _ in range(500)]
+    rows += [("same", side, float(v)) for side in (True, False) for v in (1, 2, 2, 3)]
+    rows += [("apart", side, v + 10.0 * side) for side in (True, False) for v in range(5)] + [("one side", True, 1.0), ("none", True, None)]
+    frame = spark.createDataFrame(rows, "feature string, training boolean, value double")
+    found = {r.feature: r.distance for r in metrics.distribution_distance(frame, "feature", "training", buckets=7).collect()}
+    sides = [[v for f, s, v in rows if f == "mixed" and s == side] for side in (True, False)]
+    shares = [[sum(x <= v for x in side) / len(side) for side in sides] for v in {v for side in sides for v in side}]
+    assert found.pop("mixed") == pytest.approx(max(abs(a - b) for a, b in shares))
+    assert found == {"same": 0.0, "apart": 1.0, "one side": None}
+
+
+def test_drift_has_every_feature_on_the_same_rows(spark, small_dir):
+    rows = monitoring.application_drift(spark, small_dir).collect()
+    assert len(rows) == 6 and len({(r.train_rows, r.application_rows) for r in rows}) == 1
+    assert all(0 <= r.distance <= 1 for r in rows)
