@@ -2,7 +2,7 @@
 
 They live in a folder of their own under the session's shared checkpoint folder,
 so every executor can read them and a lost executor costs nothing but its
-running tasks. The folder is removed when the program ends.
+running tasks. The folder is removed when the program ends, or earlier by a `Workspace`.
 """
 
 from __future__ import annotations
@@ -25,10 +25,41 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write `df` once as Parquet and read it back, which also cuts its lineage."""
-    spark = df.sparkSession
-    path = new_folder(spark, name)
+    return _written(df, new_folder(df.sparkSession, name))
+
+
+class Workspace:
+    """Staged tables of one job, each removed once it is dropped and all when the job is done.
+
+    What the job returns must not read them, so it is staged on its own before the end.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._kept: list[tuple[DataFrame, str]] = []
+
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        path = new_folder(self._spark, name)
+        table = _written(df, path)
+        self._kept.append((table, path))
+        return table
+
+    def drop(self, *tables: DataFrame) -> None:
+        for table, path in self._kept:
+            if any(table is t for t in tables):
+                _remove(self._spark, path)
+        self._kept = [kept for kept in self._kept if all(kept[0] is not t for t in tables)]
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.drop(*[table for table, _ in self._kept])
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _remove(spark: SparkSession, path: str) -> None:
