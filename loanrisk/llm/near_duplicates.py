@@ -1,16 +1,20 @@
 """Near-duplicate documents: an exact Jaccard join on word shingles with parity sketches.
 
-A document's sketch is a row of 64-bit words; each shingle is XORed into the word that
-its hash names. The number of words in which two sketches differ is at most the size of
-the symmetric difference of the two sets, and a Jaccard similarity bounds that difference
-by a share of the set size. Two similar documents therefore agree in at least one of the
-first `difference + 1` non-empty words of each, in any order that all documents share
-(the pigeonhole principle), so joining on those words loses no link. Sketches have as many
-words as the size band asks for, and only documents of one band meet.
-
-Words that many documents share come last in the order, so hot passages are hardly ever
-joined on. Equal sets are one node from the start; only documents that stand for a set are
-compared. Candidates are checked against a second, short sketch and then on whole sets.
+A document's sketch is a row of 64-bit words; each shingle is XORed into the word at the place
+that its hash names. The number of places in which two sketches differ is at most the size of
+the symmetric difference of the two sets, and a Jaccard similarity bounds that difference by a
+share of the set size. In any order that all documents share, two similar documents therefore
+agree in one of the first words of each (the pigeonhole principle), so joining on those words
+loses no link. Sketches have as many places as the size band asks for, and only documents of
+one band meet.
+
+Words that many documents share come last in the order. Every word before the first common one
+is a difference, so documents that meet late, in a passage that both quote, are told apart by the
+places of that word alone (its `slack`) and never paired. What is left is screened by the Hamming
+distance of short bit sketches and then compared on whole sets.
+
+Equal sets have one name and are compared once. In a large group each set first meets a few others;
+sets that these links put into one component need no further comparison with each other.
 """
 
 from __future__ import annotations
@@ -23,14 +27,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk.llm import words
 from loanrisk.llm.components import components
 from loanrisk.llm.words import WordHashes, mixed, shingle_set
-from loanrisk.session import checkpoint_root
-from loanrisk.sources.staging import staged
+from loanrisk.sources.staging import Workspace, staged
 from loanrisk.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -44,10 +47,13 @@ SIMILARITY = 75
 ORDER_SHARE = 0.1
 #: Common words that are put last, and in how many sampled documents such a word occurs.
 COMMON_WORDS, COMMON_IN = 500_000, 3
-#: Each document is first compared with this many others before it in a group, and with the group's first.
+#: Sets under 256 shingles form one band, whose sketches have a place for every hash.
+SMALL_BAND = 3
+#: Binary digits by which a sketch has more places than its band's largest set has shingles.
+SPARE_PLACES = 12
+#: Each set is first compared with this many others before it in a group, and with the group's first.
 NEIGHBOURS = 4
-#: Longs of the short sketch, which screens all pairs. A long one of four bits or more for each
-#: shingle screens those still in doubt.
+#: Longs of the bit sketch that screens pairs.
 SKETCH_LONGS = 8
 #: Sets whose copies a task recognises; a full table is emptied.
 KEPT_SETS = 500_000
@@ -55,49 +61,48 @@ KEPT_SETS = 500_000
 DOCUMENTS_TOGETHER = 200
 #: Longs of the bit map that spares most documents the second look.
 SCREEN_LONGS = 1 << 20
-BITS = [f"s{i}" for i in range(SKETCH_LONGS)]
-ABOUT = ["n", "one", "two", *BITS]
-NAMES = ["key", "id", "about"]
-MET = ["a", "b", "key", "shared", "about"]
-
-
-def most_different(size: int, other: int, similarity: int) -> int:
-    """Largest symmetric difference of two sets of these sizes that are similar enough."""
-    return (size + other) * (100 - similarity) // (100 + similarity)
+SKETCH = ["n", *[f"s{i}" for i in range(SKETCH_LONGS)]]
+#: A set in a group: its rank there, and the first set of the group with its slack.
+MEMBER = np.dtype([(c, np.int64) for c in ("key", "name", "slack", "rank", "head", "room")])
 
 
 def band(size: int) -> int:
     """Sizes are banded by powers of four."""
-    return (size.bit_length() - 1) // 2
+    return max(SMALL_BAND, (size.bit_length() - 1) // 2)
 
 
 def sketch_words(shingles: np.ndarray, level: int) -> np.ndarray:
-    """The non-empty words of the sketch of a band, each marked with the band.
-
-    There are as many words as the band's largest set has shingles; sets under 256
-    shingles get a word for each, so that even the smallest have enough words.
-    """
-    place = shingles >> np.uint64(0 if level < 4 else 64 - 2 * (level + 1))
+    """The non-empty words of the sketch of a band, each marked with the band."""
+    place = shingles >> np.uint64(0 if level == SMALL_BAND else 64 - 2 * (level + 1) - SPARE_PLACES)
     starts = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
     return mixed(np.bitwise_xor.reduceat(shingles, starts) + np.uint64(level))
 
 
-def join_keys(shingles: np.ndarray, similarity: int, common: np.ndarray) -> np.ndarray:
-    """The sketch words on which a document can meet every similar one."""
-    size, keys = len(shingles), []
-    smallest, largest = -(-size * similarity // 100), size * 100 // similarity
-    for level in {band(size), band(max(1, smallest))}:
+def join_keys(shingles: np.ndarray, similarity: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sketch words on which a set can meet every similar one, and the slack of each.
+
+    A similar set lacks at most `size - least` of the shingles. Places that several shingles share
+    can hide as many words more; sets of thousands have one or two of those, and the list is longer
+    by a number that they exceed less often than 64-bit hashes collide. The slacks of two similar
+    sets add up to zero at least where they meet first.
+    """
+    size = len(shingles)
+    least = -(-size * similarity // 100)
+    keys, slacks = [], []
+    for level in {band(size), band(least)}:
         found = sketch_words(shingles, level)
         at = np.minimum(np.searchsorted(common, found), max(0, len(common) - 1))
         last = common[at] == found if len(common) else np.zeros(len(found), bool)
-        partner = largest if level == band(size) else min(size, 4 ** (level + 1) - 1)
-        keys.append(found[np.lexsort((found, last))][: most_different(size, partner, similarity) + 1])
-    return np.concatenate(keys)
+        crowded = 0 if level == SMALL_BAND else size // 64 + 8
+        keys.append(found[np.lexsort((found, last))][: size - least + 1 + crowded])
+        different = np.arange(len(keys[-1])) - (size - len(found))
+        slacks.append((100 - similarity) * size - (100 + similarity) * different)
+    return np.concatenate(keys), np.concatenate(slacks)
 
 
-def parity(shingles: np.ndarray, longs: int) -> np.ndarray:
-    """Parity of the shingles that fall on each of 64 * `longs` bits."""
-    bits = np.bincount((shingles % np.uint64(64 * longs)).astype(np.int64), minlength=64 * longs)
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """Parity of the shingles that fall on each bit of the short sketch."""
+    bits = np.bincount((shingles % np.uint64(64 * SKETCH_LONGS)).astype(np.int64), minlength=64 * SKETCH_LONGS)
     return np.packbits((bits & 1).astype(np.uint8)).view(np.int64)
 
 
@@ -117,8 +122,8 @@ def common_words(texts: DataFrame) -> np.ndarray:
 
 
 def keyed(texts: DataFrame, similarity: int) -> DataFrame:
-    """Rows (`key`, `id`) for the join, and one row for each document that says more `about` it:
-    its set's size, two hashes of the whole set and the short sketch.
+    """For each document a row with its `id`, the `name` of its set and the `sketch` (size first);
+    for each set rows with its `name`, a `key` to join on and the `slack` there.
 
     Copies that one task meets give their keys once, so a set that a large part of
     all documents share is joined on by as many rows as there are tasks, not documents.
@@ -128,117 +133,101 @@ def keyed(texts: DataFrame, similarity: int) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, seen = WordHashes(), set()
         for batch in batches:
-            ids, texts = batch.column("id").to_pylist(), batch.column("text").to_pylist()
+            ids, texts = batch.column("id"), batch.column("text").to_pylist()
             for at in range(0, len(ids), DOCUMENTS_TOGETHER):
-                keys, owners, about = [], [], []
-                for i, text in zip(ids[at : at + DOCUMENTS_TOGETHER], texts[at : at + DOCUMENTS_TOGETHER]):
+                names, sketches, found = [], [], []
+                for text in texts[at : at + DOCUMENTS_TOGETHER]:
                     s = shingle_set(hashes.of(text), SHINGLE)
-                    whole = np.array([len(s), np.bitwise_xor.reduce(s), np.bitwise_xor.reduce(mixed(s))], np.uint64)
-                    about.append(whole.tobytes() + parity(s, SKETCH_LONGS).tobytes() + parity(s, 1 << (len(s) // 16).bit_length()).tobytes())
-                    if len(s) and about[-1] not in seen:
+                    names.append(set_name(s))
+                    sketches += [[len(s)], parity(s)]
+                    if len(s) and names[-1] not in seen:
                         if len(seen) >= KEPT_SETS:
                             seen.clear()
-                        seen.add(about[-1])
-                        keys.append(join_keys(s, similarity, held.value).view(np.int64))
-                        owners.append(np.full(len(keys[-1]), i, np.int64))
-                own = ids[at : at + DOCUMENTS_TOGETHER]
-                spread = mixed(np.arange(len(own), dtype=np.uint64) + np.uint64(hash(tuple(own)) % 2**63)).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(spread), pa.array(own, pa.int64()), pa.array(about, pa.binary())], NAMES)
-                if keys:
-                    key = pa.array(np.concatenate(keys))
-                    yield pa.RecordBatch.from_arrays(
-                        [key, pa.array(np.concatenate(owners)), pa.nulls(len(key), pa.binary())], NAMES
-                    )
+                        seen.add(names[-1])
+                        found.append((names[-1], *join_keys(s, similarity, held.value)))
+                n = len(names)
+                sketches = pa.array(np.concatenate(sketches).astype(np.int64))
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * len(SKETCH)), sketches)
+                nothing = pa.nulls(n, pa.int64())
+                yield pa.RecordBatch.from_arrays([ids.slice(at, n), pa.array(names, pa.int64()), nothing, nothing, lists], columns)
+                if found:
+                    name = np.repeat([f[0] for f in found], [len(f[1]) for f in found])
+                    keys, slacks = (np.concatenate([f[i] for f in found]).view(np.int64) for i in (1, 2))
+                    arrays = [pa.nulls(len(keys), pa.int64()), pa.array(name), pa.array(keys), pa.array(slacks)]
+                    yield pa.RecordBatch.from_arrays([*arrays, pa.nulls(len(keys), lists.type)], columns)
+
+    columns = ["id", "name", "key", "slack", "sketch"]
+    return texts.mapInArrow(rows, "id long, name long, key long, slack long, sketch array<long>")
 
-    return texts.mapInArrow(rows, "key long, id long, about binary")
 
+def set_name(shingles: np.ndarray) -> int:
+    """A 64-bit hash of the whole set."""
+    return int(mixed(np.array([np.bitwise_xor.reduce(mixed(shingles)) + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
 
-def meetings(rows: DataFrame, partitions: int) -> DataFrame:
-    """Pairs `a` > `b` that share a key, with how many they share in a batch; all members (`a`, `key`)
-    of groups too large to pair at once; and the rows `about` each document `a`."""
+
+def meetings(keys: DataFrame) -> DataFrame:
+    """Pairs `a` > `b` of sets that share a key and may be similar, with how many they share in a batch,
+    and all members (`a`, `key`, `slack`) of groups too large to pair at once."""
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, ids, ranks, heads = (np.zeros(0, np.int64) for _ in range(4))
+        rows = np.zeros(0, MEMBER)
         for batch in batches:
-            told = batch.filter(batch.column("about").is_valid())
-            nothing = pa.nulls(len(told), pa.int64())
-            yield pa.RecordBatch.from_arrays([told.column("id"), nothing, nothing, nothing, told.column("about")], MET)
-            batch = batch.filter(batch.column("about").is_null())
             if not len(batch):
                 continue
-            old = len(keys)
-            keys = np.concatenate([keys, batch.column("key").to_numpy()])
-            ids = np.concatenate([ids, batch.column("id").to_numpy()])
-            start = np.concatenate([[True], keys[1:] != keys[:-1]])
-            first = np.maximum.accumulate(np.where(start, np.arange(len(keys)), 0))
-            rank, head = np.arange(len(keys)) - first, ids[first]
+            tail, new = rows[-NEIGHBOURS - 3 :], np.zeros(len(batch), MEMBER)
+            for c in batch.schema.names:
+                new[c] = batch.column(c).to_numpy()
+            rows, old = np.concatenate([tail, new]), len(tail)
+            same_key = np.append(False, rows["key"][1:] == rows["key"][:-1])
+            fresh = ~(same_key & np.append(False, rows["name"][1:] == rows["name"][:-1]))  # copies from several tasks
+            rows, same_key = rows[fresh], same_key[fresh]
+            place = np.arange(len(rows))
+            first = np.maximum.accumulate(np.where(same_key, 0, place))
+            rank, head, room = place - first, rows["name"][first], rows["slack"][first]
             if old:  # the group that the last batch left open goes on
-                open_group = first == first[old - 1]
-                rank = np.where(open_group, rank + ranks[-1] - rank[old - 1], rank)
-                head = np.where(open_group, heads[-1], head)
-            fresh = np.arange(old, len(keys))
-            near = [(ids[fresh], head[fresh])]
+                going = first == first[old - 1]
+                rank[going] += tail["rank"][-1] - rank[old - 1]
+                head[going], room[going] = tail["head"][-1], tail["room"][-1]
+            rows["rank"], rows["head"], rows["room"] = rank, head, room
+            # Slacks fall within a group: what does not fit the first set fits none.
+            rows = rows[(rank == 0) | (rows["slack"] + room >= 0)]
+
+            fresh = np.arange(old, len(rows))
+            rank = rows["rank"][fresh]
+            some = fresh[rank > 0]
+            near = [(rows["name"][some], rows["head"][some])]
             for back in range(1, NEIGHBOURS + 1):
-                some = fresh[rank[fresh] > back]
-                near.append((ids[some], ids[some - back]))
-            a, b = (np.concatenate(x) for x in zip(*near))
-            pairs = pd.DataFrame({"a": a, "b": b})[a != b].value_counts(sort=False).reset_index(name="shared")
-            # The row that makes a group large brings the earlier members along.
-            turning, beyond = fresh[rank[fresh] == NEIGHBOURS + 2], fresh[rank[fresh] > NEIGHBOURS + 2]
-            large = np.concatenate([beyond, *[turning - back for back in range(NEIGHBOURS + 3)]]).astype(np.int64)
+                some = fresh[rank > back]
+                some = some[rows["slack"][some] + rows["slack"][some - back] >= 0]
+                near.append((rows["name"][some], rows["name"][some - back]))
+            one, two = (np.concatenate(x) for x in zip(*near))
+            pairs = pd.DataFrame({"a": np.maximum(one, two), "b": np.minimum(one, two)}).value_counts(sort=False).reset_index(name="shared")
+            # The set that makes a group large brings the earlier members along.
+            turning, beyond = fresh[rank == NEIGHBOURS + 2], fresh[rank > NEIGHBOURS + 2]
+            large = rows[np.concatenate([beyond, *[turning - back for back in range(NEIGHBOURS + 3)]])]
             for columns in (
-                [pairs["a"].to_numpy(np.int64), pairs["b"].to_numpy(np.int64), None, pairs["shared"].to_numpy(np.int64)],
-                [ids[large], None, keys[large], None],
+                [pairs["a"], pairs["b"], pairs["shared"], None, None],
+                [large["name"], None, None, large["key"], large["slack"]],
             ):
-                n = len(columns[0])
-                arrays = [pa.nulls(n, pa.int64()) if c is None else pa.array(c) for c in columns]
-                yield pa.RecordBatch.from_arrays([*arrays, pa.nulls(n, pa.binary())], MET)
-            keys, ids, ranks, heads = (x[-NEIGHBOURS - 3 :] for x in (keys, ids, rank, head))
-
-    ordered = rows.repartition(partitions, "key").sortWithinPartitions("key", "id")
-    return ordered.mapInArrow(pair, "a long, b long, key long, shared long, about binary")
+                arrays = [pa.nulls(len(columns[0]), pa.int64()) if c is None else pa.array(np.ascontiguousarray(c, np.int64)) for c in columns]
+                yield pa.RecordBatch.from_arrays(arrays, ["a", "b", "shared", "key", "slack"])
 
+    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = keys.repartition(partitions, "key").sortWithinPartitions("key", F.desc("slack"), "name")
+    return ordered.mapInArrow(pair, "a long, b long, shared long, key long, slack long")
 
-def described(about: DataFrame) -> DataFrame:
-    """Unpack what is said about each document."""
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            about = batch.column("about").to_pylist()
-            short = 8 * len(ABOUT)
-            values = np.frombuffer(b"".join(a[:short] for a in about), np.int64).reshape(len(batch), len(ABOUT))
-            rest = pa.array([a[short:] for a in about], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("a"), *[pa.array(v) for v in values.T], rest], ["id", *ABOUT, "sketch"])
 
-    return about.mapInArrow(unpack, "id long, " + ", ".join(f"{c} long" for c in ABOUT) + ", sketch binary")
-
-
-def sketches_agree(similarity: int, left: str = "x", right: str = "y"):
-    """Whether the short sketches and sizes of two rows allow the similarity."""
+def sketches_agree(similarity: int, left: str = "x", right: str = "y") -> Column:
+    """Whether the bit sketches and sizes of two rows allow the similarity."""
     n, m = F.col(f"{left}.n"), F.col(f"{right}.n")
     differ = reduce(
         lambda a, b: a + b,
         [F.bit_count(F.col(f"{left}.s{i}").bitwiseXOR(F.col(f"{right}.s{i}"))) for i in range(SKETCH_LONGS)],
     )
-    sizes = (F.least(n, m) * 100 >= F.greatest(n, m) * similarity)
+    sizes = F.least(n, m) * 100 >= F.greatest(n, m) * similarity
     return sizes & (differ * (100 + similarity) <= (n + m) * (100 - similarity))
 
 
-def long_sketches_agree(similarity: int):
-    """As `sketches_agree`, for columns `p` and `q` that hold sizes and long sketches."""
-
-    @F.pandas_udf("boolean")
-    def agree(n: pd.Series, x: pd.Series, m: pd.Series, y: pd.Series) -> pd.Series:
-        differ = []
-        for a, b in zip(x, y):
-            a, b = sorted((np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)), key=len)
-            b = np.bitwise_xor.reduce(b.reshape(-1, len(a)))  # the longer sketch folded to the other's length
-            differ.append(int(np.bitwise_count(a ^ b).sum()))
-        return pd.Series(np.array(differ, np.int64) * (100 + similarity) <= (n + m).to_numpy() * (100 - similarity))
-
-    return agree("p.n", "p.sketch", "q.n", "q.sketch")
-
-
 def screen(ids: DataFrame) -> np.ndarray:
     """A bit map of fixed size in which the places of all `id` are set (a Bloom filter with one hash)."""
     bit = F.pmod(F.xxhash64("id"), F.lit(64 * SCREEN_LONGS))
@@ -249,15 +238,17 @@ def screen(ids: DataFrame) -> np.ndarray:
     return out
 
 
-def verified(pairs: DataFrame, texts: DataFrame, similarity: int) -> DataFrame:
-    """The pairs `a`, `b` whose whole shingle sets are similar enough.
+def verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, similarity: int, work: Workspace) -> DataFrame:
+    """The pairs `a`, `b` of names whose whole shingle sets are similar enough.
 
-    Sets are worked out again, and only for documents that a bit map of the ids lets pass, so
-    texts are not shuffled. Five bytes of each hash tell shingles of two texts apart.
+    Sets are worked out again, for one document of each and only where a bit map of the ids lets it
+    pass, so texts are not shuffled. Five bytes of each hash tell shingles of two texts apart.
     """
-    held = texts.sparkSession.sparkContext.broadcast(screen(pairs.select(F.explode(F.array("a", "b")).alias("id"))))
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct()
+    wanted = work.keep(wanted.join(sets.select("name", F.col("stand").alias("id")), "name"), "wanted-sets")
+    held = texts.sparkSession.sparkContext.broadcast(screen(wanted))
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
             bit = batch.column("bit").to_numpy()
@@ -268,9 +259,9 @@ def verified(pairs: DataFrame, texts: DataFrame, similarity: int) -> DataFrame:
             ]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.binary())], ["id", "set"])
 
-    placed = texts.withColumn("bit", F.pmod(F.xxhash64("id"), F.lit(64 * SCREEN_LONGS)))
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = placed.mapInArrow(sets, "id long, set binary").repartition(partitions, "id")  # both joins read this exchange
+    placed = texts.where("id IS NOT NULL").withColumn("bit", F.pmod(F.xxhash64("id"), F.lit(64 * SCREEN_LONGS)))
+    found = placed.mapInArrow(read, "id long, set binary").join(wanted, "id").select("name", "set")
+    found = work.keep(found, "sets-to-compare")
 
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -281,9 +272,11 @@ def verified(pairs: DataFrame, texts: DataFrame, similarity: int) -> DataFrame:
             out.append(100 * both >= similarity * (len(x) + len(y) - both))
         return pd.Series(out, dtype=bool)
 
-    left = found.select(F.col("id").alias("a"), F.col("set").alias("x"))
-    right = found.select(F.col("id").alias("b"), F.col("set").alias("y"))
-    return pairs.join(left, "a").join(right, "b").where(similar("x", "y")).select("a", "b").distinct()
+    left, right = found.toDF("a", "x"), found.toDF("b", "y")
+    links = pairs.join(left, "a").join(right, "b").where(similar("x", "y")).select("a", "b").distinct()
+    links = work.keep(links, "links")
+    work.drop(found, wanted)
+    return links
 
 
 def near_duplicates(df: DataFrame, id_column: str = "doc_id", similarity: int = SIMILARITY) -> DataFrame:
@@ -293,67 +286,63 @@ def near_duplicates(df: DataFrame, id_column: str = "doc_id", similarity: int =
     shorter text is one run; NULL, empty and blank texts have no run and link with nothing.
     Two documents link when their sets' Jaccard similarity is at least `similarity`
     hundredths. The result has the id, `n_shingles` and `component_id`, the smallest id that
-    can be reached by links. Ids must be present; rows that share one count as one document.
+    can be reached by links. Rows that share an id count as one document. A row without an id
+    gets the component of the documents with an equal set, or NULL where there is none.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = df.select(F.col(id_column).alias("id"), "text")
-    met = staged(meetings(keyed(texts, similarity), partitions), "meetings")
-    told = described(met.where("about IS NOT NULL").select("a", "about"))
-    rows = told.drop("sketch").checkpoint()
-    # One document stands for all with the same set.
-    classes = rows.where("n > 0").groupBy(*ABOUT).agg(F.min("id").alias("stand")).checkpoint()
-    sketches = told.select("id", F.struct("n", "sketch").alias("p"))
-    stands = rows.join(classes, ABOUT).select("id", "stand").checkpoint()
-    light = classes.select(F.col("stand").alias("id"), F.struct("n", *BITS).alias("s"))
-
-    def standing(df: DataFrame, *columns: str) -> DataFrame:
-        for c in columns:
-            df = df.join(stands.select(F.col("id").alias(c), F.col("stand").alias(f"_{c}")), c)
-            df = df.drop(c).withColumnRenamed(f"_{c}", c)
-        return df
-
-    pairs = met.where("b IS NOT NULL").groupBy("a", "b").agg(F.sum("shared").alias("shared"))
-    pairs = standing(pairs, "a", "b").where("a != b")
-    pairs = pairs.groupBy(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).agg(F.max("shared").alias("shared"))
-    pairs = pairs.join(light.toDF("a", "x"), "a").join(light.toDF("b", "y"), "b")
-    pairs = pairs.where(sketches_agree(similarity)).select("a", "b", "shared").checkpoint()
-
-    def doubtful(pairs: DataFrame) -> DataFrame:
-        """Pairs that the long sketches do not rule out."""
-        both = pairs.join(sketches.toDF("a", "p"), "a").join(sketches.toDF("b", "q"), "b")
-        return both.where(long_sketches_agree(similarity)).select("a", "b").distinct().checkpoint()
-
-    nearest = pairs.groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b")).checkpoint()
-    links = verified(doubtful(nearest), texts, similarity).checkpoint()
-    joined = components(links)
+    with Workspace(df.sparkSession) as work:
+        found = work.keep(keyed(texts, similarity), "sketches")
+        documents = found.where("key IS NULL").select("id", "name", *[F.col("sketch")[i].alias(c) for i, c in enumerate(SKETCH)])
+        sets = documents.where("n > 0").groupBy("name").agg(F.min("id").alias("stand"), *[F.first(c).alias(c) for c in SKETCH])
+        sets = work.keep(sets.where("stand IS NOT NULL"), "sets")
+        met = work.keep(meetings(found.where("key IS NOT NULL").select("key", "name", "slack")), "meetings")
+        joined = linked_sets(met, sets, texts, similarity, work)
+
+        groups = sets.select("name", "stand").join(joined.toDF("name", "component"), "name")
+        smallest = groups.groupBy("component").agg(F.min("stand").alias("component_id"))
+        groups = groups.join(smallest, "component").select("name", "component_id")
+        groups = sets.select("name", "stand").join(groups, "name", "left")
+        groups = groups.select("name", F.coalesce("component_id", "stand").alias("component_id"))
+        placed = documents.select("id", "name", "n").join(groups, "name", "left")
+        component = F.coalesce("component_id", "id").alias("component_id")
+        return staged(placed.select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), component), "near-duplicates")
+
+
+def linked_sets(met: DataFrame, sets: DataFrame, texts: DataFrame, similarity: int, work: Workspace) -> DataFrame:
+    """The component of every set that is similar to another, as `node` and `component`."""
+    light = sets.select("name", F.struct(*SKETCH))
 
     def placed(df: DataFrame, column: str, component: str) -> DataFrame:
         df = df.join(joined.toDF(column, component), column, "left")
         return df.withColumn(component, F.coalesce(component, column))
 
+    pairs = met.where("b IS NOT NULL").groupBy("a", "b").agg(F.sum("shared").alias("shared"))
+    pairs = pairs.join(light.toDF("a", "x"), "a").join(light.toDF("b", "y"), "b")
+    pairs = work.keep(pairs.where(sketches_agree(similarity)).select("a", "b", "shared"), "pairs")
+
+    nearest = work.keep(pairs.groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b")), "nearest")
+    links = verified(nearest, sets, texts, similarity, work)
+    joined = components(links, work)
+
     rest = placed(placed(pairs.join(nearest, ["a", "b"], "left_anti"), "a", "ca"), "b", "cb")
-    rest = doubtful(rest.where("ca != cb").select("a", "b"))
+    rest = work.keep(rest.where("ca != cb").select("a", "b"), "pairs-across")
     if not rest.isEmpty():
-        links = links.unionByName(verified(rest, texts, similarity)).checkpoint()
-        joined = components(links)
+        links = links.unionByName(verified(rest, sets, texts, similarity, work))
+        joined = components(links, work)
 
     # In large groups not all pairs have been compared; those across components still count.
-    members = placed(standing(met.where("key IS NOT NULL").select("key", "a"), "a").distinct(), "a", "ca")
+    members = placed(met.where("key IS NOT NULL").select("key", "slack", "a"), "a", "ca")
     parts = members.groupBy("key", "ca").agg(F.count("a").alias("n")).groupBy("key")
     split = parts.agg(F.count("ca").alias("parts"), F.max_by("ca", F.struct("n", "ca")).alias("main")).where("parts > 1")
-    members = members.join(split.drop("parts"), "key").join(light.toDF("a", "x"), "a").checkpoint()
+    members = work.keep(members.join(split.drop("parts"), "key").join(light.toDF("a", "x"), "a"), "members")
     # Members of a group's largest component are not paired with each other.
-    others = members.select("key", F.col("a").alias("b"), F.col("ca").alias("cb"), F.col("x").alias("y"))
-    across = members.where("ca != main").join(others, "key").where((F.col("ca") != F.col("cb")) & sketches_agree(similarity))
+    others = members.select("key", F.col("a").alias("b"), F.col("ca").alias("cb"), F.col("x").alias("y"), F.col("slack").alias("room"))
+    across = members.where("ca != main").join(others, "key").where((F.col("ca") != F.col("cb")) & (F.col("slack") + F.col("room") >= 0) & sketches_agree(similarity))
     across = across.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    across = doubtful(across.join(pairs, ["a", "b"], "left_anti"))
+    across = work.keep(across.join(pairs, ["a", "b"], "left_anti"), "pairs-across")
     if not across.isEmpty():
-        joined = components(links.unionByName(verified(across, texts, similarity)))
-
-    found = placed(rows.join(stands, "id", "left").withColumn("stand", F.coalesce("stand", "id")), "stand", "component_id")
-    return found.select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), "component_id")
+        joined = components(links.unionByName(verified(across, sets, texts, similarity, work)), work)
+    return joined
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
