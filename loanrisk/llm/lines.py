@@ -1,13 +1,14 @@
-"""Removal of repeated lines across a corpus, lines that differ in one word included.
+"""Removal of repeated lines across a corpus, lines that differ by one edit included.
 
-Equal lines meet through their hash. For lines that differ in one word, every line emits
-the hash of each variant that lacks one word; two lines are one edit apart exactly when
-such variants coincide: at the same place for a replaced word, with the whole other line
-for an added or missing one. A group of equal variants needs only its earliest line, so no
-pairs are formed within it, and each match is checked on the words themselves.
+Equal lines meet through their hash. An edit replaces, adds or takes away one word, or one
+character in a short line. For each place where this may have happened a line emits the hash
+of what stands before and after it (its deletion neighbourhood); two lines are one edit apart
+exactly when they have such a hash in common. All lines that share one are one edit apart from
+each other, so each needs only the earliest of them, no pairs are formed, and each match is
+checked on the line itself.
 
-One edit leaves the first or the second half of a line as it is. Only lines that share
-such a half with another line emit variants, which loses nothing.
+One edit leaves the start or the end of a line as it is. Only lines that share such a part with
+another line emit hashes, and only for the places outside that part, which loses nothing.
 """
 
 from __future__ import annotations
@@ -19,71 +20,79 @@ from loanrisk.session import checkpoint_root
 from loanrisk.sources.staging import staged
 from loanrisk.sources.tables import read_table
 
-#: Shorter lines are compared exactly: one word of so few is a different statement.
+#: In shorter lines the edit is one character: one word of so few makes a different statement.
 WORDS_FOR_EDITS = 8
+#: Doublings that reach every place of the longest line that a string can hold.
+DOUBLINGS = 31
+#: Places that lie between the first lines of two neighbouring ids in the order of lines.
+PLACES = 1 << 31
 LINE = ["one", "two"]
-HALVES = ["start", "end", "start_of_shorter", "end_of_shorter"]
+PARTS = ["start", "end", "start_of_shorter", "end_of_shorter"]
 
 
-def halves(line: Column, words: Column) -> list[Column]:
-    """Hashes of the halves that a line shares with a line one edit away: each is cut where
-    the shorter of the two lines has its middle, so a line has them for two lengths."""
-    keys = []
-    for shorter in (words, words - 1):
-        middle = F.floor(shorter / 2).cast("int")
-        start, end = (F.call_function("substring_index", line, F.lit(" "), n) for n in (middle, middle - shorter))
-        keys += [F.xxhash64(shorter, F.lit("start"), start), F.xxhash64(shorter, F.lit("end"), end)]
-    return keys
+def part_size(n: Column) -> Column:
+    """Size of the start and the end that a line of `n` items compares.
 
+    It is nearly half of the line, and the same for a few neighbouring `n`, so that most lines
+    find those with one item less by the same two parts.
+    """
+    step = F.call_function("shiftleft", F.lit(1), F.greatest(F.lit(0), F.floor(F.log2(n)).cast("int") - 2))
+    return F.floor((n - n % step) / 2).cast("int")
 
-def variants(line: Column) -> Column:
-    """The line and each variant without one word, as (`key`, `place`, `whole`).
 
-    A key combines the hashes of neighbouring words, so leaving a word out changes three of
-    them. `place` is the missing word's place, or -1 where a variant is to meet a whole line.
-    """
-    hashes = F.transform(F.concat(F.array(F.lit("\n")), F.split(line, " "), F.array(F.lit("\n"))), lambda w: F.xxhash64(w))
-    return F.flatten(
-        F.transform(
-            F.array(hashes),
-            lambda h: F.flatten(
-                F.transform(
-                    F.array(
-                        F.aggregate(
-                            F.sequence(F.lit(0), F.size(h) - 2),
-                            F.lit(0).cast("long"),
-                            lambda total, i: total.bitwiseXOR(F.xxhash64(h[i], h[i + 1])),
-                        )
-                    ),
-                    lambda total: F.concat(
-                        F.array(_variant(total, F.size(h) - 2, F.lit(-1), F.lit(True))),
-                        F.flatten(
-                            F.transform(
-                                F.sequence(F.lit(1), F.size(h) - 2),
-                                lambda i: F.transform(
-                                    F.array(i, F.lit(-1)),
-                                    lambda place: _variant(_without(total, h, i), F.size(h) - 3, place, F.lit(False)),
-                                ),
-                            )
-                        ),
-                    ),
-                )
-            ),
-        )
-    )
+def with_parts(lines: DataFrame) -> DataFrame:
+    """Add hashes of each `line`'s start and end, and of those that lines with one item less compare if they differ."""
+    long = F.col("words") >= WORDS_FOR_EDITS
+    lines = lines.withColumn("words", F.length("line") - F.length(F.replace("line", F.lit(" "))) + 1)
+    lines = lines.withColumn("n", F.when(long, F.col("words")).otherwise(F.length("line")))
+    lines = lines.withColumns({"own": part_size(F.col("n")), "shorter": part_size(F.greatest(F.col("n") - 1, F.lit(1)))})
 
+    def ends(n: str) -> list[Column]:
+        start, end = (F.call_function("substring_index", "line", F.lit(" "), i) for i in (F.col(n), -F.col(n)))
+        start, end = F.when(long, start).otherwise(F.left("line", n)), F.when(long, end).otherwise(F.right("line", n))
+        return [F.xxhash64(F.lit(0), n, start), F.xxhash64(F.lit(1), n, end)]
 
-def _without(total: Column, h: Column, i: Column) -> Column:
-    gone = F.xxhash64(h[i - 1], h[i]).bitwiseXOR(F.xxhash64(h[i], h[i + 1]))
-    return total.bitwiseXOR(gone).bitwiseXOR(F.xxhash64(h[i - 1], h[i + 1]))
+    hashes = ends("own") + [F.when(F.col("own") != F.col("shorter"), part) for part in ends("shorter")]
+    return lines.withColumns(dict(zip(PARTS, hashes)))
 
 
-def _variant(key: Column, words: Column, place: Column, whole: Column) -> Column:
-    return F.struct(F.xxhash64(key, words).alias("key"), place.alias("place"), whole.alias("whole"))
+def neighbourhoods(lines: DataFrame) -> DataFrame:
+    """For each line (`first`) a `key` for every place where it may differ from another one.
+
+    `lines` has `items`, the line's words or characters, their number `n`, whether they are
+    `short` lines' characters, and whether the line shares its `start` or `end` with others. What
+    stands before the place is hashed with its distance from the start, what stands behind
+    it with that from the end. A digit of a short line never counts as the edit.
+    """
+    lines = lines.withColumn("behind", F.transform("items", lambda w, i: F.xxhash64(w, i - F.col("n"))))
+    # Exchanging one kind of hash for the other, item by item, leads from place to place.
+    exchange = F.zip_with(F.transform("items", lambda w, i: F.xxhash64(w, i)), "behind", lambda a, b: a.bitwiseXOR(b))
+    all_behind = F.aggregate("behind", F.lit(0).cast("long"), lambda total, b: total.bitwiseXOR(b))
+    lines = lines.withColumn("around", running_xor(F.concat(F.array(all_behind), exchange), F.col("n")))
+    least, most = part_size(F.greatest(F.col("n") - 1, F.lit(1))), part_size(F.col("n"))
+    places = F.sequence(F.when(F.col("end"), 0).otherwise(least), F.when(F.col("start"), F.col("n")).otherwise(most))
+
+    def keys(i: Column) -> Column:
+        around, item = F.get("around", i), F.get("items", i)
+        without = F.xxhash64(around.bitwiseXOR(F.get("behind", i)), F.col("n"), i)
+        counts = (i < F.col("n")) & ~(F.col("short") & item.between("0", "9"))
+        return F.array(F.xxhash64(around, F.col("n") + 1, i), F.when(counts, without))
+
+    return lines.select("first", F.explode(F.flatten(F.transform(places, keys))).alias("key")).where("key IS NOT NULL")
+
+
+def running_xor(values: Column, n: Column) -> Column:
+    """Each value combined with all before it, in as many passes as `n` has binary digits."""
+    steps = F.filter(F.array(*[F.lit(1 << k) for k in range(DOUBLINGS)]), lambda step: step <= n)
+    return F.aggregate(
+        steps,
+        values,
+        lambda all, step: F.transform(all, lambda x, i: F.when(i >= step, x.bitwiseXOR(F.get(all, i - step))).otherwise(x)),
+    )
 
 
 def one_edit_apart(a: Column, b: Column) -> Column:
-    """Whether two word arrays are equal but for one word replaced, added or missing."""
+    """Whether two arrays are equal but for one item replaced, added or missing."""
     shorter, longer = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b))
     same = F.zip_with(F.slice(a, F.lit(1), shorter), F.slice(b, F.lit(1), shorter), lambda x, y: x == y)
     start = F.array_position(same, F.lit(False)).cast("int")
@@ -98,70 +107,87 @@ def one_edit_apart(a: Column, b: Column) -> Column:
     )
 
 
+def items_of(line: Column, short: Column) -> Column:
+    return F.when(short, F.split(line, "")).otherwise(F.split(line, " "))
+
+
+def line_order(id: Column, place: Column) -> Column:
+    """One number for a line's id and place, in their order; NULL ids come first. Unlike a pair, it is aggregated without sorting."""
+    return id.cast("decimal(20,0)") * F.lit(PLACES).cast("decimal(10,0)") + place
+
+
 def near_earlier(texts: DataFrame, distinct: DataFrame) -> DataFrame:
-    """The distinct lines (`one`, `two`) that are one word away from an earlier line."""
-    keyed = distinct.where(F.col(HALVES[0]).isNotNull()).select("first", F.explode(F.array_distinct(F.array(*HALVES))).alias("half"))
-    shared = keyed.groupBy("half").agg((F.min("first") != F.max("first")).alias("shared")).where("shared")
-    wanted = keyed.join(shared.select("half"), "half", "left_semi").select("first").distinct()
-    places = wanted.groupBy("first.id").agg(F.collect_list("first.place").alias("places"))
-    found = texts.join(places, "id").select("id", F.explode("places").alias("place"), F.split("text", "\n").alias("lines"))
-    found = found.select(F.struct("id", "place").alias("first"), F.col("lines")[F.col("place")].alias("line"))
-    found = staged(found.withColumn("words", F.split("line", " ")), "lines-sharing-a-half")
-
-    emitted = found.select("first", F.inline(variants(F.col("line"))))
-    earliest = emitted.groupBy("key", "place").agg(
-        F.min("first").alias("any"),
-        F.min(F.when(F.col("whole"), F.col("first"))).alias("of_whole"),
-        F.min(F.when(~F.col("whole"), F.col("first"))).alias("of_cut"),
-        F.count(F.lit(1)).alias("n"),
-    )
-    met = emitted.join(earliest.where("n > 1").drop("n"), ["key", "place"])
-    before = F.when(F.col("place") >= 0, F.col("any")).when(F.col("whole"), F.col("of_cut")).otherwise(F.col("of_whole"))
-    pairs = met.select("first", before.alias("before")).where("before < first").distinct()
-    words = found.select("first", "words").dropDuplicates(["first"])
-    pairs = pairs.join(words, "first").join(words.select(F.col("first").alias("before"), F.col("words").alias("other")), "before")
-    near = pairs.where(one_edit_apart(F.col("words"), F.col("other"))).select("first").distinct()
-    return distinct.join(near, "first", "left_semi").select(*LINE)
+    """The distinct lines (`one`, `two`) that are one edit away from an earlier line."""
+    keyed = distinct.select("first", "one", F.posexplode(F.array(*PARTS)).alias("part", "half")).where("half IS NOT NULL")
+    shared = keyed.groupBy("half").agg((F.min("one") != F.max("one")).alias("shared")).where("shared")
+    wanted = keyed.join(shared.select("half"), "half", "left_semi").groupBy("first", "one")
+    wanted = wanted.agg(F.bool_or(F.col("part") % 2 == 0).alias("start"), F.bool_or(F.col("part") % 2 == 1).alias("end"))
+    wanted = wanted.withColumn("place", F.pmod("first", F.lit(PLACES)).cast("int"))
+    # Never NULL, so that no check for it is worked out before the rows are grouped.
+    own = F.coalesce(F.expr(f"(first - place) div {PLACES}"), F.lit(0)).alias("id")
+    places = wanted.groupBy(own).agg(F.collect_list(F.struct("first", "place", "one", "start", "end")).alias("places"))
+    found = texts.join(places, "id").select(F.explode("places").alias("at"), F.split("text", "\n").alias("lines"))
+    found = found.select("at.*", F.get("lines", F.col("at.place")).alias("line"))
+    found = found.where(F.xxhash64("line") == F.col("one")).dropDuplicates(["first"])  # rows may share an id
+    short = F.size(F.split("line", " ")) < WORDS_FOR_EDITS
+    found = staged(found.select("first", "line", "start", "end", short.alias("short")), "lines-sharing-a-part")
+
+    items = found.withColumn("items", items_of(F.col("line"), F.col("short"))).withColumn("n", F.size("items"))
+    emitted = neighbourhoods(items)
+    earliest = emitted.groupBy("key").agg(F.min("first").alias("before"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    pairs = emitted.join(earliest.drop("n"), "key").where("before < first").select("first", "before").distinct()
+    line = found.select("first", "line", "short")
+    pairs = pairs.join(line, "first").join(line.toDF("before", "other", "other_short"), "before").where("short = other_short")
+    near = pairs.where(one_edit_apart(items_of(F.col("line"), F.col("short")), items_of(F.col("other"), F.col("short"))))
+    return distinct.join(near.select("first").distinct(), "first", "left_semi").select(*LINE)
 
 
 def drop_repeated_lines(df: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Remove from each `text` every line that occurs earlier in the corpus.
 
-    Earlier means in a row with a smaller id, or further up in the same text. A line also
-    goes when an earlier line differs from it in one word and both have at least eight words.
+    Earlier means in a row with a smaller id, a whole number (NULL first), or further up in the same
+    text. A line also goes when an earlier one differs from it by one edit: a word replaced, added or
+    missing if both have at least eight words, a character other than a digit if both have fewer.
+
     Blank lines stay. Every row stays, with its other columns; a text whose lines all occurred
-    before becomes empty, and NULL texts stay NULL. `n_removed` counts the lines
-    removed. Ids are taken to be unique; rows that share an id (NULL included) lose
-    the lines that occur earlier in either.
+    before becomes empty, and NULL texts stay NULL. `n_removed` counts the lines removed and
+    replaces a column of this name. Equal lines at the same place of rows that share an id count
+    as one line, so repeated rows lose nothing to each other.
     """
     checkpoint_root(df.sparkSession)
-    texts = df.select(F.col(id_column).alias("id"), "text").where("text IS NOT NULL")
+    own = F.coalesce(F.col(id_column).cast("long"), F.lit(-(1 << 63))).alias("id")
+    texts = df.select(own, "text").where("text IS NOT NULL")
     lines = texts.select("id", F.posexplode(F.split("text", "\n")).alias("place", "line")).where(F.trim("line") != "")
-    words = F.length("line") - F.length(F.replace("line", F.lit(" "))) + 1
-    shared = [F.when(words >= WORDS_FOR_EDITS, h).alias(c) for c, h in zip(HALVES, halves(F.col("line"), words))]
-    hashed = lines.select(
-        F.struct("id", "place").alias("at"),
-        F.xxhash64("line").alias("one"),
-        F.xxhash64(F.lit(1), "line").alias("two"),
-        *shared,
-    )
-    distinct = hashed.groupBy(*LINE).agg(
-        F.min("at").alias("first"), *[F.min(c).alias(c) for c in HALVES], F.count(F.lit(1)).alias("n")
-    )
+    names = [F.xxhash64("line").alias("one"), F.xxhash64(F.lit(1), "line").alias("two")]
+    distinct = with_parts(lines).select(line_order(F.col("id"), F.col("place")).alias("at"), *names, *PARTS).groupBy(*LINE)
+    distinct = distinct.agg(F.min("at").alias("first"), *[F.min(c).alias(c) for c in PARTS], F.count(F.lit(1)).alias("n"))
     distinct = staged(distinct, "distinct-lines")
     near = near_earlier(texts, distinct).withColumn("near", F.lit(True))
     going = distinct.select(*LINE, "first", "n").join(near, LINE, "left").where("n > 1 OR near")
-    removed = hashed.select("at", *LINE).join(going, LINE).where("near OR at != first")
-    removed = removed.groupBy("at.id").agg(F.collect_set("at.place").alias("removed"))
-
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("removed", i))
-    out = df.drop("n_removed").join(removed.withColumnRenamed("id", id_column), id_column, "left")
-    return out.select(
-        *[F.when(F.col("removed").isNull(), F.col(c)).otherwise(F.array_join(kept, "\n")).alias(c) if c == "text" else c for c in df.columns if c != "n_removed"],
-        F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"),
+    removed = lines.select("id", "place", *names).join(going, LINE).where(
+        F.col("near") | (line_order(F.col("id"), F.col("place")) != F.col("first"))
+    )
+    removed = removed.groupBy("id").agg(F.collect_set(line_mark(F.col("place"), F.col("one"))).alias("marks"))
+
+    # The row travels in one column, whatever the names of its columns are.
+    others = [c for c in df.columns if c != "n_removed"]
+    rows = df.select(own, F.struct(*others).alias("row")).join(removed, "id", "left")
+    rows = rows.withColumn("lines", F.when(F.col("marks").isNotNull(), F.split("row.text", "\n")))
+    left = F.array_except(F.transform("lines", lambda line, i: line_mark(i, F.xxhash64(line))), "marks")
+    rows = rows.withColumn("left", left)
+    kept = F.transform("left", lambda mark: F.get("lines", F.shiftright(mark, 32).cast("int")))
+    text = F.when(F.col("marks").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
+    return rows.select(
+        *[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in others],
+        F.coalesce(F.size("lines") - F.size("left"), F.lit(0)).alias("n_removed"),
     )
 
 
+def line_mark(place: Column, hashed: Column) -> Column:
+    """A line's place and half of its hash in one number."""
+    return F.call_function("shiftleft", place.cast("long"), F.lit(32)).bitwiseOR(hashed.bitwiseAND(F.lit(0xFFFFFFFF)))
+
+
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the lines that occur earlier in the corpus."""
     return drop_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
