@@ -205,7 +205,7 @@ def decode_texts(df: DataFrame, vocabulary: str, ids: str = "token_ids", text: s
 
 
 def encode_and_decode(df: DataFrame, vocabulary: str) -> DataFrame:
-    """Add `token_ids` and `decoded` as `encode_texts` and `decode_texts` do, in one worker."""
+    """Add `token_ids` and `decoded` as `encode_texts` and `decode_texts` do, in one worker. Columns of these names are replaced."""
     name = _with_vocabulary(df.sparkSession, vocabulary)
 
     @F.pandas_udf("token_ids binary, decoded string")
@@ -215,7 +215,7 @@ def encode_and_decode(df: DataFrame, vocabulary: str) -> DataFrame:
             ids = [encoder.encode(t) for t in texts]
             yield pd.DataFrame({"token_ids": ids, "decoded": [encoder.decode(i) for i in ids]})
 
-    return df.withColumn("_both", both(F.col("text"))).select("*", "_both.*").drop("_both")
+    return df.drop("token_ids", "decoded").withColumn("_both", both(F.col("text"))).select("*", "_both.*").drop("_both")
 
 
 def default_vocabulary() -> str:

@@ -137,12 +137,11 @@ def find_secrets(df: DataFrame, samples: DataFrame, least_ratio: float = LEAST_R
     base = F.concat(*[of_kind(spans(text, *p), i) for i, p in enumerate(PATTERNS.values())]).cast(kind)
     judged = F.filter(
         spans(text, CANDIDATE),
-        lambda s: ~F.exists("patterned", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
+        lambda s: ~F.exists("secrets", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
         & (randomness(F.substring(text, s["start"] + 1, s["end"] - s["start"]), ratios) >= least_ratio),
     )
-    found = df.withColumn("patterned", base)
-    found = found.withColumn("secrets", F.array_sort(F.concat("patterned", of_kind(judged, len(PATTERNS)).cast(kind))))
-    return found.drop("patterned")
+    found = df.withColumn("secrets", base)
+    return found.withColumn("secrets", F.array_sort(F.concat("secrets", of_kind(judged, len(PATTERNS)).cast(kind))))
 
 
 def _is_kind(number: int):
