@@ -14,21 +14,27 @@ from loanrisk.llm.bpe import default_vocabulary, encode_texts
 from loanrisk.llm.decontamination import find_benchmark_passages
 from loanrisk.llm.lines import drop_repeated_lines
 from loanrisk.llm.near_duplicates import near_duplicates
-from loanrisk.llm.toxicity import REJECTED_FROM, score_toxicity, train, training_rows
+from loanrisk.llm.toxicity import REJECTED_FROM, toxicity, train_on
 from loanrisk.sources.staging import staged
 from loanrisk.sources.tables import read_table
 
 
+def together(docs: DataFrame) -> DataFrame:
+    """Documents with their other columns in one, so that no column which a step adds replaces one of them."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(*others).alias("others"))
+
+
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity classifier does not reject."""
-    model = train(training_rows(docs, read_table(spark, sf_dir, "labels")))
-    return score_toxicity(docs, model).where(F.col("score") < REJECTED_FROM).select(*docs.columns)
+    model = train_on(docs, read_table(spark, sf_dir, "labels"))
+    return docs.where(toxicity("text", model) < REJECTED_FROM)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the lines that occur earlier in the corpus."""
-    left = drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
-    return left.select(*docs.columns)
+    left = drop_repeated_lines(together(docs)).select("doc_id", "text", "others.*")
+    return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +45,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def reject_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    found = find_benchmark_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    return found.where(F.size("leaks") == 0).select(*docs.columns)
+    found = find_benchmark_passages(together(docs), read_table(spark, sf_dir, "benchmark"))
+    return found.where(F.size("leaks") == 0).select("doc_id", "text", "others.*").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
