@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from loanrisk.sources.tables import read_table
 
-#: Known sentences by identifier, as licence texts and notices write them.
+#: Known sentences by identifier, as licence texts and notices write them. `*` stands for any words, such as a name.
 SENTENCES = {
     "apache-notice": ["Licensed under the Apache License, Version 2.0", 'Licensed under the Apache License, Version 2.0 (the "License")'],
     "apache-comply": ["you may not use this file except in compliance with the License"],
@@ -39,7 +39,9 @@ SENTENCES = {
         "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution"
     ],
     "bsd-endorse": [
-        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"
+        "Neither the name of * nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+        "nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+        "The name of * may not be used to endorse or promote products derived from this software without specific prior written permission",
     ],
     "bsd-notice": ["Licensed under the BSD 3-Clause License"],
     "gpl3-notice": ["This work is licensed under the GNU General Public License, version 3", "Licensed under the GNU General Public License, version 3"],
@@ -57,6 +59,13 @@ SENTENCES = {
     "cc0-notice": ["Licensed under CC0 1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"],
     "public-domain": ["This is free and unencumbered software released into the public domain", "This work is in the public domain"],
     "all-reserved": ["All rights reserved"],
+    "apache-title": ["Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/", "Apache License\nVersion 2.0, January 2004"],
+    "gpl2-title": ["GNU General Public License\nVersion 2, June 1991"],
+    "gpl3-title": ["GNU General Public License\nVersion 3, 29 June 2007"],
+    "lgpl2-title": ["GNU Lesser General Public License\nVersion 2.1, February 1999"],
+    "lgpl3-title": ["GNU Lesser General Public License\nVersion 3, 29 June 2007"],
+    "agpl3-title": ["GNU Affero General Public License\nVersion 3, 19 November 2007"],
+    "mpl2-title": ["Mozilla Public License Version 2.0", "Mozilla Public License\nVersion 2.0"],
 }
 #: Sequences of sentences that state a licence. The first rule that fits takes its sentences.
 RULES = [
@@ -78,15 +87,26 @@ RULES = [
     ("CC-BY-NC-4.0", ["cc-by-nc-notice"]),
     ("CC0-1.0", ["cc0-notice"]),
     ("public domain", ["public-domain"]),
+    ("Apache-2.0", ["apache-title"]),
+    ("GPL-2.0-only", ["gpl2-title"]),
+    ("GPL-3.0-only", ["gpl3-title"]),
+    ("LGPL-2.1-only", ["lgpl2-title"]),
+    ("LGPL-3.0-only", ["lgpl3-title"]),
+    ("AGPL-3.0-only", ["agpl3-title"]),
+    ("MPL-2.0", ["mpl2-title"]),
 ]
+#: Source files name their licence in one line by its short identifier.
+SHORT_NAMES = sorted({name for name, _ in RULES if " " not in name} | {"LGPL-2.1-or-later", "LGPL-3.0-or-later", "AGPL-3.0-or-later"})
+SENTENCES |= {f"spdx-{name}": [f"SPDX-License-Identifier: {name}"] for name in SHORT_NAMES}
+RULES += [(name, [f"spdx-{name}"]) for name in SHORT_NAMES]
 #: Ends of sentences: a stop before white space, or a blank line. A single line break may stand
 #: inside a sentence; where the whole is unknown, its lines are looked up one by one.
 SENTENCE_END = r"(?<=[.!?:;])\s+|\n\s*\n"
 
 
 def normal_form(sentence: str) -> str:
-    """What `normalised` makes of a sentence."""
-    return re.sub("[^a-z0-9]+", " ", sentence.lower()).strip()
+    """What `normalised` makes of a sentence; a `*` stays."""
+    return re.sub("[^a-z0-9*]+", " ", sentence.lower()).strip()
 
 
 def normalised(sentence: Column) -> Column:
@@ -106,11 +126,19 @@ def recognise_licenses(df: DataFrame, sentences=SENTENCES, rules=RULES) -> DataF
     known = {tuple(map(normal_form, re.split(SENTENCE_END, s))): name for name, forms in sentences.items() for s in forms}
     names = F.create_map(*[F.lit(x) for cut, name in known.items() for x in (" ".join(cut), name)])
     known_parts, most = sorted({part for cut in known for part in cut}), max(map(len, known))
+    open_parts = [(part, *part.split("*")) for part in known_parts if "*" in part]
+
+    def known_part(s: Column) -> Column:
+        found = F.when(s.isin(*known_parts), s)
+        for part, start, end in open_parts:
+            found = found.when(s.startswith(start) & s.endswith(end), part)
+        return found.otherwise("")
+
     parts = F.split(F.coalesce(F.col("text"), F.lit("")), SENTENCE_END)
     parts = F.transform(
-        parts, lambda s: F.when(~s.contains("\n") | normalised(s).isin(*known_parts), F.array(s)).otherwise(F.split(s, "\n"))
+        parts, lambda s: F.when(~s.contains("\n") | (known_part(normalised(s)) != ""), F.array(s)).otherwise(F.split(s, "\n"))
     )
-    parts = F.transform(F.transform(F.flatten(parts), normalised), lambda s: F.when(s.isin(*known_parts), s).otherwise(""))
+    parts = F.transform(F.transform(F.flatten(parts), normalised), known_part)
 
     def named(parts: Column) -> Column:
         """The sentence that begins with each part, the longest if there are several."""
