@@ -126,6 +126,8 @@ def near_earlier(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     # Never NULL, so that no check for it is worked out before the rows are grouped.
     own = F.coalesce(F.expr(f"(first - place) div {PLACES}"), F.lit(0)).alias("id")
     places = wanted.groupBy(own).agg(F.collect_list(F.struct("first", "place", "one", "start", "end")).alias("places"))
+    # Once it is written its size is known, and while it is small the texts need no exchange to meet it.
+    places = staged(places, "places-of-lines")
     found = texts.join(places, "id").select(F.explode("places").alias("at"), F.split("text", "\n").alias("lines"))
     found = found.select("at.*", F.get("lines", F.col("at.place")).alias("line"))
     found = found.where(F.xxhash64("line") == F.col("one")).dropDuplicates(["first"])  # rows may share an id
