@@ -11,7 +11,9 @@ one band meet.
 Words that many documents share come last in the order. Every word before the first common one
 is a difference, so documents that meet late, in a passage that both quote, are told apart by the
 places of that word alone (its `slack`) and never paired. What is left is screened by the Hamming
-distance of short bit sketches and then compared on whole sets.
+distance of short bit sketches, then by that of bit sketches as long as the sets ask for, which
+a short one cannot tell apart, and compared on whole sets at last. Whole sets are so
+exchanged for little more than the pairs that do link.
 
 Equal sets have one name and are compared once. In a large group each set first meets a few others;
 sets that these links put into one component need no further comparison with each other.
@@ -106,6 +108,23 @@ def parity(shingles: np.ndarray) -> np.ndarray:
     return np.packbits((bits & 1).astype(np.uint8)).view(np.int64)
 
 
+def long_parity(shingles: np.ndarray) -> bytes:
+    """Parity of the shingles on each of two to four bits for every shingle, at least 64."""
+    bits = max(64, 1 << (2 * len(shingles)).bit_length())
+    return np.packbits((np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).astype(np.uint8)).tobytes()
+
+
+def parities_agree(one: bytes, two: bytes, sizes: int, similarity: int) -> bool:
+    """Whether two long bit sketches allow the similarity of sets that have `sizes` shingles together.
+
+    Each bit that differs needs a shingle that only one set has. The longer sketch is folded to the length of the other.
+    """
+    x, y = sorted((np.frombuffer(one, np.uint64), np.frombuffer(two, np.uint64)), key=len)
+    while len(y) > len(x):
+        y = y[: len(y) // 2] ^ y[len(y) // 2 :]
+    return int(np.bitwise_count(x ^ y).sum()) * (100 + similarity) <= sizes * (100 - similarity)
+
+
 def common_words(texts: DataFrame) -> np.ndarray:
     """Sketch words that occur in several documents of a sample, sorted. Copies in a batch count once."""
 
@@ -243,6 +262,7 @@ def verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, similarity: in
 
     Sets are worked out again, for one document of each and only where a bit map of the ids lets it
     pass, so texts are not shuffled. Five bytes of each hash tell shingles of two texts apart.
+    Only sets of pairs that their long bit sketches let pass meet as a whole.
     """
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct()
     wanted = work.keep(wanted.join(sets.select("name", F.col("stand").alias("id")), "name"), "wanted-sets")
@@ -253,16 +273,19 @@ def verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, similarity: in
         for batch in batches:
             bit = batch.column("bit").to_numpy()
             batch = batch.filter(pa.array((held.value[bit >> 6] >> (bit & 63)) & 1 == 1))
-            found = [
-                shingle_set(hashes.of(t), SHINGLE).view(np.uint8).reshape(-1, 8)[:, 3:].tobytes()
-                for t in batch.column("text").to_pylist()
-            ]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.binary())], ["id", "set"])
+            sets = [shingle_set(hashes.of(t), SHINGLE) for t in batch.column("text").to_pylist()]
+            found = [s.view(np.uint8).reshape(-1, 8)[:, 3:].tobytes() for s in sets]
+            arrays = [pa.array([len(s) for s in sets], pa.int64()), pa.array(map(long_parity, sets), pa.binary()), pa.array(found, pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *arrays], ["id", "size", "parity", "set"])
 
     placed = texts.where("id IS NOT NULL").withColumn("bit", F.pmod(F.xxhash64("id"), F.lit(64 * SCREEN_LONGS)))
-    found = placed.mapInArrow(read, "id long, set binary").join(wanted, "id").select("name", "set")
+    found = placed.mapInArrow(read, "id long, size long, parity binary, set binary").join(wanted, "id").drop("id")
     found = work.keep(found, "sets-to-compare")
 
+    @F.pandas_udf("boolean")
+    def possible(a: pd.Series, b: pd.Series, sizes: pd.Series) -> pd.Series:
+        return pd.Series([parities_agree(x, y, n, similarity) for x, y, n in zip(a, b, sizes)], dtype=bool)
+
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
         out = []
@@ -272,10 +295,17 @@ def verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, similarity: in
             out.append(100 * both >= similarity * (len(x) + len(y) - both))
         return pd.Series(out, dtype=bool)
 
-    left, right = found.toDF("a", "x"), found.toDF("b", "y")
-    links = pairs.join(left, "a").join(right, "b").where(similar("x", "y")).select("a", "b").distinct()
+    def both(pairs: DataFrame, of_sets: DataFrame) -> DataFrame:
+        """Each pair with what the two sets have, as `x` and `y`, and their sizes together."""
+        left, right = of_sets.toDF("a", "n", "x"), of_sets.toDF("b", "m", "y")
+        return pairs.join(left, "a").join(right, "b").withColumn("sizes", F.col("n") + F.col("m"))
+
+    likely = both(pairs.select("a", "b"), found.select("name", "size", "parity")).where(possible("x", "y", "sizes"))
+    likely = work.keep(likely.select("a", "b").distinct(), "likely-pairs")
+    compared = found.join(likely.select(F.explode(F.array("a", "b")).alias("name")).distinct(), "name", "left_semi")
+    links = both(likely, compared.select("name", "size", "set")).where(similar("x", "y")).select("a", "b").distinct()
     links = work.keep(links, "links")
-    work.drop(found, wanted)
+    work.drop(found, wanted, likely)
     return links
 
 
@@ -293,9 +323,11 @@ def near_duplicates(df: DataFrame, id_column: str = "doc_id", similarity: int =
     with Workspace(df.sparkSession) as work:
         found = work.keep(keyed(texts, similarity), "sketches")
         documents = found.where("key IS NULL").select("id", "name", *[F.col("sketch")[i].alias(c) for i, c in enumerate(SKETCH)])
+        documents = work.keep(documents, "documents")
         sets = documents.where("n > 0").groupBy("name").agg(F.min("id").alias("stand"), *[F.first(c).alias(c) for c in SKETCH])
         sets = work.keep(sets.where("stand IS NOT NULL"), "sets")
         met = work.keep(meetings(found.where("key IS NOT NULL").select("key", "name", "slack")), "meetings")
+        work.drop(found)
         joined = linked_sets(met, sets, texts, similarity, work)
 
         groups = sets.select("name", "stand").join(joined.toDF("name", "component"), "name")

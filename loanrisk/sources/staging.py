@@ -3,6 +3,8 @@
 They live in a folder of their own under the session's shared checkpoint folder,
 so every executor can read them and a lost executor costs nothing but its
 running tasks. The folder is removed when the program ends, or earlier by a `Workspace`.
+Once a table is written nothing reads the shuffle files behind it, so they are removed at once
+and a job of many steps needs disk for its largest step, not for all of them.
 """
 
 from __future__ import annotations
@@ -15,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanrisk.session import shared_path
 
+#: Setting with which Spark removes an action's shuffle files when the action ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path no earlier run has used, removed again when this program ends."""
@@ -58,7 +63,13 @@ class Workspace:
 
 
 def _written(df: DataFrame, path: str) -> DataFrame:
-    df.write.option("compression", "zstd").parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP)
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
