@@ -3,8 +3,8 @@
 For each key among the delivered rows the line with the greatest line_id
 wins (a `max_by` aggregation, combined map-side, so a loan delivered many
 times never gathers in one task). Existing rows whose key was delivered are
-replaced with a left anti join; every other existing row, repeats included,
-is kept unchanged. A missing key part equals only another missing one. Merging the same
+replaced with a left anti join, which only rows that pass a bit map of the delivered
+keys take part in; every other existing row, repeats included, is kept unchanged. A missing key part equals only another missing one. Merging the same
 delivery again, also into the merged table, gives the same table.
 """
 
@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanrisk.operators import screen
+
 ACQUISITION_KEY = ["loan_identifier"]
 PERFORMANCE_KEY = ["loan_identifier", "monthly_reporting_period"]
 
@@ -35,8 +37,11 @@ def upsert(current: DataFrame, delivered: DataFrame, key: list[str], order: str
     columns = current.columns
     winners = latest_delivered(delivered, key, order)
     keys = winners.select(*key)
-    kept = current.join(keys, _matches(current, keys, key), "left_anti")
-    return kept.select(*columns).unionByName(winners.select(*columns))
+    marks = screen.marked(keys.select(F.xxhash64(*key)))
+    untouched = screen.passing(current, F.xxhash64(*key), marks, others=True)
+    concerned = screen.passing(current, F.xxhash64(*key), marks)
+    kept = concerned.join(keys, _matches(concerned, keys, key), "left_anti")
+    return untouched.select(*columns).unionByName(kept.select(*columns)).unionByName(winners.select(*columns))
 
 
 def classify(current: DataFrame, delivered: DataFrame, key: list[str], order: str = "line_id") -> DataFrame:
