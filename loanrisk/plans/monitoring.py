@@ -14,7 +14,7 @@ from loanrisk.functions.columns import (
 )
 from loanrisk.operators import applications as apps
 from loanrisk.operators import features as feat
-from loanrisk.operators import history, metrics, prepare
+from loanrisk.operators import history, metrics, prepare, screen
 from loanrisk.operators.common import count_rows
 from loanrisk.plans.deployment import flag_loans
 from loanrisk.plans.exploration import complete_train_rows
@@ -130,11 +130,14 @@ def delinquency_curves_by_vintage(spark: SparkSession, data_dir: str) -> DataFra
 def repeated_loan_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loan-months delivered more than once: verbatim copies, restatements and costs counted twice.
 
-    Rows are told apart by a digest of all their columns, so only the key, the digest and the costs are shuffled.
+    Most loan-months have one row, so hashes of the keys are counted first and only rows whose
+    hash may repeat go on. They are told apart by a digest of all their columns.
     """
     perf = tables.performance(spark, data_dir)
     cost = F.coalesce("foreclosure_costs", F.lit(0))
     key = ["loan_identifier", "monthly_reporting_period"]
+    hashes = perf.groupBy(F.xxhash64(*key).alias("hashed")).agg(count_rows().alias("n")).where("n > 1")
+    perf = screen.passing(perf, F.xxhash64(*key), screen.marked(hashes.select("hashed")))
     versions = perf.groupBy(*key, F.sha2(F.to_json(F.struct(*perf.columns)), 256).alias("version")).agg(
         count_rows().alias("n"), F.sum(cost).alias("all_costs"), F.max(cost).alias("cost")
     )

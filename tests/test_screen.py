@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanrisk.operators import merge, screen
+from loanrisk.plans import monitoring
 
 
 @pytest.fixture
@@ -34,3 +35,8 @@ def test_merging_exchanges_no_row_that_was_surely_not_delivered(spark, no_broadc
     assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
     found = {r.k: r.v for r in merged.collect()}
     assert found == {str(i): "old" for i in range(2000)} | {"5": "newer", None: "none"}
+
+
+def test_only_loan_months_that_may_repeat_are_told_apart(spark, small_dir):
+    plan = monitoring.repeated_loan_months(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi" in plan
