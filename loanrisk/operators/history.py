@@ -4,6 +4,7 @@ The history is the largest table and one loan may be reported far more often
 than the others. Every per-loan result here is therefore an aggregation with
 partial (map-side) combining: the latest record is a `min` over an ordering
 struct rather than a window, so no loan's rows ever need to meet in one task.
+Structs are combined by sorting, so only records of a loan's latest date get that far.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.functions.columns import composite_key, digits_status, parse_month_day_year
+from loanrisk.operators import screen
 
 # Columns reported from a loan's latest record, in the order used to break ties
 # between records of the same month (ascending, NULLs last).
@@ -60,16 +62,15 @@ def min_months_to_maturity(perf: DataFrame) -> DataFrame:
 def latest_performance(perf: DataFrame, tie_columns: list[str] = LATEST_TIE_ORDER) -> DataFrame:
     """Each loan's latest record (by parsed reporting date) and its smallest
     adjusted months to maturity over all records."""
+    perf = perf.where(F.col("loan_identifier").isNotNull())
     date = reporting_date(perf)
-    best = (
-        perf.where(F.col("loan_identifier").isNotNull())
-        .groupBy("loan_identifier")
-        .agg(
-            F.min(latest_record_key(date, tie_columns)).alias("latest"),
-            F.min("adjusted_months_to_maturity").alias("min_adjusted_months_to_maturity"),
-        )
+    loans = perf.groupBy("loan_identifier").agg(
+        F.max(date).alias("latest_date"), F.min("adjusted_months_to_maturity").alias("min_adjusted_months_to_maturity")
     )
-    return best.select(
+    marks = screen.marked(loans.select(F.xxhash64("loan_identifier", "latest_date")))
+    newest = screen.passing(perf, F.xxhash64("loan_identifier", date), marks)
+    best = newest.groupBy("loan_identifier").agg(F.min(latest_record_key(date, tie_columns)).alias("latest"))
+    return best.join(loans, "loan_identifier").select(
         "loan_identifier",
         F.col("latest.reporting_month").alias("reporting_month"),
         F.col("latest.current_interest_rate").alias("current_interest_rate"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from loanrisk.operators import merge, screen
+from loanrisk.operators import history, merge, screen
 from loanrisk.plans import monitoring
 
 
@@ -40,3 +40,14 @@ def test_merging_exchanges_no_row_that_was_surely_not_delivered(spark, no_broadc
 def test_only_loan_months_that_may_repeat_are_told_apart(spark, small_dir):
     plan = monitoring.repeated_loan_months(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "LeftSemi" in plan
+
+
+def test_only_records_of_the_latest_date_are_sorted(spark):
+    rows = [("a", f"{m:02}/01/2015", str(m % 3)) for m in range(1, 13)] + [("a", "12/01/2015", "X"), ("b", None, "1"), ("b", "?", "0")]
+    perf = spark.createDataFrame(rows, "loan_identifier string, monthly_reporting_period string, current_loan_delinquency_status string")
+    others = {"loan_age": "int", "current_interest_rate": "decimal(14,10)", "metropolitan_statistical_area_msa": "string",
+              "foreclosure_date": "string", "principal_forgiveness_amount": "decimal(11,2)", "adjusted_months_to_maturity": "int"}
+    latest = history.latest_performance(perf.withColumns({c: F.lit(None).cast(t) for c, t in others.items()}))
+    found = {r.loan_identifier: (str(r.reporting_month), r.current_loan_delinquency_status) for r in latest.collect()}
+    assert found == {"a": ("2015-12-01", "0"), "b": ("None", "0")}
+    assert "LeftSemi" in latest._jdf.queryExecution().executedPlan().toString()
