@@ -1,26 +1,23 @@
 """Continuous scoring of loan applications with the saved network.
 
-The network is read once, when the stream starts. A stateful operator keyed
-by request id (`applyInPandasWithState`) lets each request through once: the
-earliest arrival among the rows of the micro-batch that first brings it;
-later copies find the id in the state and are dropped. Each batch's
+The network is read once, when the stream starts. A stateful aggregation keyed
+by request id lets each request through once: the earliest arrival among the
+rows of the micro-batch that first brings it. The state keeps the times of the
+first and the last micro-batch with the id, which differ once a later copy
+comes, and that copy is dropped. Each batch's
 decisions go to the batch's own folder of the append-only decision table; as
 the state is checkpointed with the batch, a replayed batch lets the same
 requests through and rewrites the same folder, so a restart adds no duplicate
 and loses no request. Per batch the work is
-the size of the batch; the state holds one flag per request id seen.
+the size of the batch; the state holds one row per request id seen.
 """
 
 from __future__ import annotations
 
 import os
-import sys
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from loanrisk.operators import applications as apps
 from loanrisk.operators import network as nn
@@ -28,36 +25,20 @@ from loanrisk.streaming.tables import run_to_end, stream_root, write_batch
 
 DECISION_COLUMNS = ["request_id", "received_at", "p", "at_risk", "reason"]
 DECISION_SCHEMA = "request_id string, received_at timestamp, p double, at_risk boolean, reason string"
-FIRST_SCHEMA = "request_id string, received_at timestamp, values array<double>, reason string"
-
-# The per-request function runs on executors; ship it by value so they need
-# pandas but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _first_arrival(key, frames, state):
-    """Emit a request id's earliest row the first time the id is seen."""
-    rows = [f for f in frames]
-    if state.exists:
-        return
-    batch = pd.concat(rows, ignore_index=True)
-    earliest = batch.sort_values("received_at", kind="stable").head(1)
-    state.update((True,))
-    yield earliest[["request_id", "received_at", "values", "reason"]]
 
 
 def first_arrivals(requests: DataFrame, width: int) -> DataFrame:
     """Each request id once, from its earliest arrival in the batch that brings it.
 
-    The rejection reason is decided before the stateful step, on the JVM, so
-    NULL and NaN elements keep their distinction.
+    In a stream the current time is that of the micro-batch, also when it is replayed.
     """
-    checked = requests.select(
-        "request_id", "received_at", "values", apps.rejection_reason(F.col("values"), width).alias("reason")
-    )
-    return checked.groupBy("request_id").applyInPandasWithState(
-        _first_arrival, FIRST_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
+    timed = requests.select("request_id", "received_at", "values", F.current_timestamp().alias("batch"))
+    undated = F.col("received_at").isNull().alias("undated")
+    seen = timed.groupBy("request_id").agg(
+        F.min(F.struct("batch", undated, "received_at", "values")).alias("first"), F.max("batch").alias("last")
     )
+    new = seen.where(F.col("first.batch") == F.col("last")).select("request_id", "first.received_at", "first.values")
+    return new.withColumn("reason", apps.rejection_reason(F.col("values"), width))
 
 
 def decision_folder(root: str) -> str:
@@ -75,5 +56,6 @@ def score_stream(spark: SparkSession, requests: DataFrame, net: nn.Network, name
         write_batch(apps.decide(first, net).select(*DECISION_COLUMNS), folder, batch_id)
 
     write_batch(spark.createDataFrame([], DECISION_SCHEMA), folder, -1)
-    run_to_end(first_arrivals(requests, len(net.features)).writeStream.foreachBatch(apply), os.path.join(root, "checkpoint"))
+    first = first_arrivals(requests, len(net.features))
+    run_to_end(first.writeStream.outputMode("update").foreachBatch(apply), os.path.join(root, "checkpoint"))
     return spark.read.parquet(folder).select(*DECISION_COLUMNS)

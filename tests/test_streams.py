@@ -141,3 +141,13 @@ def test_compaction_keeps_results(spark, small_dir, scratch_dir):
 
     snaps = os.listdir(os.path.join(stream_root(spark, "compacted_latest", live), "snapshots"))
     assert any(s.startswith("upto=") and s != "upto=-2" for s in snaps)
+
+
+def test_requests_are_let_through_once_without_python(spark):
+    # Requests made up for the test.
+    rows = [("r1", 5, [1.0]), ("r1", 3, [2.0]), ("r1", None, [0.0]), ("r2", None, None), (None, 4, [1.0, 2.0])]
+    requests = spark.createDataFrame(rows, "request_id string, s long, values array<double>")
+    first = stream_apps.first_arrivals(requests.selectExpr("request_id", "timestamp_seconds(s) AS received_at", "values"), 1)
+    assert "Pandas" not in first._jdf.queryExecution().executedPlan().toString()
+    found = {r.request_id: (r["values"], r.reason) for r in first.collect()}
+    assert found == {"r1": ([2.0], None), "r2": (None, "missing"), None: ([1.0, 2.0], "wrong_length")}
