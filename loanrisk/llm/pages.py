@@ -16,8 +16,7 @@ from __future__ import annotations
 import html as markup
 import re
 import sys
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -37,8 +36,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 TEMPLATE_SHARE, TEMPLATE_PAGES = 0.5, 3
 #: Pages of a host that all others are aligned with. What stands on half of the pages is missing on all of these once in 256 hosts.
 REFERENCES = 8
-#: Elements with more sections than this are lists, and taken as one section.
-MOST_SECTIONS = 50
 #: Tasks that the pages of one host can be spread over when they meet its template.
 HOST_PARTS = 64
 #: Blocks outside articles that are links for the most part are navigation.
@@ -156,69 +153,144 @@ def outlined(page: str | None) -> tuple[list[int], list[int], list[str]]:
     place and the whole text of a section; it is 0 without text, and for blocks inside an article.
     """
     sections, blocks = read_page(page or "")
-    children = Counter(parent for parent, _ in sections)
-    holder: list[int] = []  # the section itself, or the list that it is a part of
-    for i, (parent, _) in enumerate(sections):
-        above = holder[parent] if i else 0
-        holder.append(above if i and (above != parent or children[parent] > MOST_SECTIONS) else i)
     own: dict[int, list[str]] = {}
     for section, block in blocks:
         if section >= 0:
-            own.setdefault(holder[section], []).append(block)
+            own.setdefault(section, []).append(block)
     keys = {i: (xxhash.xxh3_64_intdigest("\n".join(texts).encode("utf-8", "replace"), sections[i][1]) >> 1) | 1 for i, texts in own.items()}
-    number = {i: n for n, i in enumerate(i for i, h in enumerate(holder) if h == i)}
-    outline = [x for i in number for x in (number.get(sections[i][0], -1), sections[i][1], keys.get(i, 0))]
-    return outline, [keys[holder[s]] if s >= 0 else 0 for s, _ in blocks], [block for _, block in blocks]
+    outline = [x for i, (parent, place) in enumerate(sections) for x in (parent, place, keys.get(i, 0))]
+    return outline, [keys[s] if s >= 0 else 0 for s, _ in blocks], [block for _, block in blocks]
 
 
-def best_children(one: list[int], two: list[int], weights: dict[tuple[int, int], int]) -> tuple[int, list[tuple[int, int]]]:
-    """The heaviest matching of two lists of sections that keeps their order."""
+def best_children(
+    one: Sequence[int], two: Sequence[int], weights: dict[tuple[int, int], int], plain: dict[int, int] | None = None
+) -> tuple[int, list[tuple[int, int]]]:
+    """The heaviest matching of two lists of sections that keeps their order.
+
+    A pair without a weight of its own weighs what its kinds without texts (`plain`) do.
+    """
     if not one or not two:
         return 0, []
-    best = [[0] * (len(two) + 1) for _ in range(len(one) + 1)]
-    for i, a in enumerate(one, 1):
-        for j, b in enumerate(two, 1):
-            best[i][j] = max(best[i - 1][j], best[i][j - 1], best[i - 1][j - 1] + weights.get((a, b), 0))
+    plain = plain or {}
+    bare = {p: np.array([weights.get((p, plain.get(b, b)), 0) for b in two], np.int32) for p in {plain.get(a, a) for a in one}}
+    own: dict[int, list[tuple[int, int]]] = {}
+    for (a, b), weight in weights.items():
+        own.setdefault(a, []).append((b, weight))
+    at: dict[int, list[int]] = {}
+    for j, b in enumerate(two):
+        at.setdefault(b, []).append(j)
+    best = np.zeros((len(one) + 1, len(two) + 1), np.int32)
+    for i, a in enumerate(one):
+        row = bare[plain.get(a, a)].copy()
+        for b, weight in own.get(a, ()):
+            row[at.get(b, [])] = weight
+        np.maximum(best[i, 1:], best[i, :-1] + row, out=best[i + 1, 1:])
+        np.maximum.accumulate(best[i + 1], out=best[i + 1])
     i, j, pairs = len(one), len(two), []
     while i and j:
-        if best[i][j] == best[i - 1][j]:
+        if best[i, j] == best[i - 1, j]:
             i -= 1
-        elif best[i][j] == best[i][j - 1]:
+        elif best[i, j] == best[i, j - 1]:
             j -= 1
         else:
             i, j = i - 1, j - 1
             pairs.append((one[i], two[j]))
-    return best[-1][-1], pairs
+    return int(best[-1, -1]), pairs
+
+
+def kinds_by_depth(outline: list[int], shared: set[int], kinds: dict[tuple, int], plain: dict[int, int]) -> list[set[int]]:
+    """Number the kinds of sections in an outline, and list them by depth, the root first.
+
+    Sections are of one kind if their places, their shared texts and their children's kinds are the
+    same, so all entries of a long list with texts of their own are one kind. `plain` has each kind without texts.
+    """
+    parents, places, keys = outline[::3], outline[1::3], outline[2::3]
+    depths, below = [0], [[] for _ in parents]
+    for i, parent in enumerate(parents[1:], 1):
+        depths.append(depths[parent] + 1)
+        below[parent].append(i)
+    levels: list[set[int]] = [set() for _ in range(max(depths) + 1)]
+    found = [0] * len(parents)
+    for i in reversed(range(len(parents))):  # sections come after their parents
+        children = tuple([found[c] for c in below[i]])
+        bare = kinds.setdefault((places[i], 0, tuple([plain[c] for c in children])), len(kinds))
+        found[i] = kinds.setdefault((places[i], keys[i] if keys[i] in shared else 0, children), len(kinds))
+        plain[bare] = plain[found[i]] = bare
+        levels[depths[i]].update((bare, found[i]))
+    return levels
 
 
 def constant_sections(page: list[int], other: list[int]) -> set[int]:
-    """Keys of the sections that simple tree matching aligns in two outlines and that have the same text.
+    """Keys of the sections that simple tree matching aligns in two outlines and that have the same text."""
+    return matching(page, other)[1]
+
+
+def matching(page: list[int], other: list[int]) -> tuple[int, set[int]]:
+    """Weight of the largest alignment of two outlines, and the keys of the sections in it that have the same text.
 
     A matched pair weighs one, and one more for equal text, which decides between neighbours that are alike.
+    Only pairs of kinds are weighed, and with their texts only those that have one in common.
+    Outlines without a common text are not aligned.
     """
-    trees = []
-    for outline in (page, other):
-        children: list[list[int]] = [[] for _ in outline[::3]]
-        for i, parent in enumerate(outline[::3]):
-            if parent >= 0:
-                children[parent].append(i)
-        trees.append((outline[1::3], outline[2::3], children))
-    (places, keys, below), (other_places, other_keys, other_below) = trees
-    alike: dict[int, list[int]] = {}
-    for j, place in enumerate(other_places):
-        alike.setdefault(place, []).append(j)
-    weights, chosen = {}, {}
-    for i in reversed(range(len(places))):  # sections come after their parents
-        for j in alike.get(places[i], ()):
-            more, chosen[i, j] = best_children(below[i], other_below[j], weights)
-            weights[i, j] = 1 + (keys[i] == other_keys[j] != 0) + more
-    constant, matched = set(), [(0, 0)]
+    shared = set(page[2::3]).intersection(other[2::3]) - {0}
+    if not shared:
+        return 0, set()
+    kinds: dict[tuple, int] = {}
+    plain: dict[int, int] = {}
+    levels, other_levels = kinds_by_depth(page, shared, kinds, plain), kinds_by_depth(other, shared, kinds, plain)
+    sections = list(kinds)
+    weights: dict[tuple[int, int], int] = {}
+    chosen: dict[tuple[int, int], list[tuple[int, int]]] = {}
+    partners: dict[int, set[int]] = {}  # kinds of the level below that have a text in common
+    for level, other_level in reversed(list(zip(levels, other_levels))):
+        alike: dict[tuple[int, int], list[int]] = {}
+        holders: dict[int, set[int]] = {}
+        for b in other_level:
+            place, key, children = sections[b]
+            if key or plain[b] == b:
+                alike.setdefault((place, key), []).append(b)
+            for child in children:
+                holders.setdefault(child, set()).add(b)
+        met: dict[int, set[int]] = {}
+        for a in level:
+            place, key, children = sections[a]
+            texts = {b for c in set(children) for d in partners.get(c, ()) for b in holders.get(d, ())}
+            if key:
+                texts.update(alike.get((place, key), ()))
+            if texts:
+                met[a] = texts
+            for b in texts or (alike.get((place, 0), ()) if plain[a] == a else ()):
+                weights[a, b], chosen[a, b] = weighed(sections[a], sections[b], weights, plain, partners)
+        partners = met
+    constant, matched = set(), {(a, b) for a in levels[0] for b in partners.get(a, ())}
+    total, seen = sum(weights[pair] for pair in matched), set(matched)
     while matched:
-        i, j = matched.pop()
-        if keys[i] == other_keys[j] != 0:
-            constant.add(keys[i])
-        matched += chosen[i, j]
-    return constant
+        a, b = matched.pop()
+        if sections[a][1] == sections[b][1] != 0:
+            constant.add(sections[a][1])
+        further = {pair for pair in chosen[a, b] if pair in chosen} - seen
+        seen |= further
+        matched |= further
+    return total, constant
+
+
+def weighed(
+    one: tuple, two: tuple, weights: dict[tuple[int, int], int], plain: dict[int, int], partners: dict[int, set[int]]
+) -> tuple[int, list[tuple[int, int]]]:
+    """Weight of two matched kinds with all below them, and the pairs of their children.
+
+    Nothing outweighs a match of equal kinds, so equal children at both ends are matched at once.
+    """
+    (_, key, first), (_, other_key, second) = one, two
+    most = min(len(first), len(second))
+    start = next((i for i in range(most) if first[i] != second[i]), most)
+    end = next((i for i in range(most - start) if first[-1 - i] != second[-1 - i]), most - start)
+    equal = [*first[:start], *first[len(first) - end :]]
+    first, second = first[start : len(first) - end], second[start : len(second) - end]
+    between = {(a, b) for a in {plain[c] for c in first} for b in {plain[c] for c in second}}
+    between |= {(a, b) for a in set(first) for b in partners.get(a, ())}
+    more, pairs = best_children(first, second, {pair: weights[pair] for pair in between if pair in weights}, plain)
+    return 1 + (key == other_key != 0) + more + sum([weights[c, c] for c in equal]), [*pairs, *[(c, c) for c in set(equal)]]
 
 
 def template_of_hosts(pages: DataFrame) -> DataFrame:

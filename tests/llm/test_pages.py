@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
-from loanrisk.llm.pages import best_children, constant_sections, extract_main_text, outlined
+from loanrisk.llm.pages import best_children, constant_sections, extract_main_text, matching, outlined
 
 RNG = random.Random(5)
 
@@ -55,3 +55,31 @@ def test_odd_pages_are_aligned():
     for page in (deep, long, "<div><p>", "text <b>only"):
         outline, keys, blocks = outlined(page)
         assert len(keys) == len(blocks) and constant_sections(outline, outline) == {k for k in keys if k}
+
+
+def test_each_section_of_a_long_list_is_judged_by_itself(spark):
+    """Eighty sections beside each other, of which every second one is the same on all pages."""
+
+    def page(i: int) -> str:
+        return "".join(f"<div><div>{f'Offer {n}' if n % 2 else f'Story {i} part {n}'}</div></div>" for n in range(80 + i % 2))
+
+    found = texts_of(spark, [("http://a/", page(i)) for i in range(9)])
+    assert found == ["\n\n".join(f"Story {i} part {n}" for n in range(0, 80 + i % 2, 2)) for i in range(9)]
+
+
+def test_alignment_by_kinds_is_the_heaviest():
+    """Against matching every pair of sections of small random trees."""
+
+    def grown(depth: int) -> str:
+        return "".join(f"<div class={RNG.choice('xy')}>{RNG.choice(['', 'a', 'b', RNG.random()])}{grown(depth - 1)}</div>" for _ in range(RNG.randint(0, 3) * (depth > 0)))
+
+    def weight(one: list[int], two: list[int], i: int, j: int) -> int:
+        first, second = ([c for c, parent in enumerate(o[::3]) if parent == at] for o, at in ((one, i), (two, j)))
+        below = {(a, b): weight(one, two, a, b) for a in first for b in second if one[3 * a + 1] == two[3 * b + 1]}
+        return 1 + (one[3 * i + 2] == two[3 * j + 2] != 0) + best_children(first, second, below)[0]
+
+    for _ in range(100):
+        one, two = outlined(grown(3))[0], outlined(grown(3))[0]
+        total, constant = matching(one, two)
+        assert constant == constant_sections(one, two) and constant <= set(one[2::3]) & set(two[2::3])
+        assert total == weight(one, two, 0, 0) or not set(one[2::3]) & set(two[2::3]) - {0}
