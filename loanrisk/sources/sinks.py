@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from loanrisk.session import warehouse_dir
 
 DEFAULT_DATABASE = "loanrisk"
+#: Setting for how many files a task may have open at once; it sorts its rows only if it has more partitions.
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def ensure_database(spark: SparkSession, database: str = DEFAULT_DATABASE) -> str:
@@ -37,7 +39,12 @@ def replace_table(
     ensure_database(spark, database)
     folder = f"{warehouse_dir(spark)}/{database}.versions/{name}-{uuid.uuid4().hex}"
     writer = df.write.partitionBy(*partition_by) if partition_by else df.write
-    writer.parquet(folder)
+    before = spark.conf.get(OPEN_FILES)
+    spark.conf.set(OPEN_FILES, "64")
+    try:
+        writer.parquet(folder)
+    finally:
+        spark.conf.set(OPEN_FILES, before)
     spark.sql(f"DROP TABLE IF EXISTS {qualified(name, database)}")
     escaped = folder.replace("'", "\\'")
     spark.sql(f"CREATE TABLE {qualified(name, database)} USING parquet LOCATION '{escaped}'")
