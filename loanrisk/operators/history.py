@@ -25,6 +25,15 @@ LATEST_TIE_ORDER = [
     "foreclosure_date",
     "principal_forgiveness_amount",
 ]
+# The same columns in the order in which they are returned.
+REPORTED = [
+    "current_interest_rate",
+    "loan_age",
+    "metropolitan_statistical_area_msa",
+    "foreclosure_date",
+    "principal_forgiveness_amount",
+    "current_loan_delinquency_status",
+]
 
 
 def reporting_date(perf: DataFrame) -> Column:
@@ -36,19 +45,14 @@ def month_index(date: Column) -> Column:
     return F.year(date) * 12 + F.month(date) - 1
 
 
-def _nulls_last(c: Column) -> list[Column]:
-    return [c.isNull(), c]
-
-
 def latest_record_key(date: Column, tie_columns: list[str]) -> Column:
     """A struct whose minimum is the latest record: latest date first (undated
-    records last), then the tie columns ascending with NULLs last."""
-    fields = [date.isNull(), -F.unix_date(date)]
+    records last), then the tie columns ascending with NULLs last. It has each
+    tie column once, under its own name, because records are sorted with it."""
+    fields = [date.isNull().alias("undated"), (-F.unix_date(date)).alias("age")]
     for c in tie_columns:
-        fields += _nulls_last(F.col(c))
-    named = [f.alias(f"k{i}") for i, f in enumerate(fields)]
-    payload = [F.col(c).alias(c) for c in tie_columns]
-    return F.struct(*named, date.alias("reporting_month"), *payload)
+        fields += [F.col(c).isNull().alias(f"no_{c}"), F.col(c).alias(c)]
+    return F.struct(*fields, date.alias("reporting_month"))
 
 
 def min_months_to_maturity(perf: DataFrame) -> DataFrame:
@@ -61,7 +65,11 @@ def min_months_to_maturity(perf: DataFrame) -> DataFrame:
 
 def latest_performance(perf: DataFrame, tie_columns: list[str] = LATEST_TIE_ORDER) -> DataFrame:
     """Each loan's latest record (by parsed reporting date) and its smallest
-    adjusted months to maturity over all records."""
+    adjusted months to maturity over all records.
+
+    The record has the tie columns. Later ones of LATEST_TIE_ORDER cannot change earlier
+    ones, so a job that needs only the first few gets the same values from fewer columns.
+    """
     perf = perf.where(F.col("loan_identifier").isNotNull())
     date = reporting_date(perf)
     loans = perf.groupBy("loan_identifier").agg(
@@ -70,16 +78,9 @@ def latest_performance(perf: DataFrame, tie_columns: list[str] = LATEST_TIE_ORDE
     marks = screen.marked(loans.select(F.xxhash64("loan_identifier", "latest_date")))
     newest = screen.passing(perf, F.xxhash64("loan_identifier", date), marks)
     best = newest.groupBy("loan_identifier").agg(F.min(latest_record_key(date, tie_columns)).alias("latest"))
+    reported = [c for c in REPORTED if c in tie_columns]
     return best.join(loans, "loan_identifier").select(
-        "loan_identifier",
-        F.col("latest.reporting_month").alias("reporting_month"),
-        F.col("latest.current_interest_rate").alias("current_interest_rate"),
-        F.col("latest.loan_age").alias("loan_age"),
-        F.col("latest.metropolitan_statistical_area_msa").alias("metropolitan_statistical_area_msa"),
-        F.col("latest.foreclosure_date").alias("foreclosure_date"),
-        F.col("latest.principal_forgiveness_amount").alias("principal_forgiveness_amount"),
-        F.col("latest.current_loan_delinquency_status").alias("current_loan_delinquency_status"),
-        "min_adjusted_months_to_maturity",
+        "loan_identifier", "latest.reporting_month", *[f"latest.{c}" for c in reported], "min_adjusted_months_to_maturity"
     )
 
 

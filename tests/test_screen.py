@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loanrisk.operators import history, merge, screen
 from loanrisk.plans import monitoring
+from loanrisk.sources import tables
 
 
 @pytest.fixture
@@ -51,3 +52,11 @@ def test_only_records_of_the_latest_date_are_sorted(spark):
     found = {r.loan_identifier: (str(r.reporting_month), r.current_loan_delinquency_status) for r in latest.collect()}
     assert found == {"a": ("2015-12-01", "0"), "b": ("None", "0")}
     assert "LeftSemi" in latest._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_first_tie_columns_suffice_for_their_own_values(spark, small_dir):
+    perf = tables.performance(spark, small_dir)
+    names = ["loan_identifier", "reporting_month", "current_loan_delinquency_status"]
+    few, whole = (history.latest_performance(perf, ties).select(*names) for ties in (history.LATEST_TIE_ORDER[:1], history.LATEST_TIE_ORDER))
+    assert sorted(few.collect(), key=str) == sorted(whole.collect(), key=str)
+    assert "foreclosure_date" not in few._jdf.queryExecution().executedPlan().toString()
