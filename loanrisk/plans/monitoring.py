@@ -82,7 +82,7 @@ def active_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     perf = tables.performance(spark, data_dir)
     ended = perf.where(F.trim("zero_balance_code") != "").select("loan_identifier")
     flagged = flag_loans(spark, data_dir).where("at_risk").join(ended, "loan_identifier", "left_anti")
-    latest = history.latest_performance(perf)
+    latest = history.latest_performance(perf, history.LATEST_TIE_ORDER[:1])
     return flagged.join(latest, "loan_identifier").select(
         "loan_identifier", "p", "reporting_month", "current_loan_delinquency_status"
     )
