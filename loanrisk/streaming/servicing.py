@@ -50,7 +50,8 @@ def delinquency_counts(rows: DataFrame) -> DataFrame:
     return rows.groupBy(month, "current_loan_delinquency_status").agg(F.count(F.lit(1)).alias("n"))
 
 
-LATEST_STATUS_TIES = history.LATEST_TIE_ORDER
+# The status and loan age that the table shows; later tie columns cannot change these two.
+LATEST_STATUS_TIES = history.LATEST_TIE_ORDER[:2]
 # Change folders accumulated before they are folded into a snapshot.
 COMPACT_AFTER = 100
 
