@@ -25,6 +25,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanrisk.operators import screen
 from loanrisk.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -204,7 +205,9 @@ def train_on(documents: DataFrame, labels: DataFrame) -> dict[int, float]:
     """A classifier from the documents that `labels` confirm as toxic, and from all documents as the mixture. None is held out."""
     seen = documents.select("doc_id", "text").where(~held_out())
     confirmed = labels.where("toxic = 1").select("doc_id").distinct()
-    return train(seen.join(confirmed, "doc_id", "left_semi"), seen)
+    key = F.xxhash64(F.col("doc_id").cast("string"))
+    may = screen.passing(seen, key, screen.marked(confirmed.select(key)))  # so that the join exchanges few texts
+    return train(may.join(confirmed, "doc_id", "left_semi"), seen)
 
 
 def toxicity_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+from loanrisk.llm import toxicity as classifier
 from loanrisk.llm.toxicity import estimate_prior, fit, fit_weights, toxicity, train
 
 RNG = random.Random(11)
@@ -61,3 +62,19 @@ def test_new_texts_are_scored_by_what_confirmed_ones_have_in_common(spark):
     score = [r.score for r in sorted(rows.collect())]
     assert all(0 <= s < 0.5 for s in score[:5]) and min(score[5:]) > 0.7
     assert train(frames[0].limit(0), frames[1]) == {-1: -10.0} == train(frames[0], frames[1].limit(0))
+
+
+def test_only_texts_that_may_be_confirmed_are_exchanged(spark, monkeypatch):
+    monkeypatch.setattr(classifier, "train", lambda confirmed, unlabelled: confirmed)
+    documents = spark.range(3000).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    labels = spark.range(3000).selectExpr("id AS doc_id", "CAST(id % 100 = 0 AS int) AS toxic")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        found = classifier.train_on(documents, labels)
+        assert "BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()
+        seen = documents.where(~classifier.held_out()).where("doc_id % 100 = 0")
+        assert sorted(r.doc_id for r in found.collect()) == sorted(r.doc_id for r in seen.collect())
+    finally:
+        spark.conf.set(limit, before)
