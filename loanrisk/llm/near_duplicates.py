@@ -59,7 +59,7 @@ NEIGHBOURS = 4
 SKETCH_LONGS = 8
 #: Sets whose copies a task recognises; a full table is emptied.
 KEPT_SETS = 500_000
-#: Documents whose keys leave a task together.
+#: Documents whose keys or sets leave a task together, so that it never holds those of a whole batch.
 DOCUMENTS_TOGETHER = 200
 #: Longs of the bit map that spares most documents the second look.
 SCREEN_LONGS = 1 << 20
@@ -152,10 +152,10 @@ def keyed(texts: DataFrame, similarity: int) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, seen = WordHashes(), set()
         for batch in batches:
-            ids, texts = batch.column("id"), batch.column("text").to_pylist()
+            ids, texts = batch.column("id"), batch.column("text")
             for at in range(0, len(ids), DOCUMENTS_TOGETHER):
                 names, sketches, found = [], [], []
-                for text in texts[at : at + DOCUMENTS_TOGETHER]:
+                for text in texts.slice(at, DOCUMENTS_TOGETHER).to_pylist():
                     s = shingle_set(hashes.of(text), SHINGLE)
                     names.append(set_name(s))
                     sketches += [[len(s)], parity(s)]
@@ -257,6 +257,16 @@ def screen(ids: DataFrame) -> np.ndarray:
     return out
 
 
+def whole_sets(batch: pa.RecordBatch, hashes: WordHashes) -> Iterator[pa.RecordBatch]:
+    """Size, long bit sketch and shingles of each document of a batch, a few documents at a time."""
+    for at in range(0, len(batch), DOCUMENTS_TOGETHER):
+        part = batch.slice(at, DOCUMENTS_TOGETHER)
+        sets = [shingle_set(hashes.of(t), SHINGLE) for t in part.column("text").to_pylist()]
+        found = [s.view(np.uint8).reshape(-1, 8)[:, 3:].tobytes() for s in sets]
+        arrays = [pa.array([len(s) for s in sets], pa.int64()), pa.array(map(long_parity, sets), pa.binary()), pa.array(found, pa.binary())]
+        yield pa.RecordBatch.from_arrays([part.column("id"), *arrays], ["id", "size", "parity", "set"])
+
+
 def verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, similarity: int, work: Workspace) -> DataFrame:
     """The pairs `a`, `b` of names whose whole shingle sets are similar enough.
 
@@ -273,10 +283,7 @@ def verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, similarity: in
         for batch in batches:
             bit = batch.column("bit").to_numpy()
             batch = batch.filter(pa.array((held.value[bit >> 6] >> (bit & 63)) & 1 == 1))
-            sets = [shingle_set(hashes.of(t), SHINGLE) for t in batch.column("text").to_pylist()]
-            found = [s.view(np.uint8).reshape(-1, 8)[:, 3:].tobytes() for s in sets]
-            arrays = [pa.array([len(s) for s in sets], pa.int64()), pa.array(map(long_parity, sets), pa.binary()), pa.array(found, pa.binary())]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), *arrays], ["id", "size", "parity", "set"])
+            yield from whole_sets(batch, hashes)
 
     placed = texts.where("id IS NOT NULL").withColumn("bit", F.pmod(F.xxhash64("id"), F.lit(64 * SCREEN_LONGS)))
     found = placed.mapInArrow(read, "id long, size long, parity binary, set binary").join(wanted, "id").drop("id")

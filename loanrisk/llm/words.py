@@ -10,8 +10,8 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: Distinct words whose hashes a task keeps; a full table is emptied.
-KEPT_WORDS = 500_000
+#: Distinct words whose hashes a task keeps, in about 20 MB; a full table is emptied.
+KEPT_WORDS = 100_000
 
 
 class WordHashes(dict):
