@@ -23,18 +23,18 @@ import numpy as np
 import pandas as pd
 import xxhash
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanrisk.sources.staging import staged
+from loanrisk.sources.staging import Workspace, staged
 from loanrisk.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: A section belongs to the template when its text is the same on this share of a host's pages, and on so many at least.
 TEMPLATE_SHARE, TEMPLATE_PAGES = 0.5, 3
-#: Pages of a host that all others are aligned with. What stands on half of the pages is missing on all of these once in 256 hosts.
+#: Pages of a host that all others are aligned with at first. Sections that these do not decide are aligned with more pages.
 REFERENCES = 8
 #: Tasks that the pages of one host can be spread over when they meet its template.
 HOST_PARTS = 64
@@ -296,7 +296,10 @@ def weighed(
 def template_of_hosts(pages: DataFrame) -> DataFrame:
     """For each `_host` with a template, the keys of its sections (`_template`), by all pages of the host.
 
-    Every page is aligned with a few reference pages. Copies of a page count once.
+    Every page is aligned with a few reference pages. A section that stands on enough pages for the
+    template, but was not found constant on enough of them, is aligned with further pages
+    that have it, until enough are found or all pages that have it were compared with each other.
+    Copies of a page count once.
     """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -310,17 +313,58 @@ def template_of_hosts(pages: DataFrame) -> DataFrame:
         found = [set().union(*[constant_sections(o.tolist(), r.tolist()) for r in rs]) for o, rs in zip(outlines, references)]
         return pd.Series([sorted(keys) for keys in found], dtype=object)
 
-    distinct = pages.select("_host", "_html").mapInPandas(read, "_host string, content long, outline array<long>")
-    distinct = staged(distinct.dropDuplicates(["_host", "content"]), "page-outlines")
-    references = distinct.groupBy("_host", F.col("content") % REFERENCES).agg(F.min_by("outline", "content").alias("reference"), F.count(F.lit(1)).alias("n"))
-    references = references.groupBy("_host").agg(F.collect_list("reference").alias("references"), F.sum("n").alias("pages"))
-    references = references.where(F.col("pages") >= TEMPLATE_PAGES)
-    parts = F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))).alias("part")
-    spread = distinct.withColumn("part", (F.shiftright("content", 8) % HOST_PARTS).cast("int"))
-    aligned = spread.join(references.select("_host", "references", parts), ["_host", "part"])
-    counts = aligned.select("_host", F.explode(constant("outline", "references")).alias("key")).groupBy("_host", "key").agg(F.count(F.lit(1)).alias("n"))
-    common = counts.join(references.select("_host", "pages"), "_host").where((F.col("n") >= TEMPLATE_PAGES) & (F.col("n") >= TEMPLATE_SHARE * F.col("pages")))
-    return common.groupBy("_host").agg(F.collect_list("key").alias("_template"))
+    with Workspace(pages.sparkSession) as work:
+        distinct = pages.select("_host", "_html").mapInPandas(read, "_host string, content long, outline array<long>")
+        distinct = work.keep(distinct.dropDuplicates(["_host", "content"]), "page-outlines")
+        references = distinct.groupBy("_host", F.col("content") % REFERENCES).agg(F.min_by("outline", "content").alias("reference"), F.count(F.lit(1)).alias("n"))
+        references = references.groupBy("_host").agg(F.collect_list("reference").alias("references"), F.sum("n").alias("pages"))
+        references = references.where(F.col("pages") >= TEMPLATE_PAGES)
+        aligned = distinct.withColumn("part", part_of_host()).join(references.select("_host", "references", every_part()), ["_host", "part"])
+        # Each section of a page once as held, and once more if it is constant.
+        held = F.transform(own_keys(), lambda key: F.struct(key.alias("key"), F.lit(0).alias("constant")))
+        same = F.transform(constant("outline", "references"), lambda key: F.struct(key.alias("key"), F.lit(1).alias("constant")))
+        counts = aligned.select("_host", F.inline(F.concat(held, same))).groupBy("_host", "key")
+        counts = counts.agg(F.sum("constant").alias("n"), F.sum(1 - F.col("constant")).alias("held")).where(F.col("held") >= TEMPLATE_PAGES)
+        counts = counts.join(references.select("_host", F.greatest(F.lit(TEMPLATE_PAGES), TEMPLATE_SHARE * F.col("pages")).alias("enough")), "_host")
+        counts = work.keep(counts.where("held >= enough"), "common-sections")
+        common, undecided, partners = counts.where("n >= enough"), counts.where("n < enough"), REFERENCES
+        while not undecided.isEmpty():
+            counts = work.keep(aligned_with_holders(distinct, undecided, partners), "common-sections")
+            common = common.unionByName(counts.where("n >= enough"))
+            undecided = counts.where((F.col("n") < F.col("enough")) & (F.col("held") > partners))
+            partners *= 2
+        return staged(common.groupBy("_host").agg(F.collect_list("key").alias("_template")), "templates")
+
+
+def own_keys() -> Column:
+    """Keys of the sections with text in an `outline`, each once."""
+    return F.array_distinct(F.filter("outline", lambda x, i: (i % 3 == 2) & (x != 0)))
+
+
+def part_of_host() -> Column:
+    """The task among those of its host that a page falls to."""
+    return (F.shiftright("content", 8) % HOST_PARTS).cast("int")
+
+
+def every_part() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))).alias("part")
+
+
+def aligned_with_holders(distinct: DataFrame, sections: DataFrame, partners: int) -> DataFrame:
+    """The `sections` of hosts with `n`, on how many pages each is constant when all pages that have it are aligned
+    with about `partners` others that have it, or with all others if no more have it."""
+
+    @F.pandas_udf("boolean")
+    def constant(keys: pd.Series, outlines: pd.Series, others: pd.Series) -> pd.Series:
+        return pd.Series([key in constant_sections(o.tolist(), r.tolist()) for key, o, r in zip(keys, outlines, others)], dtype=bool)
+
+    holders = distinct.select("*", F.explode(own_keys()).alias("key")).join(sections.select("_host", "key", "held"), ["_host", "key"])
+    chosen = holders.where(F.pmod(F.xxhash64("content", "key"), F.col("held")) < partners)
+    chosen = chosen.select("_host", "key", F.col("content").alias("other"), F.col("outline").alias("reference"), every_part())
+    pairs = holders.withColumn("part", part_of_host()).join(chosen, ["_host", "key", "part"]).where("content != other")
+    same = pairs.where(constant("key", "outline", "reference")).select("_host", "key", "content").distinct()
+    found = same.groupBy("_host", "key").agg(F.count(F.lit(1)).alias("n"))
+    return sections.drop("n").join(found, ["_host", "key"], "left").select(*[F.coalesce("n", F.lit(0)).alias("n") if c == "n" else c for c in sections.columns])
 
 
 def extract_main_text(df: DataFrame) -> DataFrame:

@@ -40,6 +40,17 @@ def test_constant_sections_between_varying_ones_are_the_template(spark):
     assert texts_of(spark, []) == []
 
 
+def test_template_sections_that_reference_pages_lack(spark, monkeypatch):
+    """A notice on half of a host's pages belongs to the template, whichever page the others are first aligned with."""
+    monkeypatch.setattr("loanrisk.llm.pages.REFERENCES", 1)
+
+    def page(host: int, i: int) -> str:
+        return f"<div><p>Welcome</p></div><div><p>Story {host} {i}</p></div>" + "<div><p>Visit our shop</p></div>" * (i % 2)
+
+    pages = [(host, i) for host in range(8) for i in range(8)]
+    assert texts_of(spark, [(f"http://h{host}/", page(host, i)) for host, i in pages]) == [f"Story {host} {i}" for host, i in pages]
+
+
 def test_matching_is_the_heaviest_in_order():
     for _ in range(200):
         one, two = list(range(RNG.randint(0, 5))), list(range(RNG.randint(0, 5)))
