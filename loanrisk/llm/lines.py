@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk.session import checkpoint_root
-from loanrisk.sources.staging import staged
+from loanrisk.sources.staging import Workspace, staged
 from loanrisk.sources.tables import read_table
 
 #: In shorter lines the edit is one character: one word of so few makes a different statement.
@@ -26,6 +26,8 @@ WORDS_FOR_EDITS = 8
 DOUBLINGS = 31
 #: Places that lie between the first lines of two neighbouring ids in the order of lines.
 PLACES = 1 << 31
+#: Bits of the map that spares texts without wanted lines an exchange.
+SCREEN_BITS = 1 << 24
 LINE = ["one", "two"]
 PARTS = ["start", "end", "start_of_shorter", "end_of_shorter"]
 
@@ -116,7 +118,15 @@ def line_order(id: Column, place: Column) -> Column:
     return id.cast("decimal(20,0)") * F.lit(PLACES).cast("decimal(10,0)") + place
 
 
-def near_earlier(texts: DataFrame, distinct: DataFrame) -> DataFrame:
+def screened(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts whose `id` is wanted, and few others: a bit map of fixed size tells them apart without an exchange."""
+    bit = F.pmod(F.xxhash64("id"), F.lit(SCREEN_BITS))
+    word, place = F.shiftright(bit, 6).alias("word"), bit.bitwiseAND(63).cast("int")
+    bits = wanted.groupBy(word).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place)).alias("bits"))
+    return texts.select("*", word).join(F.broadcast(bits), "word").where(F.getbit("bits", place) == 1).select(*texts.columns)
+
+
+def near_earlier(texts: DataFrame, distinct: DataFrame, work: Workspace) -> DataFrame:
     """The distinct lines (`one`, `two`) that are one edit away from an earlier line."""
     keyed = distinct.select("first", "one", F.posexplode(F.array(*PARTS)).alias("part", "half")).where("half IS NOT NULL")
     shared = keyed.groupBy("half").agg((F.min("one") != F.max("one")).alias("shared")).where("shared")
@@ -126,13 +136,12 @@ def near_earlier(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     # Never NULL, so that no check for it is worked out before the rows are grouped.
     own = F.coalesce(F.expr(f"(first - place) div {PLACES}"), F.lit(0)).alias("id")
     places = wanted.groupBy(own).agg(F.collect_list(F.struct("first", "place", "one", "start", "end")).alias("places"))
-    # Once it is written its size is known, and while it is small the texts need no exchange to meet it.
-    places = staged(places, "places-of-lines")
-    found = texts.join(places, "id").select(F.explode("places").alias("at"), F.split("text", "\n").alias("lines"))
+    places = work.keep(places, "places-of-lines")
+    found = screened(texts, places).join(places, "id").select(F.explode("places").alias("at"), F.split("text", "\n").alias("lines"))
     found = found.select("at.*", F.get("lines", F.col("at.place")).alias("line"))
     found = found.where(F.xxhash64("line") == F.col("one")).dropDuplicates(["first"])  # rows may share an id
     short = F.size(F.split("line", " ")) < WORDS_FOR_EDITS
-    found = staged(found.select("first", "line", "start", "end", short.alias("short")), "lines-sharing-a-part")
+    found = work.keep(found.select("first", "line", "start", "end", short.alias("short")), "lines-sharing-a-part")
 
     items = found.withColumn("items", items_of(F.col("line"), F.col("short"))).withColumn("n", F.size("items"))
     emitted = neighbourhoods(items)
@@ -141,7 +150,8 @@ def near_earlier(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     line = found.select("first", "line", "short")
     pairs = pairs.join(line, "first").join(line.toDF("before", "other", "other_short"), "before").where("short = other_short")
     near = pairs.where(one_edit_apart(items_of(F.col("line"), F.col("short")), items_of(F.col("other"), F.col("short"))))
-    return distinct.join(near.select("first").distinct(), "first", "left_semi").select(*LINE)
+    near = work.keep(near.select("first").distinct(), "near-lines")
+    return distinct.join(near, "first", "left_semi").select(*LINE)
 
 
 def drop_repeated_lines(df: DataFrame, id_column: str = "doc_id") -> DataFrame:
@@ -163,13 +173,16 @@ def drop_repeated_lines(df: DataFrame, id_column: str = "doc_id") -> DataFrame:
     names = [F.xxhash64("line").alias("one"), F.xxhash64(F.lit(1), "line").alias("two")]
     distinct = with_parts(lines).select(line_order(F.col("id"), F.col("place")).alias("at"), *names, *PARTS).groupBy(*LINE)
     distinct = distinct.agg(F.min("at").alias("first"), *[F.min(c).alias(c) for c in PARTS], F.count(F.lit(1)).alias("n"))
-    distinct = staged(distinct, "distinct-lines")
-    near = near_earlier(texts, distinct).withColumn("near", F.lit(True))
-    going = distinct.select(*LINE, "first", "n").join(near, LINE, "left").where("n > 1 OR near")
-    removed = lines.select("id", "place", *names).join(going, LINE).where(
-        F.col("near") | (line_order(F.col("id"), F.col("place")) != F.col("first"))
-    )
-    removed = removed.groupBy("id").agg(F.collect_set(line_mark(F.col("place"), F.col("one"))).alias("marks"))
+    with Workspace(df.sparkSession) as work:
+        distinct = work.keep(distinct, "distinct-lines")
+        near = near_earlier(texts, distinct, work).withColumn("near", F.lit(True))
+        going = distinct.select(*LINE, "first", "n").join(near, LINE, "left").where("n > 1 OR near")
+        removed = lines.select("id", "place", *names).join(going, LINE).where(
+            F.col("near") | (line_order(F.col("id"), F.col("place")) != F.col("first"))
+        )
+        removed = removed.groupBy("id").agg(F.collect_set(line_mark(F.col("place"), F.col("one"))).alias("marks"))
+        # Written before the rows are exchanged, so that disk never holds both them and what found these lines.
+        removed = staged(removed, "removed-lines")
 
     # The row travels in one column, whatever the names of its columns are.
     others = [c for c in df.columns if c != "n_removed"]

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 
 from loanrisk.llm.lines import drop_repeated_lines
+from loanrisk.session import shared_path
 
 WORDS = ["the", "dog", "cat", "and", "fox", "ran", "7", "home", "é"]
 
@@ -67,3 +69,12 @@ def test_rows_that_share_an_id(spark):
     found = sorted((r.doc_id or 0, r.text or "", r.n_removed) for r in drop_repeated_lines(frame).collect())
     assert found == [(0, "one line", 0), (5, "another thing\nsecond", 0), (5, "second", 1), (5, "second", 1), (7, "", 0), (7, "", 1)]
     assert drop_repeated_lines(frame.limit(0)).count() == 0
+
+
+def test_only_the_removed_lines_stay_on_disk(spark):
+    """What found them is gone before the rows are read."""
+    folder = shared_path(spark, "staged", "").removeprefix("file:")
+    before = set(os.listdir(folder)) if os.path.exists(folder) else set()
+    left = drop_repeated_lines(spark.createDataFrame([(1, "one line\nsecond"), (2, "one line")], "doc_id long, text string"))
+    assert [name.rsplit("-", 1)[0] for name in set(os.listdir(folder)) - before] == ["removed-lines"]
+    assert sorted(r.text for r in left.collect()) == ["", "one line\nsecond"]
