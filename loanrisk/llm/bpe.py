@@ -26,14 +26,15 @@ from pyspark import SparkFiles, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanrisk.llm.words import RecentWords
 from loanrisk.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Words of a text, as the vocabulary's split rule defines them; white space is dropped.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
-#: Words, and pieces of text between white space, whose ids a worker keeps; a full table is emptied.
-CACHED_WORDS = 250_000
+#: Words, and pieces of text between white space, whose ids a worker keeps, and as many older ones, in about 40 MB.
+CACHED_WORDS = 50_000
 DOCUMENTS_TOGETHER = 200
 NO_PAIR = 1 << 62
 #: Children of a tree node; one node covers most words.
@@ -113,25 +114,27 @@ class WordEncoder:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.tokens = {i: t for t, i in [*vocab.items(), *self.special.items()]}
-        self.known: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        self.known = RecentWords(CACHED_WORDS)
+        self.words = RecentWords(CACHED_WORDS)
 
     def _piece(self, piece: str) -> bytes:
         """Ids of a text without white space."""
+        if ids := self.known.again(piece):
+            return ids
         # Letters are lower-cased one by one, so a final sigma keeps its usual form.
         plain = unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()
         packed = [self.words.get(word) or self._word(word) for word in WORDS.findall(plain)]
-        if len(self.known) >= CACHED_WORDS:
-            self.known.clear()
-        ids = self.known[piece] = packed[0] if len(packed) == 1 else b"".join(packed)
+        ids = packed[0] if len(packed) == 1 else b"".join(packed)
+        self.known.put(piece, ids)
         return ids
 
     def _word(self, word: str) -> bytes:
+        if found := self.words.again(word):
+            return found
         data = word.encode()
         ids = merge_symbols([self.inner[b] for b in data[:-1]] + [self.final[data[-1]]], self.merges)
-        if len(self.words) >= CACHED_WORDS:
-            self.words.clear()
-        found = self.words[word] = struct.pack(f"<{len(ids)}I", *ids)
+        found = struct.pack(f"<{len(ids)}I", *ids)
+        self.words.put(word, found)
         return found
 
     def encode(self, text: str | None) -> bytes:

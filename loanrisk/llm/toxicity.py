@@ -25,6 +25,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanrisk.llm.words import RecentWords
 from loanrisk.operators import screen
 from loanrisk.sources.tables import read_table
 
@@ -41,28 +42,28 @@ LEAST_CONFIRMED, LEAST_DIFFERENCE = 3, 4.0
 BEGINNINGS = range(3, 7)
 REJECTED_FROM = 0.7
 WORD = re.compile(r"[^\W\d_]+")
-#: Distinct words whose features a task keeps; a full table is emptied.
-KEPT_WORDS = 500_000
+#: Distinct words whose features a task keeps, and as many older ones, in about 60 MB.
+KEPT_WORDS = 50_000
 
 
-class WordFeatures(dict):
+class WordFeatures(RecentWords):
     """Features of each word, worked out once while it is kept: hashes, or their numbers in `known` where they have one.
 
     A text has the features that its words name twice; a word names itself twice, its beginnings once.
     """
 
     def __init__(self, known: dict[int, int] | None = None) -> None:
-        super().__init__()
+        super().__init__(KEPT_WORDS)
         self.known = known
 
     def __missing__(self, word: str) -> list[int]:
-        if len(self) >= KEPT_WORDS:
-            self.clear()
+        if (found := self.again(word)) is not None:
+            return found
         parts = [word + ".", word + ".", *[word[:n] for n in BEGINNINGS if len(word) >= n]]
         found = [xxhash.xxh3_64_intdigest(part.encode("utf-8", "replace")) >> 1 for part in parts]
         if self.known is not None:
             found = [self.known[f] for f in found if f in self.known]
-        self[word] = found
+        self.put(word, found)
         return found
 
     def of(self, text: str | None) -> np.ndarray:

@@ -14,6 +14,31 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 KEPT_WORDS = 100_000
 
 
+class RecentWords(dict):
+    """What a task has worked out for the words it met lately, at most for twice `most`.
+
+    A full table becomes the older one, of which only words that are asked for `again` stay.
+    """
+
+    def __init__(self, most: int) -> None:
+        super().__init__()
+        self.most = most
+        self.older: dict = {}
+
+    def again(self, word: str):
+        """What is known of a word that is missing here, or None."""
+        found = self.older.get(word)
+        if found is not None:
+            self.put(word, found)
+        return found
+
+    def put(self, word: str, found) -> None:
+        if len(self) >= self.most:
+            self.older = dict(self)
+            self.clear()
+        self[word] = found
+
+
 class WordHashes(dict):
     """64-bit hash of each word, worked out once while it is kept."""
 
