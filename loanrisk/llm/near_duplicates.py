@@ -258,21 +258,23 @@ def screen(ids: DataFrame) -> np.ndarray:
 
 
 def whole_sets(batch: pa.RecordBatch, hashes: WordHashes) -> Iterator[pa.RecordBatch]:
-    """Size, long bit sketch and shingles of each document of a batch, a few documents at a time."""
+    """Name, size, long bit sketch and shingles of each document's set, a few documents at a time."""
     for at in range(0, len(batch), DOCUMENTS_TOGETHER):
         part = batch.slice(at, DOCUMENTS_TOGETHER)
         sets = [shingle_set(hashes.of(t), SHINGLE) for t in part.column("text").to_pylist()]
         found = [s.view(np.uint8).reshape(-1, 8)[:, 3:].tobytes() for s in sets]
-        arrays = [pa.array([len(s) for s in sets], pa.int64()), pa.array(map(long_parity, sets), pa.binary()), pa.array(found, pa.binary())]
-        yield pa.RecordBatch.from_arrays([part.column("id"), *arrays], ["id", "size", "parity", "set"])
+        names, sizes = pa.array(map(set_name, sets), pa.int64()), pa.array(map(len, sets), pa.int64())
+        arrays = [names, sizes, pa.array(map(long_parity, sets), pa.binary()), pa.array(found, pa.binary())]
+        yield pa.RecordBatch.from_arrays([part.column("id"), *arrays], ["id", "name", "size", "parity", "set"])
 
 
 def verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, similarity: int, work: Workspace) -> DataFrame:
     """The pairs `a`, `b` of names whose whole shingle sets are similar enough.
 
     Sets are worked out again, for one document of each and only where a bit map of the ids lets it
-    pass, so texts are not shuffled. Five bytes of each hash tell shingles of two texts apart.
-    Only sets of pairs that their long bit sketches let pass meet as a whole.
+    pass. They are written where they are made, so neither texts nor all these sets are shuffled:
+    only sets of pairs that their long bit sketches let pass meet as a whole. Five bytes of each
+    hash tell shingles of two texts apart.
     """
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct()
     wanted = work.keep(wanted.join(sets.select("name", F.col("stand").alias("id")), "name"), "wanted-sets")
@@ -286,8 +288,7 @@ def verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, similarity: in
             yield from whole_sets(batch, hashes)
 
     placed = texts.where("id IS NOT NULL").withColumn("bit", F.pmod(F.xxhash64("id"), F.lit(64 * SCREEN_LONGS)))
-    found = placed.mapInArrow(read, "id long, size long, parity binary, set binary").join(wanted, "id").drop("id")
-    found = work.keep(found, "sets-to-compare")
+    found = work.keep(placed.mapInArrow(read, "id long, name long, size long, parity binary, set binary"), "sets-to-compare")
 
     @F.pandas_udf("boolean")
     def possible(a: pd.Series, b: pd.Series, sizes: pd.Series) -> pd.Series:
@@ -304,13 +305,18 @@ def verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, similarity: in
 
     def both(pairs: DataFrame, of_sets: DataFrame) -> DataFrame:
         """Each pair with what the two sets have, as `x` and `y`, and their sizes together."""
-        left, right = of_sets.toDF("a", "n", "x"), of_sets.toDF("b", "m", "y")
-        return pairs.join(left, "a").join(right, "b").withColumn("sizes", F.col("n") + F.col("m"))
-
-    likely = both(pairs.select("a", "b"), found.select("name", "size", "parity")).where(possible("x", "y", "sizes"))
-    likely = work.keep(likely.select("a", "b").distinct(), "likely-pairs")
-    compared = found.join(likely.select(F.explode(F.array("a", "b")).alias("name")).distinct(), "name", "left_semi")
-    links = both(likely, compared.select("name", "size", "set")).where(similar("x", "y")).select("a", "b").distinct()
+        left, right = of_sets.toDF("id_a", "a", "n", "x"), of_sets.toDF("id_b", "b", "m", "y")
+        return pairs.join(left, ["id_a", "a"]).join(right, ["id_b", "b"]).withColumn("sizes", F.col("n") + F.col("m"))
+
+    # The bit map also lets some copies pass; the id tells the one document that stands for a set.
+    ends = ["id_a", "a", "id_b", "b"]
+    pairs = pairs.select("a", "b").join(wanted.select(F.col("name").alias("a"), F.col("id").alias("id_a")), "a")
+    pairs = pairs.join(wanted.select(F.col("name").alias("b"), F.col("id").alias("id_b")), "b")
+    likely = both(pairs, found.select("id", "name", "size", "parity")).where(possible("x", "y", "sizes"))
+    likely = work.keep(likely.select(ends).distinct(), "likely-pairs")
+    met = likely.select("id_a", "a").union(likely.select("id_b", "b")).toDF("id", "name").distinct()
+    compared = found.join(met, ["id", "name"], "left_semi").select("id", "name", "size", "set")
+    links = both(likely, compared).where(similar("x", "y")).select("a", "b").distinct()
     links = work.keep(links, "links")
     work.drop(found, wanted, likely)
     return links
