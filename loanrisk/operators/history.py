delinquency_transitions: find each next month within its loan

Symptom: counting status transitions exchanged the monthly counts three times and read them four times, 177 MB written and 230 MB read for 0.07 GB of history.
Evidence: the plan joined the counts with themselves by loan and month, so both sides were exchanged again and sorted after the grouping.
Fix: a window over each loan's months pairs the counts with those of the next month, which needs one exchange after the grouping and no join. Even a heavily reported loan has only one row per month and status there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1171 -> 732 s, shuffle 2.28 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 64 -> 30 s, peak JVM execution memory of a task 705 -> 671 MB; at 6 GB of input CPU 5448 -> 2679 s, shuffle 13.88 -> 8.86 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 64 -> 29 s, peak JVM execution memory of a task 738 -> 705 MB; with hot keys, at 1 GB of input CPU 1018 -> 602 s, shuffle 1.91 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 49 -> 27 s, peak JVM execution memory of a task 504 -> 571 MB.

@@ -4,12 +4,13 @@ The history is the largest table and one loan may be reported far more often
 than the others. Every per-loan result here is therefore an aggregation with
 partial (map-side) combining: the latest record is a `min` over an ordering
 struct rather than a window, so no loan's rows ever need to meet in one task.
+Only transitions use a window, over counts per month and status instead of rows.
 Structs are combined by sorting, so only records of a loan's latest date get that far.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanrisk.functions.columns import composite_key, digits_status, parse_month_day_year
@@ -131,27 +132,19 @@ def delinquency_transitions(perf: DataFrame) -> DataFrame:
 
     Rows are first counted per (loan, month, status), so a month reported j
     times meets the next month's k rows as one product j*k instead of j*k row
-    pairs; the join key (loan, month) spreads even a heavily reported loan
-    over many tasks.
+    pairs, and even a heavily reported loan comes down to a row for each month
+    and status. Each of these then finds the next month's within its loan.
     """
     dated = perf.where(F.col("loan_identifier").isNotNull()).select(
         "loan_identifier", reporting_date(perf).alias("d"), F.col("current_loan_delinquency_status").alias("s")
     )
     months = dated.where(F.col("d").isNotNull()).select("loan_identifier", month_index(F.col("d")).alias("m"), "s")
-    # Both join sides read the same aggregate (its next month is a column of
-    # it), so the planner computes and shuffles the counts once.
-    cells = (
-        months.select("loan_identifier", "m", (F.col("m") + 1).alias("m_next"), "s")
-        .where(F.col("m").isNotNull() & F.col("m_next").isNotNull())
-        .groupBy("loan_identifier", "m", "m_next", "s")
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
-    before = cells.select(
-        "loan_identifier", F.col("m_next").alias("m"), F.col("s").alias("from_status"), F.col("c").alias("c_from")
-    )
-    after = cells.select("loan_identifier", "m", F.col("s").alias("to_status"), F.col("c").alias("c_to"))
+    cells = months.groupBy("loan_identifier", "m", "s").agg(F.count(F.lit(1)).alias("c"))
+    next_month = Window.partitionBy("loan_identifier").orderBy("m").rangeBetween(1, 1)
+    following = F.collect_list(F.struct(F.col("s").alias("to_status"), F.col("c").alias("c_to"))).over(next_month)
     return (
-        before.join(after, ["loan_identifier", "m"], "inner")
+        cells.select(F.col("s").alias("from_status"), F.col("c").alias("c_from"), following.alias("following"))
+        .select("from_status", "c_from", F.inline("following"))
         .groupBy("from_status", "to_status")
         .agg(F.sum(F.col("c_from") * F.col("c_to")).alias("n"))
     )
