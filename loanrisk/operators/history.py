loan_performance_summary: keep months apart from the loan's totals

Symptom: the summary spilled 799 MB to disk on 24 million rows of history with 3 GB of memory.
Evidence: the distinct count of months made every task hold all totals once for each loan and month, and exchange them so twice.
Fix: distinct months are counted in rows that hold only loan and date, while all other totals are combined per loan from the start. Both results are already dealt out by loan, so joining them exchanges nothing more.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 633 -> 577 s, shuffle 2.23 -> 0.91 GB, spill 0.72 -> 0.00 GB, read 0.14 -> 0.24 GB, longest task 35 -> 20 s, peak JVM execution memory of a task 738 -> 705 MB; at 6 GB of input CPU 2844 -> 2302 s, shuffle 16.27 -> 7.82 GB, spill 3.98 -> 0.00 GB, read 0.83 -> 1.44 GB, longest task 27 -> 14 s, peak JVM execution memory of a task 906 -> 940 MB; with hot keys, at 1 GB of input CPU 492 -> 402 s, shuffle 1.82 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.24 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 671 -> 503 MB.

@@ -102,28 +102,27 @@ def row_keys(perf: DataFrame) -> DataFrame:
 
 
 def loan_summary(perf: DataFrame) -> DataFrame:
-    """One row per serviced loan: activity span, worst status, costs, foreclosure."""
-    date = reporting_date(perf)
+    """One row per serviced loan: activity span, worst status, costs, foreclosure.
+
+    Months are told apart in rows of their own that hold only loan and date. Everything else is
+    combined per loan from the start, so no task holds totals for each loan and month.
+    """
+    perf = perf.where(F.col("loan_identifier").isNotNull())
     fcl_date = F.col("foreclosure_date")
-    return (
-        perf.where(F.col("loan_identifier").isNotNull())
-        .select(
-            "loan_identifier",
-            date.alias("d"),
-            digits_status("current_loan_delinquency_status").alias("status_number"),
-            F.coalesce(F.col("foreclosure_costs"), F.lit(0).cast("decimal(27,12)")).alias("cost"),
-            (fcl_date.isNotNull() & (F.trim(fcl_date) != F.lit(""))).alias("has_fcl"),
-        )
+    spans = (
+        perf.select("loan_identifier", reporting_date(perf).alias("d"))
+        .distinct()
         .groupBy("loan_identifier")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct("d").alias("months"),
-            F.min("d").alias("first_month"),
-            F.max("d").alias("last_month"),
-            F.max("status_number").alias("worst_status"),
-            F.sum("cost").alias("fcl_cost_total"),
-            F.bool_or("has_fcl").alias("has_foreclosure_date"),
-        )
+        .agg(F.count("d").alias("months"), F.min("d").alias("first_month"), F.max("d").alias("last_month"))
+    )
+    totals = perf.groupBy("loan_identifier").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.max(digits_status("current_loan_delinquency_status")).alias("worst_status"),
+        F.sum(F.coalesce(F.col("foreclosure_costs"), F.lit(0).cast("decimal(27,12)"))).alias("fcl_cost_total"),
+        F.bool_or(fcl_date.isNotNull() & (F.trim(fcl_date) != F.lit(""))).alias("has_foreclosure_date"),
+    )
+    return totals.join(spans, "loan_identifier").select(
+        "loan_identifier", "rows", "months", "first_month", "last_month", "worst_status", "fcl_cost_total", "has_foreclosure_date"
     )
 
 

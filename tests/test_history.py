@@ -1,8 +1,9 @@
-"""Transitions of the servicing history: odd rows, and what tasks exchange and hold."""
+"""Summaries and transitions of the servicing history: odd rows, and what tasks exchange and hold."""
 
 from __future__ import annotations
 
 import re
+from decimal import Decimal
 
 import pytest
 
@@ -42,3 +43,18 @@ def test_transitions_of_repeated_missing_and_undated_months(perf):
 
 def test_transitions_exchange_the_history_twice_at_most(perf):
     assert len(re.findall(r"Exchange hashpartitioning\(loan_identifier", plan(history.delinquency_transitions(perf)))) == 2
+
+
+def test_summary_of_repeated_missing_and_undated_months(perf):
+    found = {r.loan_identifier: tuple(str(v) if "month" in c and c != "months" else v for c, v in r.asDict().items())[1:] for r in history.loan_summary(perf).collect()}
+    assert found == {
+        "a": (5, 4, "2015-01-01", "2015-04-01", 3, Decimal("3.5"), True),
+        "b": (2, 2, "2015-12-01", "2016-01-01", 12, Decimal(0), False),
+        "c": (2, 0, "None", "None", 2, Decimal(0), False),
+    }
+    assert history.loan_summary(perf.limit(0)).count() == 0
+
+
+def test_summary_holds_no_totals_for_each_loan_and_month(perf):
+    by_month = re.findall(r"HashAggregate\(keys=\[loan_identifier#\d+, [^\]]+\], functions=\[([^\]]*)\]", plan(history.loan_summary(perf)))
+    assert by_month and not any(by_month)
